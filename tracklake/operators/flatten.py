@@ -78,18 +78,20 @@ def _track_columns(item: str = "item") -> list[Column]:
     ]
 
 
-def flatten_items(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def flatten_items(docs: DataFrame, keep: tuple[str, ...] = (), artists: bool = False) -> DataFrame:
     """Items with a track id, as ``playlist_id, snapshot_id, pos`` plus the six
     track columns (artist arrays in credit order, empty when none) and
-    ``first_pos``. Repeats within a document are kept. Landed copies of a
-    document are not removed here.
+    ``first_pos``. With ``artists`` the credits are also kept as one array of
+    ``(id, name)`` structs. Repeats within a document are kept; landed copies
+    of a document are not removed here (see :func:`distinct_snapshots`).
     """
     elements = item_elements(documents(docs))
+    extra = [F.col("item.track.artists").alias("artists")] if artists else []
     return (elements
             .where(F.col("item.track.id").isNotNull())
             .select("playlist_id", "snapshot_id", *keep,
                     F.col("pos").cast("int").alias("pos"),
-                    *_track_columns(), "first_pos"))
+                    *_track_columns(), "first_pos", *extra))
 
 
 def flatten_tracks(snaps: DataFrame) -> DataFrame:
@@ -98,9 +100,8 @@ def flatten_tracks(snaps: DataFrame) -> DataFrame:
     Items whose track or track id is null are dropped; a track listed twice
     gives two rows. Landed copies of a document count once.
     """
-    items = flatten_items(snaps)
-    return (items.dropDuplicates(["snapshot_id", "pos"])
-            .select("playlist_id", "snapshot_id", "pos", *schemas.TRACK_COLUMNS))
+    items = flatten_items(distinct_snapshots(documents(snaps)))
+    return items.select("playlist_id", "snapshot_id", "pos", *schemas.TRACK_COLUMNS)
 
 
 def snapshot_track_sets(snaps: DataFrame, keep: tuple[str, ...] = ("fetched_at",)) -> DataFrame:

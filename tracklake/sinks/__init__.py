@@ -7,6 +7,7 @@ from tracklake.sinks.layers import (
     insert_rows,
     overwrite_buckets,
     write_csv,
+    write_quarantine,
     write_registry,
     write_run_requests,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "insert_rows",
     "overwrite_buckets",
     "write_csv",
+    "write_quarantine",
     "write_registry",
     "write_run_requests",
 ]

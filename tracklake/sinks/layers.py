@@ -81,3 +81,8 @@ def insert_rows(df: DataFrame, table: str) -> None:
     """Append rows to a catalog table, matching columns by name."""
     target = df.sparkSession.table(table).columns
     df.select(*target).write.insertInto(table)
+
+
+def write_quarantine(df: DataFrame, path: str) -> None:
+    """Write set-aside rows as Parquet, apart from every layer; replaces ``path``."""
+    df.write.mode("overwrite").parquet(path)
