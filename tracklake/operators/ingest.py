@@ -77,42 +77,75 @@ def _earliest(cond: Column, w: Window) -> Column:
     return F.min(F.when(cond, F.col("seq"))).over(w)
 
 
+def _by_track() -> Window:
+    return Window.partitionBy("playlist_id", "track_id")
+
+
+def _by_key() -> Window:
+    return Window.partitionBy("playlist_id", "key", "_kk")
+
+
 def resolve_claims(cl: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Greedy choice of claims in snapshot order; returns the chosen claims.
 
     ``cl`` holds ``playlist_id, track_id, key, seq`` (one ``seq`` per track
     and key). Claims with a null key conflict only through their track.
+
+    Claims fall into independent groups linked by shared tracks and keys.
+    When every track of a key's claims has only that one claim, the key's
+    earliest claims (ties all kept) are chosen and the rest are not: one
+    window, no loop. Only claims linked to a track seen under two keys go
+    through the round-based resolution.
     """
     spark = cl.sparkSession
-    checkpoint_dir(spark)
-    by_track = Window.partitionBy("playlist_id", "track_id")
-    by_key = Window.partitionBy("playlist_id", "key", "_kk")
     state = (cl.select("playlist_id", "track_id", "key", "seq")
              .withColumn("_kk", F.when(F.col("key").isNull(), F.col("track_id")))
-             .withColumn("status", F.lit("open")))
-    for _ in range(max_rounds):
+             .withColumn("_nt", F.count("*").over(_by_track()))
+             .withColumn("_linked", F.max(F.col("_nt") > 1).over(_by_key()))
+             .persist())
+    simple = (state.where(~F.col("_linked"))
+              .withColumn("_first", F.min("seq").over(_by_key()))
+              .where(F.col("seq") == F.col("_first"))
+              .select("playlist_id", "track_id", "key", "seq"))
+    linked = state.where(F.col("_linked")).select("playlist_id", "track_id", "key", "seq", "_kk")
+    if linked.isEmpty():
+        return simple
+    checkpoint_dir(spark)
+    return simple.unionByName(_resolve_in_rounds(linked, max_rounds))
+
+
+def _resolve_in_rounds(state: DataFrame, max_rounds: int) -> DataFrame:
+    """A claim is *in* once no earlier claim on its track or key is open or in,
+    and *out* once an earlier claim on its track or key is in. Every round
+    decides at least the earliest open claim of each group.
+    """
+    state = state.withColumn("status", F.lit("open"))
+    for n in range(1, max_rounds + 1):
         is_open = F.col("status") == "open"
         is_in = F.col("status") == "in"
         s = F.col("seq")
-        blocked = (_earliest(is_in, by_track) < s) | (_earliest(is_in, by_key) < s)
-        clear = (_earliest(is_open, by_track) == s) & (_earliest(is_open, by_key) == s)
+        blocked = (_earliest(is_in, _by_track()) < s) | (_earliest(is_in, _by_key()) < s)
+        clear = (_earliest(is_open, _by_track()) == s) & (_earliest(is_open, _by_key()) == s)
         state = state.withColumn(
             "status",
             F.when(~is_open, F.col("status"))
              .when(F.coalesce(blocked, F.lit(False)), F.lit("out"))
              .when(clear, F.lit("in"))
-             .otherwise(F.lit("open"))).checkpoint()
+             .otherwise(F.lit("open")))
+        # Cut the lineage now and then so a lost executor redoes a few rounds.
+        state = state.checkpoint() if n % 4 == 0 else state.persist()
         if state.where(F.col("status") == "open").isEmpty():
-            return state.where(F.col("status") == "in").drop("_kk", "status")
+            return state.where(F.col("status") == "in").select(
+                "playlist_id", "track_id", "key", "seq")
     raise RuntimeError("claims did not resolve within max_rounds")
 
 
-def bronze_rows(chosen: DataFrame, audio: DataFrame) -> DataFrame:
+def bronze_rows(chosen: DataFrame, audio: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored rows: the chosen claim's item joined to its combined audio."""
     usable = audio.where(F.col("id") == F.col("track_id"))
-    rows = chosen.select("playlist_id", "track_id",
+    rows = chosen.select("playlist_id", "track_id", *keep,
                          *[F.col("row")[c].alias(c) for c in schemas.TRACK_COLUMNS[1:]])
-    return rows.join(usable, "track_id").select(*schemas.BRONZE_COLUMNS)
+    return rows.join(usable, "track_id").select(*schemas.BRONZE_COLUMNS, *keep)
 
 
 def ingest(items: DataFrame, audio: DataFrame, ready: DataFrame,
@@ -124,11 +157,17 @@ def ingest(items: DataFrame, audio: DataFrame, ready: DataFrame,
     :func:`combine_audio` output and ``ready`` the track ids with audio.
     Re-applying snapshots already applied appends nothing.
     """
-    cl = claims(items, order).checkpoint()
+    return bronze_rows(choose(items, ready, prior, order), audio)
+
+
+def choose(items: DataFrame, ready: DataFrame, prior: DataFrame | None = None,
+           order: tuple[str, ...] = SNAPSHOT_ORDER) -> DataFrame:
+    """The claims that applying ``items``' snapshots in ``order`` stores, with
+    ``seq`` (the snapshot that stores each) and ``row`` (the stored item)."""
+    cl = claims(items, order).persist()
     chosen_keys = resolve_claims(open_claims(cl, ready, prior))
-    chosen = cl.join(chosen_keys.select("playlist_id", "track_id", "key"),
-                     ["playlist_id", "track_id", "key"], "left_semi")
-    return bronze_rows(chosen, audio)
+    return cl.join(chosen_keys.select("playlist_id", "track_id", "key"),
+                   ["playlist_id", "track_id", "key"], "left_semi")
 
 
 def new_track_ids(latest_items: DataFrame, bronze: DataFrame) -> DataFrame:

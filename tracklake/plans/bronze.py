@@ -16,21 +16,22 @@ def load_history(lake: Lake, docs: DataFrame, bronze_path: str,
                  order: tuple[str, ...] = fl.SNAPSHOT_ORDER) -> DataFrame:
     """Replay ``docs`` into a new bronze table at ``bronze_path``.
 
-    Each playlist's first snapshot creates its rows (the table is created
-    and must not exist yet); the later ones are appended by the load rule,
-    all playlists and all snapshots in one pass. Returns bronze read back.
+    All playlists and all snapshots are resolved in one pass. The rows stored
+    by each playlist's first snapshot create the table (which must not exist
+    yet); the rows of later snapshots are then appended. Returns bronze read
+    back.
     """
     docs = fl.documents(docs)
-    items = fl.flatten_items(docs, keep=tuple(c for c in order if c != "snapshot_id"))
-    firsts = fl.latest_per_playlist(docs, order, latest=False)
-    first_items = items.join(firsts, ["playlist_id", "snapshot_id"], "left_semi")
-    initial = ing.ingest(first_items, lake.audio, lake.ready, None, order)
-    sinks.create_layer(initial, bronze_path, lake.buckets)
-
-    later_items = items.join(firsts, ["playlist_id", "snapshot_id"], "left_anti")
-    prior = read_layer(lake.spark, bronze_path, schema=schemas.BRONZE_SCHEMA)
-    appended = ing.ingest(later_items, lake.audio, lake.ready, prior, order)
-    sinks.append_layer(appended, bronze_path, lake.buckets)
+    keep = tuple(c for c in order if c != "snapshot_id")
+    items = fl.flatten_items(docs, keep=keep)
+    chosen = ing.choose(items, lake.ready, None, order)
+    firsts = (docs.groupBy("playlist_id").agg(F.min(fl.order_key(order)).alias("_first")))
+    rows = (ing.bronze_rows(chosen.join(firsts, "playlist_id")
+                            .withColumn("_initial", F.col("seq") == F.col("_first")),
+                            lake.audio, keep=("_initial",))
+            .checkpoint())
+    sinks.create_layer(rows.where("_initial").drop("_initial"), bronze_path, lake.buckets)
+    sinks.append_layer(rows.where(~F.col("_initial")).drop("_initial"), bronze_path, lake.buckets)
     return read_layer(lake.spark, bronze_path, schema=schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklake import config
 from tracklake.operators import audio as audio_ops
@@ -25,6 +26,7 @@ class Lake:
         self.root = root
         self.job = job
         self._out_dir = out_dir
+        config.checkpoint_dir(spark)
 
     # landed tables
     def table(self, name: str) -> DataFrame:
@@ -77,8 +79,9 @@ class Lake:
 
     @cached_property
     def ready(self) -> DataFrame:
-        """Track ids whose audio can be stored."""
-        return audio_ops.audio_ready_tracks(self.features, self.analysis)
+        """Track ids whose audio can be stored: combined audio whose returned id
+        is the requested one."""
+        return self.audio.where(F.col("id") == F.col("track_id")).select("track_id")
 
     # outputs
     @cached_property
