@@ -36,8 +36,14 @@ def load_history(lake: Lake, docs: DataFrame, bronze_path: str,
 
 
 def history_bronze(lake: Lake, name: str = "bronze") -> DataFrame:
-    """Bronze after replaying every snapshot in fetch order."""
-    return load_history(lake, lake.documents, lake.path(name))
+    """Bronze after replaying every snapshot in fetch order.
+
+    Built once per :class:`Lake` and read back from storage afterwards.
+    """
+    built = lake.built.get(name)
+    if built is None:
+        built = lake.built[name] = load_history(lake, lake.documents, lake.path(name))
+    return built
 
 
 def _split_latest(lake: Lake) -> tuple[DataFrame, DataFrame]:

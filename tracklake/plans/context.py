@@ -26,6 +26,7 @@ class Lake:
         self.root = root
         self.job = job
         self._out_dir = out_dir
+        self.built: dict[str, DataFrame] = {}
         config.checkpoint_dir(spark)
 
     # landed tables

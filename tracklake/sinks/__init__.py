@@ -1,6 +1,7 @@
 """Writers for stored layers, control tables, exports and the catalog."""
 
 from tracklake.sinks.layers import (
+    with_bucket,
     append_layer,
     create_catalog_table,
     create_layer,
@@ -13,6 +14,7 @@ from tracklake.sinks.layers import (
 )
 
 __all__ = [
+    "with_bucket",
     "append_layer",
     "create_catalog_table",
     "create_layer",
