@@ -9,8 +9,9 @@ Edges are never materialised as all pairs of a credit list:
   crediting ``a``, of the track's total ``r(b) / W(b)`` minus ``a``'s own
   share, so each iteration is two grouped sums over track memberships.
 
-Iterations cut their lineage with reliable checkpoints every few rounds,
-so a lost executor recomputes a few rounds, not the whole run.
+Iterations cut their lineage with reliable checkpoints (every round for
+components, every block of iterations for PageRank), so a lost executor
+recomputes at most one block, not the whole run.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-
-
 def star_edges(lists: DataFrame, members: str) -> DataFrame:
     """Undirected edges ``src, dst`` linking each member of each list to the
     list's smallest member; both directions, de-duplicated."""
@@ -40,15 +38,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     then jumps each label to its own label (pointer jumping), which shortens
     long chains quickly. Stops when no label changes.
     """
-    labels = vertices.select(F.col("v"), F.col("v").alias("label"))
-    for n in range(1, max_rounds + 1):
+    edges = edges.checkpoint()
+    labels = vertices.select(F.col("v"), F.col("v").alias("label")).checkpoint()
+    for _ in range(max_rounds):
         spread = (edges.join(labels.withColumnRenamed("v", "src"), "src")
                   .select(F.col("dst").alias("v"), "label"))
         nxt = (labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label")))
         parent = nxt.select(F.col("v").alias("label"), F.col("label").alias("_pl"))
         nxt = (nxt.join(parent, "label", "left")
                .select("v", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        nxt = nxt.checkpoint() if n % CHECKPOINT_EVERY == 0 else nxt.persist()
+        nxt = nxt.checkpoint()
         changed = (nxt.join(labels.withColumnRenamed("label", "_old"), "v")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = nxt
@@ -57,7 +56,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     raise RuntimeError("components did not settle within max_rounds")
 
 
-def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float = 1e-5,
                            max_iter: int = 1000, block: int = 10) -> DataFrame:
     """``v, rank`` over the graph where ``a`` and ``b`` are linked with weight
     ``w(a, b)`` = number of groups holding both.
@@ -89,7 +88,11 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float
     linked = per_v.where(F.col("_w") > 0)
     edges = (m.join(linked, "v").select("g", "v", "_w")
              .repartition("v").checkpoint())
-    x = linked.select("v", "_w", (F.lit(1.0 / n) / F.col("_w")).alias("x")).checkpoint()
+    # Start near the answer: on an undirected graph the linked vertices' rank
+    # is close to proportional to their weight.
+    total_w = linked.agg(F.sum("_w")).first()[0]
+    linked_mass = 1.0 - k * base
+    x = linked.select("v", "_w", F.lit(linked_mass / total_w).alias("x")).checkpoint()
     by_group = Window.partitionBy("g")
     done = 0
     while done < max_iter:

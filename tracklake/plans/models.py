@@ -71,12 +71,16 @@ def mood_clusters(spark: SparkSession, root: str, k: int = MOOD_CLUSTERS,
     tracks = (fact.select("track_id", *MOOD_FEATURES)
               .where(" AND ".join(f"{c} IS NOT NULL" for c in MOOD_FEATURES))
               .dropDuplicates(["track_id"])
-              .checkpoint())
+              .checkpoint()
+              .persist())
     distinct = tracks.select(*MOOD_FEATURES).distinct().limit(k).count()
     if distinct == 0:
         return tracks.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("dist")).limit(0)
     vectors = VectorAssembler(inputCols=MOOD_FEATURES, outputCol="features").transform(tracks)
-    start = KMeans(k=min(k, distinct), seed=seed, featuresCol="features").fit(vectors)
+    # Spark ML runs the Lloyd rounds until no center moves; the rounds below
+    # then only confirm the fixed point (and re-seed a cluster left empty).
+    start = KMeans(k=min(k, distinct), seed=seed, featuresCol="features", maxIter=500,
+                   tol=0.0).fit(vectors.persist())
     centers = np.array([list(c) for c in start.clusterCenters()], dtype=float)
     return lloyd(tracks, MOOD_FEATURES, centers).select("track_id", "cluster", "dist")
 
