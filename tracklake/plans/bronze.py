@@ -25,7 +25,8 @@ def load_history(lake: Lake, docs: DataFrame, bronze_path: str,
     keep = tuple(c for c in order if c != "snapshot_id")
     items = fl.flatten_items(docs, keep=keep)
     chosen = ing.choose(items, lake.ready, None, order)
-    firsts = (docs.groupBy("playlist_id").agg(F.min(fl.order_key(order)).alias("_first")))
+    firsts = (docs.select("playlist_id", *order)
+              .groupBy("playlist_id").agg(F.min(fl.order_key(order)).alias("_first")))
     rows = (ing.bronze_rows(chosen.join(firsts, "playlist_id")
                             .withColumn("_initial", F.col("seq") == F.col("_first")),
                             lake.audio, keep=("_initial",))
@@ -49,7 +50,7 @@ def history_bronze(lake: Lake, name: str = "bronze") -> DataFrame:
 def _split_latest(lake: Lake) -> tuple[DataFrame, DataFrame]:
     """Documents other than each playlist's latest, and the latest ones."""
     docs = fl.documents(lake.documents)
-    latest = fl.latest_per_playlist(docs)
+    latest = fl.latest_per_playlist(lake.headers)
     earlier = docs.join(latest, ["playlist_id", "snapshot_id"], "left_anti")
     newest = docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi")
     return earlier, newest
@@ -74,7 +75,7 @@ def initial_ingest(spark: SparkSession, root: str) -> DataFrame:
     """First load of each playlist from its earliest snapshot into a new bronze."""
     lake = Lake(spark, root, "initial_ingest")
     docs = fl.documents(lake.documents)
-    firsts = fl.latest_per_playlist(docs, latest=False)
+    firsts = fl.latest_per_playlist(lake.headers, latest=False)
     items = fl.flatten_items(docs.join(firsts, ["playlist_id", "snapshot_id"], "left_semi"),
                              keep=("fetched_at",))
     rows = ing.ingest(items, lake.audio, lake.ready, None)
@@ -139,7 +140,7 @@ def scan_layer(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows of the most-fetched playlist, read with bucket pruning."""
     lake = Lake(spark, root, "scan_layer")
     history_bronze(lake)
-    top = (lake.snapshots.groupBy("playlist_id")
+    top = (lake.headers.groupBy("playlist_id")
            .agg(F.countDistinct("snapshot_id").alias("n"))
            .orderBy(F.desc("n"), "playlist_id").limit(1).collect())
     ids = [r["playlist_id"] for r in top]

@@ -44,6 +44,20 @@ class Lake:
         return landed.read_landed(self.spark, self.root, "playlist_snapshots",
                                   schemas.PLAYLIST_DOCUMENTS)
 
+    @property
+    def headers(self) -> DataFrame:
+        """Snapshot keys, times and display name only."""
+        from tracklake import schemas
+        return landed.read_landed(self.spark, self.root, "playlist_snapshots",
+                                  schemas.SNAPSHOT_HEADERS)
+
+    @property
+    def track_ids(self) -> DataFrame:
+        """Snapshots with their items' track ids and explicit flags only."""
+        from tracklake import schemas
+        return landed.read_landed(self.spark, self.root, "playlist_snapshots",
+                                  schemas.SNAPSHOT_TRACK_IDS)
+
     @property
     def features(self) -> DataFrame:
         return self.table("audio_features")

@@ -19,7 +19,7 @@ from tracklake.sources import read_registry, read_run_request_files
 
 def registry_of(lake: Lake) -> DataFrame:
     """The registry built from the watch list and the landed documents."""
-    return reg.build_registry(lake.watched, lake.snapshots)
+    return reg.build_registry(lake.watched, lake.headers)
 
 
 def accepted_requests_of(lake: Lake) -> DataFrame:
@@ -102,7 +102,7 @@ def first_run_request(spark: SparkSession, root: str) -> DataFrame:
 def resolve_request_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """For each accepted request, the playlist's snapshot current when it was made."""
     lake = Lake(spark, root)
-    resolved = reg.resolve_snapshots(accepted_requests_of(lake), lake.snapshots)
+    resolved = reg.resolve_snapshots(accepted_requests_of(lake), lake.headers)
     return resolved.select("request_id", "playlist_id", "snapshot_id", "fetched_at")
 
 

@@ -55,7 +55,7 @@ def normalize_names(spark: SparkSession, root: str) -> DataFrame:
 
 def current_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each playlist's latest document with its name, list length and distinct tracks."""
-    docs = fl.documents(Lake(spark, root).snapshots)
+    docs = fl.documents(Lake(spark, root).track_ids)
     per_doc = docs.select(
         "playlist_id", "snapshot_id", "fetched_at",
         F.col("payload.name").alias("playlist_name"),
@@ -76,7 +76,7 @@ def late_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
     landed earlier (see :func:`tracklake.operators.dominance.later_fetched_landed_before`);
     ``delay_seconds`` is the landing delay in whole seconds, rounded down.
     """
-    snaps = (Lake(spark, root).snapshots
+    snaps = (Lake(spark, root).headers
              .select("playlist_id", "snapshot_id", "fetched_at", "landed_at")
              .dropDuplicates(["snapshot_id"]))
     counted = later_fetched_landed_before(snaps)
@@ -89,7 +89,7 @@ def late_snapshot_report(spark: SparkSession, root: str) -> DataFrame:
 
 def playlist_size_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Documents whose item list is empty or differs from the announced total."""
-    docs = fl.distinct_snapshots(fl.documents(Lake(spark, root).snapshots))
+    docs = fl.distinct_snapshots(fl.documents(Lake(spark, root).track_ids))
     n = F.coalesce(F.size("payload.tracks.items"), F.lit(0)).cast("long")
     total = F.col("payload.tracks.total")
     return (docs.select("snapshot_id", "playlist_id", total.alias("announced"),

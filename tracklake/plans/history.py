@@ -20,10 +20,9 @@ from tracklake.operators.setsim import jaccard_pairs
 from tracklake.plans.context import Lake
 
 
-def _items(lake: Lake, keep: tuple[str, ...] = ("fetched_at",), full: bool = False) -> DataFrame:
+def _items(lake: Lake, keep: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
     """Items (non-null track id) of distinct documents, with ``first_pos``."""
-    snaps = lake.snapshots if full else lake.documents
-    return fl.flatten_items(fl.distinct_snapshots(fl.documents(snaps)), keep=keep)
+    return fl.flatten_items(fl.distinct_snapshots(fl.documents(lake.documents)), keep=keep)
 
 
 def _track_sets(lake: Lake) -> DataFrame:
@@ -50,7 +49,7 @@ def playlist_churn(spark: SparkSession, root: str) -> DataFrame:
     """Tracks added, removed and kept between consecutive snapshots of each playlist."""
     lake = Lake(spark, root)
     sets = _track_sets(lake).select("snapshot_id", "track_id")
-    links = previous_snapshots(fl.documents(lake.documents)).where(F.col("prev_id").isNotNull())
+    links = previous_snapshots(fl.documents(lake.headers)).where(F.col("prev_id").isNotNull())
     sizes = sets.groupBy("snapshot_id").agg(F.count("*").alias("_n"))
     prev_as_next = (sets.join(links.select(F.col("prev_id").alias("snapshot_id"),
                                            F.col("snapshot_id").alias("_next")), "snapshot_id")
@@ -97,7 +96,7 @@ def popularity_change_alerts(spark: SparkSession, root: str,
     lake = Lake(spark, root)
     pops = (_items(lake).where("first_pos")
             .select("playlist_id", "snapshot_id", "track_id", "popularity"))
-    links = previous_snapshots(fl.documents(lake.documents)).where(F.col("prev_id").isNotNull())
+    links = previous_snapshots(fl.documents(lake.headers)).where(F.col("prev_id").isNotNull())
     before = (pops.join(links.select(F.col("prev_id").alias("snapshot_id"),
                                      F.col("snapshot_id").alias("_next")), "snapshot_id")
               .select(F.col("_next").alias("snapshot_id"), "track_id",
@@ -211,8 +210,8 @@ def artist_heavy_hitters(spark: SparkSession, root: str,
 
 def _current_tracks(lake: Lake) -> DataFrame:
     """Distinct tracks of each playlist's current document, each as its lowest-pos item."""
-    docs = fl.documents(lake.snapshots)
-    latest = fl.latest_per_playlist(docs)
+    docs = fl.documents(lake.documents)
+    latest = fl.latest_per_playlist(lake.headers)
     current = fl.distinct_snapshots(docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi"))
     return fl.flatten_items(current).where("first_pos")
 
@@ -235,8 +234,8 @@ def playlist_artist_diversity(spark: SparkSession, root: str) -> DataFrame:
 def explicit_share_per_playlist(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist's current document: tracks, explicit tracks and their share."""
     lake = Lake(spark, root)
-    docs = fl.documents(lake.snapshots)
-    latest = fl.latest_per_playlist(docs)
+    docs = fl.documents(lake.track_ids)
+    latest = fl.latest_per_playlist(lake.headers)
     current = fl.distinct_snapshots(docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi"))
     elements = fl.item_elements(current).where(F.col("item.track.id").isNotNull() & F.col("first_pos"))
     explicit = F.col("item.track.explicit")
@@ -258,7 +257,7 @@ def similar_playlists(spark: SparkSession, root: str,
     """Pairs of playlists whose current track sets have Jaccard similarity >= ``threshold``."""
     lake = Lake(spark, root)
     docs = fl.documents(lake.documents)
-    latest = fl.latest_per_playlist(docs)
+    latest = fl.latest_per_playlist(lake.headers)
     sets = (fl.flatten_items(docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi"))
             .select("playlist_id", "track_id").distinct())
     return (jaccard_pairs(sets, "playlist_id", "track_id", threshold)

@@ -219,3 +219,32 @@ BRONZE_SCHEMA = T.StructType(
     + [T.StructField(n, t) for n, t in ANALYSIS_FIELDS if n not in AUDIO_OVERLAP]
     + [T.StructField("bucket", T.IntegerType())]
 )
+
+# Narrow views of the playlist documents. A job reads only the leaves it
+# names; the payload still reads as null exactly where it was null.
+SNAPSHOT_HEADERS = T.StructType([
+    T.StructField("playlist_id", T.StringType()),
+    T.StructField("snapshot_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("payload", T.StructType([T.StructField("name", T.StringType())])),
+])
+
+SNAPSHOT_TRACK_IDS = T.StructType([
+    T.StructField("playlist_id", T.StringType()),
+    T.StructField("snapshot_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("payload", T.StructType([
+        T.StructField("name", T.StringType()),
+        T.StructField("tracks", T.StructType([
+            T.StructField("total", T.LongType()),
+            T.StructField("items", T.ArrayType(T.StructType([
+                T.StructField("track", T.StructType([
+                    T.StructField("id", T.StringType()),
+                    T.StructField("explicit", T.BooleanType()),
+                ])),
+            ]))),
+        ])),
+    ])),
+])
