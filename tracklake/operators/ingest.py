@@ -15,14 +15,15 @@ sequential loop per playlist; here it is a set computation:
    with a partial aggregate, so a playlist fetched thousands of times costs
    one row per distinct track and key, never one group of all its items.
 2. A claim is stored iff no earlier stored claim shares its track or its key.
-   That is a greedy choice in snapshot order, resolved in rounds: a claim is
-   *in* once every earlier claim on its track and key is decided *out*, and
-   *out* once any earlier claim on its track or key is *in*. Every round
-   decides at least the earliest open claim of each playlist; when each
-   track carries one key per playlist, one round decides everything.
-
-Rounds are cut from the lineage with reliable checkpoints, so a lost
-executor recomputes one round, not the whole history.
+   When every track of a key carries only that key (the normal case), the
+   key's earliest claims are stored: one window. Claims linked through a
+   track seen under two keys are a greedy choice in snapshot order, resolved
+   in rounds: a claim is *in* once no earlier claim on its track or key is
+   open or in, and *out* once an earlier claim on its track or key is in.
+   Every round decides at least the earliest open claim of each group.
+
+Claims and round states are cut from the lineage with reliable
+checkpoints, so a lost executor recomputes one step, not the whole history.
 """
 
 from __future__ import annotations
@@ -97,12 +98,12 @@ def resolve_claims(cl: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     window, no loop. Only claims linked to a track seen under two keys go
     through the round-based resolution.
     """
-    spark = cl.sparkSession
+    checkpoint_dir(cl.sparkSession)
     state = (cl.select("playlist_id", "track_id", "key", "seq")
              .withColumn("_kk", F.when(F.col("key").isNull(), F.col("track_id")))
              .withColumn("_nt", F.count("*").over(_by_track()))
              .withColumn("_linked", F.max(F.col("_nt") > 1).over(_by_key()))
-             .persist())
+             .checkpoint())
     simple = (state.where(~F.col("_linked"))
               .withColumn("_first", F.min("seq").over(_by_key()))
               .where(F.col("seq") == F.col("_first"))
@@ -110,7 +111,6 @@ def resolve_claims(cl: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     linked = state.where(F.col("_linked")).select("playlist_id", "track_id", "key", "seq", "_kk")
     if linked.isEmpty():
         return simple
-    checkpoint_dir(spark)
     return simple.unionByName(_resolve_in_rounds(linked, max_rounds))
 
 
@@ -120,7 +120,7 @@ def _resolve_in_rounds(state: DataFrame, max_rounds: int) -> DataFrame:
     decides at least the earliest open claim of each group.
     """
     state = state.withColumn("status", F.lit("open"))
-    for n in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         is_open = F.col("status") == "open"
         is_in = F.col("status") == "in"
         s = F.col("seq")
@@ -132,8 +132,7 @@ def _resolve_in_rounds(state: DataFrame, max_rounds: int) -> DataFrame:
              .when(F.coalesce(blocked, F.lit(False)), F.lit("out"))
              .when(clear, F.lit("in"))
              .otherwise(F.lit("open")))
-        # Cut the lineage now and then so a lost executor redoes a few rounds.
-        state = state.checkpoint() if n % 4 == 0 else state.persist()
+        state = state.checkpoint()
         if state.where(F.col("status") == "open").isEmpty():
             return state.where(F.col("status") == "in").select(
                 "playlist_id", "track_id", "key", "seq")
@@ -164,10 +163,14 @@ def choose(items: DataFrame, ready: DataFrame, prior: DataFrame | None = None,
            order: tuple[str, ...] = SNAPSHOT_ORDER) -> DataFrame:
     """The claims that applying ``items``' snapshots in ``order`` stores, with
     ``seq`` (the snapshot that stores each) and ``row`` (the stored item)."""
-    cl = claims(items, order).persist()
+    checkpoint_dir(items.sparkSession)
+    cl = claims(items, order).checkpoint()
     chosen_keys = resolve_claims(open_claims(cl, ready, prior))
-    return cl.join(chosen_keys.select("playlist_id", "track_id", "key"),
-                   ["playlist_id", "track_id", "key"], "left_semi")
+    picked = chosen_keys.select(F.col("playlist_id").alias("_p"), F.col("track_id").alias("_t"),
+                                F.col("key").alias("_k"))
+    # A null key is a key of its own track: compare keys null-safely.
+    return cl.join(picked, (cl["playlist_id"] == picked["_p"]) & (cl["track_id"] == picked["_t"])
+                   & cl["key"].eqNullSafe(picked["_k"]), "left_semi")
 
 
 def new_track_ids(latest_items: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _credit_lists(lake: Lake) -> DataFrame:
 
 def artist_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     """Each artist with the smallest artist id reachable through co-credits and the component size."""
-    lists = _credit_lists(Lake(spark, root)).persist()
+    lists = _credit_lists(Lake(spark, root)).checkpoint()
     vertices = (lists.select(F.explode("artist_id").alias("v")).where(F.col("v").isNotNull())
                 .distinct())
     comps = connected_components(vertices, star_edges(lists, "artist_id"))
