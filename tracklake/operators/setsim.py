@@ -31,7 +31,7 @@ def jaccard_pairs(sets: DataFrame, entity: str, token: str, threshold: float) ->
     sizes = s.groupBy("e").agg(F.count("*").alias("_n"))
     ranked = (s.join(freq, "t").join(sizes, "e")
               .withColumn("_r", F.row_number().over(Window.partitionBy("e").orderBy("_df", "t"))))
-    # ceil(t * n) computed on the driver's threshold: n - ceil(t n) + 1.
+    # Prefix length n - ceil(t * n) + 1, with a small guard against float error.
     need = F.ceil(F.col("_n") * F.lit(threshold) - F.lit(1e-12))
     prefix = ranked.where(F.col("_r") <= F.col("_n") - need + 1).select("e", "t", "_n")
 
