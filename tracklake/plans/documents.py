@@ -241,3 +241,20 @@ a AS (SELECT DISTINCT u.a.id AS artist_id, u.a.name AS name
 SELECT artist_id, count(*) AS n_names, list_sort(list(name)) AS names
 FROM a GROUP BY artist_id HAVING count(*) >= 2
 """
+
+QUARANTINED_ITEMS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (snapshot_id) * FROM playlist_snapshots WHERE payload IS NOT NULL),
+f AS (SELECT track_id, arg_max(payload[1], fetched_at) AS e FROM audio_features GROUP BY track_id),
+a AS (SELECT track_id, arg_max(payload.track, fetched_at) AS t FROM audio_analysis GROUP BY track_id),
+ready AS (SELECT f.track_id FROM f JOIN a USING (track_id) WHERE f.e.id = f.track_id AND a.t IS NOT NULL),
+e AS (SELECT snapshot_id, playlist_id, unnest(payload.tracks.items) AS item,
+             (generate_subscripts(payload.tracks.items, 1) - 1)::INT AS pos FROM docs),
+t AS (SELECT snapshot_id, pos, playlist_id, item.track.id AS track_id, item.track IS NULL AS no_track,
+             min(pos) OVER (PARTITION BY snapshot_id, item.track.id) AS first_pos FROM e),
+r AS (SELECT snapshot_id, pos, playlist_id, track_id,
+             CASE WHEN no_track THEN 'null_track' WHEN track_id IS NULL THEN 'null_id'
+                  WHEN pos <> first_pos THEN 'repeat'
+                  WHEN track_id NOT IN (SELECT track_id FROM ready) THEN 'no_audio' END AS reason
+      FROM t)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
