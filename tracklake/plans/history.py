@@ -21,14 +21,22 @@ from tracklake.plans.context import Lake
 
 
 def _items(lake: Lake, keep: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
-    """Items (non-null track id) of distinct documents, with ``first_pos``."""
-    return fl.flatten_items(fl.distinct_snapshots(fl.documents(lake.documents)), keep=keep)
+    """Items (non-null track id) of distinct documents, with ``first_pos``.
+
+    A re-delivered document repeats the whole row, so its items repeat
+    ``(snapshot_id, pos)``; de-duplicating items on that key shuffles only
+    the columns a job uses, not whole documents.
+    """
+    return (fl.flatten_items(fl.documents(lake.documents), keep=keep)
+            .dropDuplicates(["snapshot_id", "pos"]))
 
 
 def _track_sets(lake: Lake) -> DataFrame:
     """Distinct ``(playlist_id, snapshot_id, fetched_at, track_id)`` of all documents."""
-    return (_items(lake).where("first_pos")
-            .select("playlist_id", "snapshot_id", "fetched_at", "track_id"))
+    return (fl.flatten_items(fl.documents(lake.documents), keep=("fetched_at",))
+            .where("first_pos")
+            .select("playlist_id", "snapshot_id", "fetched_at", "track_id")
+            .dropDuplicates(["snapshot_id", "track_id"]))
 
 
 def previous_snapshots(docs: DataFrame) -> DataFrame:
