@@ -73,3 +73,20 @@ def test_popularity_model_scores_every_track(spark, sf001):
     # The audio features carry little signal here; the model must not do
     # much worse than predicting the mean on held-out tracks.
     assert model_rmse <= 1.1 * mean_rmse
+
+
+def test_label_share_and_genre_mix_follow_the_fact(spark, sf001):
+    from tracklake.plans import profiles
+
+    fact_rows = {r.playlist_id: r["count"] for r in
+                 layers.build_fact_table(spark, sf001).groupBy("playlist_id").count().collect()}
+    shares = profiles.album_label_share(spark, sf001).collect()
+    per_playlist: dict = {}
+    for r in shares:
+        per_playlist.setdefault(r.playlist_id, []).append(r)
+    assert set(per_playlist) == set(fact_rows)
+    for p, rows in per_playlist.items():
+        assert sum(r.n_tracks for r in rows) == fact_rows[p]
+        assert abs(sum(r.share for r in rows) - 1) < 1e-9
+    mix = profiles.playlist_genre_mix(spark, sf001).collect()
+    assert all(r.genre is not None and 0 < r.n_tracks <= fact_rows[r.playlist_id] for r in mix)

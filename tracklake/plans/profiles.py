@@ -73,8 +73,7 @@ def parse_album_documents(albums: DataFrame) -> DataFrame:
 
 def album_table(albums: DataFrame) -> DataFrame:
     """One row per album with a valid document: its latest valid lookup's fields."""
-    docs = parse_album_documents(albums).where("valid")
-    latest = docs.groupBy("album_id").agg(F.max_by("doc", "fetched_at").alias("d"))
+    latest = latest_album_documents(albums)
     return latest.select(
         "album_id", F.col("d.name").alias("album_name"), F.col("d.album_type").alias("album_type"),
         F.expr("try_cast(substring(d.release_date, 1, 4) AS INT)").alias("release_year"),
@@ -82,6 +81,12 @@ def album_table(albums: DataFrame) -> DataFrame:
         F.col("d.total_tracks").alias("total_tracks"), F.col("d.label").alias("label"))
 
 
+def latest_album_documents(albums: DataFrame) -> DataFrame:
+    """``album_id, d``: each album's latest valid document, parsed."""
+    docs = parse_album_documents(albums).where("valid")
+    return docs.groupBy("album_id").agg(F.max_by("doc", "fetched_at").alias("d"))
+
+
 def parse_albums(spark: SparkSession, root: str) -> DataFrame:
     """Parse raw album documents into an album table; invalid JSON is quarantined."""
     lake = Lake(spark, root, "parse_albums")
@@ -101,6 +106,33 @@ def album_decade_mix(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("playlist_id", "decade").agg(F.count("*").alias("n_tracks")))
 
 
+def album_label_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per playlist and record label: fact rows on that label's albums and their
+    share of the playlist's fact rows (label null when the album is unknown)."""
+    lake = Lake(spark, root, "album_label_share")
+    labels = album_table(lake.albums).select("album_id", "label")
+    per_label = (fact_of(lake).join(labels, "album_id", "left")
+                 .groupBy("playlist_id", "label").agg(F.count("*").alias("n_tracks")))
+    totals = per_label.groupBy("playlist_id").agg(F.sum("n_tracks").alias("_total"))
+    return (per_label.join(totals, "playlist_id")
+            .select("playlist_id", "label", "n_tracks",
+                    (F.col("n_tracks") / F.col("_total")).alias("share")))
+
+
+def playlist_genre_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per playlist and album genre: fact rows whose album lists that genre.
+
+    A track counts once for each distinct genre of its album; albums without
+    genres or without a valid document add nothing.
+    """
+    lake = Lake(spark, root, "playlist_genre_mix")
+    genres = (latest_album_documents(lake.albums)
+              .select("album_id", F.explode(F.array_distinct("d.genres")).alias("genre"))
+              .where(F.col("genre").isNotNull()))
+    return (fact_of(lake).select("playlist_id", "album_id").join(genres, "album_id")
+            .groupBy("playlist_id", "genre").agg(F.count("*").alias("n_tracks")))
+
+
 def album_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per album with an announced track count: distinct tracks ever seen on it."""
     lake = Lake(spark, root)
