@@ -39,6 +39,11 @@ def test_overwrite_spares_other_playlists(spark, sf001):
     got, refreshed = _keys(out), _keys(full)
     assert {k for k in got if k[0] in requested} == {k for k in refreshed if k[0] in requested}
     assert out.count() == len(got)
+    cutoff = F.lit(layers.OLD_FACT_CUTOFF).cast("timestamp")
+    old = bronze.load_history(lake, lake.documents.where(F.col("fetched_at") < cutoff),
+                              lake.path("bronze_before_cutoff"))
+    stored = _keys(old)
+    assert {k for k in got if k[0] not in requested} == {k for k in stored if k[0] not in requested}
 
 
 def _keys(df):
