@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracklake import config
 from tracklake.operators import audio as audio_ops
@@ -94,9 +93,10 @@ class Lake:
 
     @cached_property
     def ready(self) -> DataFrame:
-        """Track ids whose audio can be stored: combined audio whose returned id
-        is the requested one."""
-        return self.audio.where(F.col("id") == F.col("track_id")).select("track_id")
+        """Track ids whose audio can be stored (latest feature response present
+        with the requested id, latest analysis present), from narrow
+        aggregates that leave the long analysis strings out of the shuffle."""
+        return audio_ops.audio_ready_tracks(self.features, self.analysis)
 
     # outputs
     @cached_property
