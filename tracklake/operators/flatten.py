@@ -103,12 +103,3 @@ def flatten_tracks(snaps: DataFrame) -> DataFrame:
     """
     items = flatten_items(distinct_snapshots(documents(snaps)))
     return items.select("playlist_id", "snapshot_id", "pos", *schemas.TRACK_COLUMNS)
-
-
-def snapshot_track_sets(snaps: DataFrame, keep: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
-    """Distinct ``(playlist_id, snapshot_id, track_id)`` of documents, with ``keep``."""
-    elements = item_elements(documents(snaps))
-    return (elements
-            .where(F.col("item.track.id").isNotNull() & F.col("first_pos"))
-            .select("playlist_id", "snapshot_id", *keep, F.col("item.track.id").alias("track_id"))
-            .dropDuplicates(["snapshot_id", "track_id"]))

@@ -63,8 +63,3 @@ def scan_audio_analysis(spark: SparkSession, root: str,
     track_type = df.schema["payload"].dataType["track"].dataType
     return df.select("track_id", "fetched_at",
                      *[F.col("payload.track")[f.name].alias(f.name) for f in track_type.fields])
-
-
-def scan_albums_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Raw album documents, the JSON kept as text."""
-    return read_landed(spark, root, "albums")
