@@ -75,3 +75,16 @@ def test_request_stream_restart_matches_uninterrupted(spark):
     straight = _rows(streams.stream_run_requests(spark, root))
     assert straight
     assert _rows(streams.restart_request_stream(spark, root)) == straight
+
+
+def test_applying_the_latest_snapshots_again_adds_nothing(spark):
+    from tracklake import schemas
+    from tracklake.operators import ingest as ing
+    from tracklake.plans.context import Lake
+
+    lake = Lake(spark, data_dir("sf0.01"), "replay_twice")
+    stored, items = bronze._before_latest(lake)
+    appended = ing.ingest(items, lake.audio, lake.ready, stored).checkpoint()
+    assert appended.count() > 0
+    after = stored.unionByName(appended.select(*schemas.BRONZE_COLUMNS))
+    assert ing.ingest(items, lake.audio, lake.ready, after).count() == 0
