@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_DIR_CONF = "spark.tracklake.lakeDir"
 BUCKETS_CONF = "spark.tracklake.buckets"
@@ -54,3 +55,18 @@ def bucket_count(spark: SparkSession) -> int:
 def _join(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     return "/".join([base, *parts])
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into the checkpoint folder, computing it once.
+
+    A checkpoint of an uncached DataFrame computes it twice (for the action
+    and again for the write); caching it for the duration of the checkpoint
+    avoids that. The result reads from the checkpoint files, so it survives
+    lost executors and the cache is released afterwards.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out

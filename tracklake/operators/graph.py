@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tracklake.config import cut_lineage
 
 def star_edges(lists: DataFrame, members: str) -> DataFrame:
     """Undirected edges ``src, dst`` linking each member of each list to the
@@ -38,8 +39,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     then jumps each label to its own label (pointer jumping), which shortens
     long chains quickly. Stops when no label changes.
     """
-    edges = edges.checkpoint()
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).checkpoint()
+    edges = edges.transform(cut_lineage)
+    labels = vertices.select(F.col("v"), F.col("v").alias("label")).transform(cut_lineage)
     for _ in range(max_rounds):
         spread = (edges.join(labels.withColumnRenamed("v", "src"), "src")
                   .select(F.col("dst").alias("v"), "label"))
@@ -47,7 +48,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         parent = nxt.select(F.col("v").alias("label"), F.col("label").alias("_pl"))
         nxt = (nxt.join(parent, "label", "left")
                .select("v", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        nxt = nxt.checkpoint()
+        nxt = nxt.transform(cut_lineage)
         changed = (nxt.join(labels.withColumnRenamed("label", "_old"), "v")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = nxt
@@ -87,12 +88,12 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float
 
     linked = per_v.where(F.col("_w") > 0)
     edges = (m.join(linked, "v").select("g", "v", "_w")
-             .repartition("v").checkpoint())
+             .repartition("v").transform(cut_lineage))
     # Start near the answer: on an undirected graph the linked vertices' rank
     # is close to proportional to their weight.
     total_w = linked.agg(F.sum("_w")).first()[0]
     linked_mass = 1.0 - k * base
-    x = linked.select("v", "_w", F.lit(linked_mass / total_w).alias("x")).checkpoint()
+    x = linked.select("v", "_w", F.lit(linked_mass / total_w).alias("x")).transform(cut_lineage)
     by_group = Window.partitionBy("g")
     done = 0
     while done < max_iter:
@@ -105,7 +106,7 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float
             x = spread.select("v", "_w", ((F.lit(base) + F.lit(d) * F.col("_in")) / F.col("_w"))
                               .alias("x"))
             done += 1
-        x = x.checkpoint()
+        x = x.transform(cut_lineage)
         change = (x.join(prev.select("v", F.col("x").alias("_p")), "v")
                   .agg(F.max(F.abs(F.col("x") - F.col("_p")) / F.col("x"))).first()[0] or 0.0)
         # ``change`` spans ``block`` iterations, so it bounds the last one's change.

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake import schemas
-from tracklake.config import checkpoint_dir
+from tracklake.config import checkpoint_dir, cut_lineage
 from tracklake.functions import match_key
 from tracklake.operators.flatten import SNAPSHOT_ORDER, order_key
 
@@ -103,7 +103,7 @@ def resolve_claims(cl: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
              .withColumn("_kk", F.when(F.col("key").isNull(), F.col("track_id")))
              .withColumn("_nt", F.count("*").over(_by_track()))
              .withColumn("_linked", F.max(F.col("_nt") > 1).over(_by_key()))
-             .checkpoint())
+             .transform(cut_lineage))
     simple = (state.where(~F.col("_linked"))
               .withColumn("_first", F.min("seq").over(_by_key()))
               .where(F.col("seq") == F.col("_first"))
@@ -132,7 +132,7 @@ def _resolve_in_rounds(state: DataFrame, max_rounds: int) -> DataFrame:
              .when(F.coalesce(blocked, F.lit(False)), F.lit("out"))
              .when(clear, F.lit("in"))
              .otherwise(F.lit("open")))
-        state = state.checkpoint()
+        state = state.transform(cut_lineage)
         if state.where(F.col("status") == "open").isEmpty():
             return state.where(F.col("status") == "in").select(
                 "playlist_id", "track_id", "key", "seq")
@@ -164,7 +164,7 @@ def choose(items: DataFrame, ready: DataFrame, prior: DataFrame | None = None,
     """The claims that applying ``items``' snapshots in ``order`` stores, with
     ``seq`` (the snapshot that stores each) and ``row`` (the stored item)."""
     checkpoint_dir(items.sparkSession)
-    cl = claims(items, order).checkpoint()
+    cl = claims(items, order).transform(cut_lineage)
     chosen_keys = resolve_claims(open_claims(cl, ready, prior))
     picked = chosen_keys.select(F.col("playlist_id").alias("_p"), F.col("track_id").alias("_t"),
                                 F.col("key").alias("_k"))

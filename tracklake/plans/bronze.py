@@ -10,6 +10,7 @@ from tracklake.operators import flatten as fl
 from tracklake.operators import ingest as ing
 from tracklake.plans.context import Lake
 from tracklake.sources import read_layer
+from tracklake.config import cut_lineage
 
 
 def load_history(lake: Lake, docs: DataFrame, bronze_path: str,
@@ -30,7 +31,7 @@ def load_history(lake: Lake, docs: DataFrame, bronze_path: str,
     rows = (ing.bronze_rows(chosen.join(firsts, "playlist_id")
                             .withColumn("_initial", F.col("seq") == F.col("_first")),
                             lake.audio, keep=("_initial",))
-            .checkpoint())
+            .transform(cut_lineage))
     sinks.create_layer(rows.where("_initial").drop("_initial"), bronze_path, lake.buckets)
     sinks.append_layer(rows.where(~F.col("_initial")).drop("_initial"), bronze_path, lake.buckets)
     return read_layer(lake.spark, bronze_path, schema=schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
@@ -91,7 +92,7 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = Lake(spark, root, "incremental_ingest")
     bronze, items = _before_latest(lake)
-    appended = ing.ingest(items, lake.audio, lake.ready, bronze).checkpoint()
+    appended = ing.ingest(items, lake.audio, lake.ready, bronze).transform(cut_lineage)
     sinks.append_layer(appended, lake.path("bronze"), lake.buckets)
     return appended
 

@@ -15,6 +15,7 @@ from tracklake import sinks
 from tracklake.operators import registry as reg
 from tracklake.plans.context import Lake
 from tracklake.sources import read_registry, read_run_request_files
+from tracklake.config import cut_lineage
 
 
 def registry_of(lake: Lake) -> DataFrame:
@@ -66,7 +67,7 @@ def submit_runs(spark: SparkSession, root: str) -> DataFrame:
     reading that folder sees each publication once.
     """
     lake = Lake(spark, root, "submit_runs")
-    checked = reg.check_requests(lake.run_requests, registry_of(lake)).checkpoint()
+    checked = reg.check_requests(lake.run_requests, registry_of(lake)).transform(cut_lineage)
     publish_requests(checked, lake.path("requests"))
     return checked.select("request_id", "playlist_name", "status", "playlist_id", "registry_name")
 

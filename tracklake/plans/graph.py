@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tracklake.operators import flatten as fl
 from tracklake.operators.graph import connected_components, pagerank_by_membership, star_edges
 from tracklake.plans.context import Lake
+from tracklake.config import cut_lineage
 
 
 def _credit_lists(lake: Lake) -> DataFrame:
@@ -22,7 +23,7 @@ def _credit_lists(lake: Lake) -> DataFrame:
 
 def artist_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     """Each artist with the smallest artist id reachable through co-credits and the component size."""
-    lists = _credit_lists(Lake(spark, root)).checkpoint()
+    lists = _credit_lists(Lake(spark, root)).transform(cut_lineage)
     vertices = (lists.select(F.explode("artist_id").alias("v")).where(F.col("v").isNotNull())
                 .distinct())
     comps = connected_components(vertices, star_edges(lists, "artist_id"))

@@ -19,6 +19,7 @@ from tracklake.plans.bronze import history_bronze, load_history
 from tracklake.plans.context import Lake
 from tracklake.plans.control import accepted_requests_of
 from tracklake.sources import read_layer
+from tracklake.config import cut_lineage
 
 
 def _silver(lake: Lake) -> DataFrame:
@@ -56,7 +57,7 @@ def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     keep their rows. The counts are read back from the stored layers.
     """
     lake = Lake(spark, root, "refresh_layers")
-    silver = _silver(lake).checkpoint()
+    silver = _silver(lake).transform(cut_lineage)
     paths = {n: lake.path(n) for n in ("silver", "fact_data", "dim_artists")}
     sinks.overwrite_buckets(silver, paths["silver"], lake.buckets)
     sinks.overwrite_buckets(model.project_fact(silver), paths["fact_data"], lake.buckets)
@@ -86,7 +87,7 @@ def export_flat_fact(spark: SparkSession, root: str) -> DataFrame:
     carrying ``playlist_id``; a filter on it gives one playlist's rows.
     """
     lake = Lake(spark, root, "export_flat_fact")
-    flat = model.flat_export(fact_of(lake)).checkpoint()
+    flat = model.flat_export(fact_of(lake)).transform(cut_lineage)
     sinks.write_csv(flat, lake.path("export"))
     return flat
 
@@ -146,7 +147,7 @@ def overwrite_playlist_layer(spark: SparkSession, root: str,
     kept = (stored.join(touched, "bucket", "left_semi")
             .join(requested, "playlist_id", "left_anti")
             .drop("bucket"))
-    replacement = refreshed.unionByName(kept).checkpoint()
+    replacement = refreshed.unionByName(kept).transform(cut_lineage)
     sinks.overwrite_buckets(replacement, fact_path, lake.buckets)
     return read_layer(spark, fact_path).select("playlist_id", *schemas.FACT_COLUMNS)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tracklake.plans.context import Lake
 from tracklake.plans.layers import fact_of
+from tracklake.config import cut_lineage
 
 # Audio features that describe a track's mood, and the number of mood groups.
 MOOD_FEATURES = ["danceability", "energy", "valence", "acousticness"]
@@ -71,7 +72,7 @@ def mood_clusters(spark: SparkSession, root: str, k: int = MOOD_CLUSTERS,
     tracks = (fact.select("track_id", *MOOD_FEATURES)
               .where(" AND ".join(f"{c} IS NOT NULL" for c in MOOD_FEATURES))
               .dropDuplicates(["track_id"])
-              .checkpoint()
+              .transform(cut_lineage)
               .persist())
     distinct = tracks.select(*MOOD_FEATURES).distinct().limit(k).count()
     if distinct == 0:
@@ -113,7 +114,7 @@ def popularity_model(spark: SparkSession, root: str) -> DataFrame:
               .fillna(0.0, POPULARITY_FEATURES)
               .withColumn("held_out",
                           F.pmod(F.xxhash64("track_id"), F.lit(HOLDOUT_ONE_IN)) == 0)
-              .checkpoint())
+              .transform(cut_lineage))
     features = VectorAssembler(inputCols=POPULARITY_FEATURES, outputCol="features")
     train = features.transform(tracks.where(~F.col("held_out") & F.col("popularity").isNotNull()))
     model = LinearRegression(featuresCol="features", labelCol="popularity",

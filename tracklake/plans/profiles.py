@@ -17,6 +17,7 @@ from tracklake.operators import flatten as fl
 from tracklake.plans.bronze import history_bronze
 from tracklake.plans.context import Lake
 from tracklake.plans.layers import fact_of
+from tracklake.config import cut_lineage
 
 
 def playlist_audio_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +91,7 @@ def latest_album_documents(albums: DataFrame) -> DataFrame:
 def parse_albums(spark: SparkSession, root: str) -> DataFrame:
     """Parse raw album documents into an album table; invalid JSON is quarantined."""
     lake = Lake(spark, root, "parse_albums")
-    parsed = parse_album_documents(lake.albums).checkpoint()
+    parsed = parse_album_documents(lake.albums).transform(cut_lineage)
     sinks.write_quarantine(parsed.where(~F.col("valid")).select("album_id", "fetched_at", "payload"),
                            lake.path("albums_quarantine"))
     return album_table(parsed.select("album_id", "fetched_at", "payload"))
