@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.tasks import map_batches
+from tracklake.llm.tasks import keep_rows, map_batches
 from tracklake.llm.words import mix
 
 UNKNOWN = "und"
@@ -130,3 +130,12 @@ def predict_documents(spark: SparkSession, root: str) -> DataFrame:
     documents = spark.read.parquet(f"{root}/documents.parquet")
     model = learn_languages(documents.where(F.coalesce(~is_held_out(), F.lit(True))))
     return predict_languages(documents, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def keep_identified(df: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
+    """The rows whose text has letters and, if any language was learnt, n-grams of one."""
+    def keep(t: str | None) -> bool:
+        grams = letter_grams(t)
+        return grams is not None and (not model.languages or bool(model.shares(grams).any()))
+
+    return keep_rows(df, keep, text)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.tasks import map_batches
+from tracklake.llm.tasks import keep_rows, map_batches
 from tracklake.llm.words import BLANKS, TextWords
 
 MIN_WORDS = 50
@@ -85,3 +85,8 @@ def quality_measures(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 def measure_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document."""
     return quality_measures(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def keep_good_texts(df: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text passes the rules."""
+    return keep_rows(df, lambda t: measure(t)[6], text)

@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklake.operators.lookup import ship_by_value
 
@@ -42,3 +43,22 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterato
             yield pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) for f in out], schema=out)
 
     return df.mapInArrow(run, schema)
+
+
+def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df``, to be broadcast in a join if it has few rows; else Spark shuffles both sides.
+
+    ``df`` is counted, so it should be a stored table or a checkpoint of narrow rows.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def keep_rows(df: DataFrame, keep: Callable[[str | None], bool], text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text ``keep`` accepts, with all their columns."""
+    ship_by_value()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([keep(t) for t in batch.column(text).to_pylist()], pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
