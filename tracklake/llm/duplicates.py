@@ -152,9 +152,13 @@ def _links(pairs: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     differ = F.aggregate(F.zip_with("query_parity", "candidate_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, n: a + n)
     apart = apart.where((100 * F.least("query_n", "candidate_n") >= SIMILARITY * F.greatest("query_n", "candidate_n"))
                         & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col("query_n") + F.col("candidate_n"))))
-    apart = apart.select(F.least("query", "candidate").alias("query"), F.greatest("query", "candidate").alias("candidate")).distinct()
+    apart = (apart.select(F.least("query", "candidate").alias("query"), F.greatest("query", "candidate").alias("candidate"))
+             .distinct().transform(cut_lineage))
+    # Only the sets of documents in a pair are shuffled.
     texts = lambda name, column: sets.select(F.col("doc").alias(name), F.col("shingles").alias(column))
-    return map_batches(apart.join(texts("query", "mine"), "query").join(texts("candidate", "other"), "candidate"), _probe, "src long, dst long")
+    mine = texts("query", "mine").join(small_side(apart), "query")
+    other = texts("candidate", "other").join(small_side(apart.select("candidate").distinct()), "candidate", "left_semi")
+    return map_batches(mine.join(other, "candidate"), _probe, "src long, dst long")
 
 
 def _label(docs: DataFrame, links: DataFrame) -> DataFrame:
@@ -217,7 +221,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
              .where("long or shared > 1").select("token", "doc").transform(cut_lineage))
     path = new_run_dir(df.sparkSession, "shingle-sets")
     some = lists.select("doc").distinct().transform(cut_lineage)
-    map_batches(pick(some), _sets, "doc long, n long, parity array<long>, shingles binary").dropDuplicates(["doc"]).write.parquet(path)
+    map_batches(pick(some), _sets, "doc long, n long, parity array<long>, shingles binary").write.parquet(path)
     labels = _join_groups(lists, df.sparkSession.read.parquet(path))
 
     copies = small_side(equal.where("copies > 1").select("digest", F.col("doc").alias("same")).transform(cut_lineage))
