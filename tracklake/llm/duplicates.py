@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.config import cut_lineage, new_run_dir
+from tracklake.config import cut_lineage
 from tracklake.llm.tasks import map_batches, small_side
 from tracklake.llm.words import TextWords
 from tracklake.operators.graph import connected_components
@@ -102,13 +102,17 @@ def _short_lists(sets: DataFrame, levels: bytes) -> DataFrame:
     return map_batches(sets, run, "doc long, token long, long boolean")
 
 
-def _sets(batches: Iterator[dict]) -> Iterator[dict]:
-    """Each document's sorted shingles, and the parity of how many fall on each bit."""
+def _parities(batches: Iterator[dict]) -> Iterator[dict]:
+    """Each document's set size and the parity of how many of its shingles fall on each bit."""
     for b in batches:
         sets = [shingles(t) for t in b["text"]]
         bits = [np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1 for s in sets]
-        yield {"doc": b["doc"], "n": [len(s) for s in sets], "parity": [np.packbits(x.astype(np.uint8)).view(np.int64) for x in bits],
-               "shingles": [s.tobytes() for s in sets]}
+        yield {"doc": b["doc"], "n": [len(s) for s in sets], "parity": [np.packbits(x.astype(np.uint8)).view(np.int64) for x in bits]}
+
+
+def _sets(batches: Iterator[dict]) -> Iterator[dict]:
+    for b in batches:
+        yield {"doc": b["doc"], "shingles": [shingles(t).tobytes() for t in b["text"]]}
 
 
 def _merge_lists(batches: Iterator[dict]) -> Iterator[dict]:
@@ -143,9 +147,9 @@ def _candidates(queries: DataFrame, lists: DataFrame) -> DataFrame:
     return map_batches(merged.select("query", "lists"), _merge_lists, "query long, candidate long")
 
 
-def _links(pairs: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, labels: DataFrame, parities: DataFrame, texts: DataFrame) -> DataFrame:
     """src and dst of the pairs that are similar enough, of those whose labels still differ."""
-    side = lambda name: labels.join(sets.select("doc", "n", "parity"), "doc").select(
+    side = lambda name: labels.join(parities, "doc").select(
         F.col("doc").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("label", "n", "parity")])
     apart = pairs.join(side("query"), "query").join(side("candidate"), "candidate").where("query_label != candidate_label")
     # Sets differ in no fewer shingles than their parities in bits, and links in at most a ninth of both sizes.
@@ -154,11 +158,15 @@ def _links(pairs: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
                         & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col("query_n") + F.col("candidate_n"))))
     apart = (apart.select(F.least("query", "candidate").alias("query"), F.greatest("query", "candidate").alias("candidate"))
              .distinct().transform(cut_lineage))
-    # Only the sets of documents in a pair are shuffled.
-    texts = lambda name, column: sets.select(F.col("doc").alias(name), F.col("shingles").alias(column))
-    mine = texts("query", "mine").join(small_side(apart), "query")
-    other = texts("candidate", "other").join(small_side(apart.select("candidate").distinct()), "candidate", "left_semi")
-    return map_batches(mine.join(other, "candidate"), _probe, "src long, dst long")
+
+    def sets(name: str, column: str) -> DataFrame:
+        """Sets of the documents on one side of a pair; no others are made or shuffled."""
+        some = small_side(apart.select(F.col(name).alias("doc")).distinct())
+        return map_batches(texts.join(some, "doc", "left_semi"), _sets, "doc long, shingles binary").select(
+            F.col("doc").alias(name), F.col("shingles").alias(column))
+
+    mine = sets("query", "mine").join(small_side(apart), "query")
+    return map_batches(mine.join(sets("candidate", "other"), "candidate"), _probe, "src long, dst long")
 
 
 def _label(docs: DataFrame, links: DataFrame) -> DataFrame:
@@ -169,14 +177,14 @@ def _label(docs: DataFrame, links: DataFrame) -> DataFrame:
         "doc", F.coalesce("component", "doc").alias("label")).transform(cut_lineage)
 
 
-def _join_groups(lists: DataFrame, sets: DataFrame) -> DataFrame:
+def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> DataFrame:
     """doc and label of all documents in ``lists`` (token, doc), linked if they are similar enough.
 
     In each round, every list with documents of several labels has one of its
     largest group compared with the rest. When little is left to compare, or a
     round finds nothing, the search goes through all that is still apart.
     """
-    docs = sets.select("doc")
+    docs = parities.select("doc")
     labels, links, found, turn = docs.withColumn("label", F.col("doc")), None, True, 0
     while True:
         held = lists.join(labels, "doc")
@@ -186,10 +194,10 @@ def _join_groups(lists: DataFrame, sets: DataFrame) -> DataFrame:
         left = mixed.agg(F.sum("size").alias("rows"), F.sum(F.col("size") * (F.col("size") - F.col("n"))).alias("pairs")).first()
         if not left["rows"]:
             return labels
-        last = not found or left["pairs"] <= 8 * left["rows"]
+        last = not found or left["pairs"] <= 32 * left["rows"]
         queries = held.join(mixed.withColumnRenamed("label", "largest"), "token").where("label != largest").select("token", "doc")
         others = lists.join(mixed.select("token"), "token") if last else mixed.select("token", F.col("leader").alias("doc"))
-        new = _links(_candidates(queries, others), labels, sets).transform(cut_lineage)
+        new = _links(_candidates(queries, others), labels, parities, texts).transform(cut_lineage)
         found, turn = new.limit(1).count() > 0, turn + 1
         if found:
             links = new if links is None else links.union(new)
@@ -219,10 +227,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     shared = F.count("*").over(Window.partitionBy("token", "spread"))
     lists = (_short_lists(pick(equal.select("doc")), levels).withColumn("spread", spread).withColumn("shared", shared)
              .where("long or shared > 1").select("token", "doc").transform(cut_lineage))
-    path = new_run_dir(df.sparkSession, "shingle-sets")
     some = lists.select("doc").distinct().transform(cut_lineage)
-    map_batches(pick(some), _sets, "doc long, n long, parity array<long>, shingles binary").write.parquet(path)
-    labels = _join_groups(lists, df.sparkSession.read.parquet(path))
+    parities = map_batches(pick(some), _parities, "doc long, n long, parity array<long>").dropDuplicates(["doc"]).transform(cut_lineage)
+    labels = _join_groups(lists, parities, rows)
 
     copies = small_side(equal.where("copies > 1").select("digest", F.col("doc").alias("same")).transform(cut_lineage))
     moved = small_side(labels.where("doc != label").select(F.col("doc").alias("same"), "label").transform(cut_lineage))

@@ -19,7 +19,7 @@ from tracklake.llm.tasks import ship_by_value
 
 PIVOTS = 32
 #: Vectors of one candidate block and of one query block, which bound a task's memory.
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
 
 
@@ -96,7 +96,9 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int, key: str =
                         column.append(values)
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in out], schema=schema)
 
-    found = (queries.join(candidates, ["size", "block"]).select("queries", "candidates")
+    # Little data but much work: the number of tasks follows the blocks, not the bytes.
+    dealt = lambda rows: rows.repartition(2 * blocks, "size", "block")
+    found = (dealt(queries).join(dealt(candidates), ["size", "block"]).select("queries", "candidates")
              .mapInArrow(run, f"query_id long, `{key}` long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
     return found.select("query_id", rank.alias("rank"), key, "score").where(F.col("rank") <= k)

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Callable
 
-import numpy as np
 import regex
 
 #: Unicode White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How byte-level BPE splits text into words before merging.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-TABLE_ENTRIES = 500_000
+TABLE_ENTRIES = 750_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,7 +41,7 @@ def byte_alphabet() -> dict[int, str]:
 
 def pack(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Irregular(Exception):
@@ -72,6 +72,7 @@ class ByteLevelEncoder:
     def __init__(self, encode_word: Callable[[str], list[int]], special: dict[str, int]):
         self.special = special
         self.stops = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
+        self.encode_word = encode_word
         self.words = _Table(lambda w: pack(encode_word(w)))
         self.runs = _Table(self._run)
 
@@ -79,6 +80,8 @@ class ByteLevelEncoder:
         body = run[1:] if run[:1] == "\n" else run
         if not body or body[0].isspace() or body[-1].isspace():
             raise _Irregular
+        if run.isalpha():
+            return pack(self.encode_word(" " + run))
         return self._split(run if run[0] == "\n" else " " + run)
 
     def _split(self, text: str) -> bytes:
@@ -116,7 +119,7 @@ def library_encoder(spec: str) -> ByteLevelEncoder:
     from tokenizers import Tokenizer
 
     model, letters = Tokenizer.from_str(spec).model, byte_alphabet()
-    return ByteLevelEncoder(lambda w: [t.id for t in model.tokenize("".join(letters[b] for b in w.encode()))],
+    return ByteLevelEncoder(lambda w: [t.id for t in model.tokenize(w.encode().decode("latin-1").translate(letters))],
                             special_tokens(spec))
 
 
