@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Callable
 
@@ -124,15 +125,27 @@ def library_encoder(spec: str) -> ByteLevelEncoder:
 
 
 class SpacelessEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that runs between spaces are independent."""
+    """Encodes texts with a tokenizer that drops white space and case, so that runs between spaces are independent.
+
+    Runs of printable ASCII are split here and only their words go to the
+    tokenizer's model; all others take its whole way.
+    """
+
+    WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.runs = _Table(lambda run: pack(tokenizer.encode(run, add_special_tokens=False).ids))
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.runs = _Table(self._run)
+
+    def _run(self, run: str) -> bytes:
+        if run.isascii() and run.isprintable() and "<|" not in run:
+            return pack([t.id for word in self.WORDS.findall(run.lower()) for t in self.model.tokenize(word)])
+        return pack(self.tokenizer.encode(run, add_special_tokens=False).ids)
 
     def __call__(self, text: str | None) -> bytes:
         return b"".join(map(self.runs.__getitem__, (text or "").replace("\n", " ").split(" ")))
