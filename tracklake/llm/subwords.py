@@ -73,7 +73,6 @@ class ByteLevelEncoder:
     def __init__(self, encode_word: Callable[[str], list[int]], special: dict[str, int]):
         self.special = special
         self.stops = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
-        self.encode_word = encode_word
         self.words = _Table(lambda w: pack(encode_word(w)))
         self.runs = _Table(self._run)
 
@@ -82,7 +81,7 @@ class ByteLevelEncoder:
         if not body or body[0].isspace() or body[-1].isspace():
             raise _Irregular
         if run.isalpha():
-            return pack(self.encode_word(" " + run))
+            return self.words[" " + run]
         return self._split(run if run[0] == "\n" else " " + run)
 
     def _split(self, text: str) -> bytes:
@@ -139,12 +138,13 @@ class SpacelessEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
+        model = self.tokenizer.model
+        self.words = _Table(lambda word: pack([t.id for t in model.tokenize(word)]))
         self.runs = _Table(self._run)
 
     def _run(self, run: str) -> bytes:
         if run.isascii() and run.isprintable() and "<|" not in run:
-            return pack([t.id for word in self.WORDS.findall(run.lower()) for t in self.model.tokenize(word)])
+            return b"".join(map(self.words.__getitem__, self.WORDS.findall(run.lower())))
         return pack(self.tokenizer.encode(run, add_special_tokens=False).ids)
 
     def __call__(self, text: str | None) -> bytes:
