@@ -32,33 +32,34 @@ def star_edges(lists: DataFrame, members: str) -> DataFrame:
             .distinct())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``v, component``: the smallest vertex id reachable from ``v``.
 
-    Each round takes the smallest label among a vertex and its neighbours,
-    then jumps each label to its own label (pointer jumping), which shortens
-    long chains quickly. Stops when no label changes.
+    Each round takes the smallest label among a vertex and those of its
+    neighbours that changed in the round before, then jumps each label to its
+    own label (pointer jumping), which shortens long chains quickly. Labels
+    only ever fall, so the rounds end: when no label changes.
     """
     edges = edges.transform(cut_lineage)
     labels = vertices.select(F.col("v"), F.col("v").alias("label")).transform(cut_lineage)
-    for _ in range(max_rounds):
-        spread = (edges.join(labels.withColumnRenamed("v", "src"), "src")
-                  .select(F.col("dst").alias("v"), "label"))
-        nxt = (labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label")))
-        parent = nxt.select(F.col("v").alias("label"), F.col("label").alias("_pl"))
-        nxt = (nxt.join(parent, "label", "left")
-               .select("v", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        nxt = nxt.transform(cut_lineage)
-        changed = (nxt.join(labels.withColumnRenamed("label", "_old"), "v")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
+    changed = labels
+    while True:
+        spread = (edges.join(changed.withColumnRenamed("v", "src"), "src")
+                  .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("_near")))
+        near = (labels.join(spread, "v", "left")
+                .select("v", F.col("label").alias("_old"), F.least("label", "_near").alias("label")))
+        parent = near.select(F.col("v").alias("label"), F.col("label").alias("_up"))
+        state = (near.join(parent, "label", "left")
+                 .select("v", "_old", F.least("label", "_up").alias("label"))
+                 .transform(cut_lineage))
+        labels = state.select("v", "label")
+        changed = state.where(F.col("label") != F.col("_old")).select("v", "label")
+        if changed.isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("components did not settle within max_rounds")
 
 
-def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float = 1e-5,
-                           max_iter: int = 1000, block: int = 10) -> DataFrame:
+def pagerank_by_membership(members: DataFrame, damping: float = 0.85,
+                           tol: float = 1e-4, block: int = 10) -> DataFrame:
     """``v, rank`` over the graph where ``a`` and ``b`` are linked with weight
     ``w(a, b)`` = number of groups holding both.
 
@@ -71,8 +72,9 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float
     vertices: no per-iteration total is needed. For linked ``a`` the sum is
     ``sum over groups g holding a of (S_g - x_a)`` with ``x = r / W`` and
     ``S_g`` the sum of ``x`` over ``g``, one window and one grouped sum per
-    iteration. ``block`` iterations run per Spark job; the loop stops when
-    the largest relative change of an iteration is below ``tol``.
+    iteration. ``block`` iterations run per Spark job.
+    An iteration shrinks what is missing by ``damping``, so a block's largest
+    relative change bounds it; the loop stops when that is below ``tol``.
     """
     m = members.select(F.col("group").alias("g"), "v").where(F.col("v").isNotNull()).distinct()
     size = m.groupBy("g").agg(F.count("*").alias("_s"))
@@ -86,6 +88,8 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float
     dangling = k * (1 - d) / (n - d * k)
     base = (1 - d) / n + d * dangling / n
 
+    if k == n:
+        return per_v.select("v", F.lit(1.0 / n).alias("rank"))
     linked = per_v.where(F.col("_w") > 0)
     edges = (m.join(linked, "v").select("g", "v", "_w")
              .repartition("v").transform(cut_lineage))
@@ -95,8 +99,8 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float
     linked_mass = 1.0 - k * base
     x = linked.select("v", "_w", F.lit(linked_mass / total_w).alias("x")).transform(cut_lineage)
     by_group = Window.partitionBy("g")
-    done = 0
-    while done < max_iter:
+    missing = d ** block / (1 - d ** block)
+    while True:
         prev = x
         for _ in range(block):
             spread = (edges.join(x.select("v", "x"), "v")
@@ -105,12 +109,10 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85, tol: float
                                         F.first("_w").alias("_w")))
             x = spread.select("v", "_w", ((F.lit(base) + F.lit(d) * F.col("_in")) / F.col("_w"))
                               .alias("x"))
-            done += 1
         x = x.transform(cut_lineage)
         change = (x.join(prev.select("v", F.col("x").alias("_p")), "v")
                   .agg(F.max(F.abs(F.col("x") - F.col("_p")) / F.col("x"))).first()[0] or 0.0)
-        # ``change`` spans ``block`` iterations, so it bounds the last one's change.
-        if change < tol:
+        if change * missing < tol:
             break
     ranks = x.select("v", (F.col("x") * F.col("_w")).alias("rank"))
     lonely = per_v.where(F.col("_w") == 0).select("v", F.lit(base).alias("rank"))

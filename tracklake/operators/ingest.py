@@ -37,7 +37,6 @@ from tracklake.functions import match_key
 from tracklake.operators.flatten import SNAPSHOT_ORDER, order_key
 
 _ROW = ["snapshot_id", "pos", "artist_name", "track_name", "popularity", "artist_id", "album_id"]
-MAX_ROUNDS = 10_000
 
 
 def claims(items: DataFrame, order: tuple[str, ...] = SNAPSHOT_ORDER) -> DataFrame:
@@ -86,7 +85,7 @@ def _by_key() -> Window:
     return Window.partitionBy("playlist_id", "key", "_kk")
 
 
-def resolve_claims(cl: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def resolve_claims(cl: DataFrame) -> DataFrame:
     """Greedy choice of claims in snapshot order; returns the chosen claims.
 
     ``cl`` holds ``playlist_id, track_id, key, seq`` (one ``seq`` per track
@@ -111,16 +110,16 @@ def resolve_claims(cl: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     linked = state.where(F.col("_linked")).select("playlist_id", "track_id", "key", "seq", "_kk")
     if linked.isEmpty():
         return simple
-    return simple.unionByName(_resolve_in_rounds(linked, max_rounds))
+    return simple.unionByName(_resolve_in_rounds(linked))
 
 
-def _resolve_in_rounds(state: DataFrame, max_rounds: int) -> DataFrame:
+def _resolve_in_rounds(state: DataFrame) -> DataFrame:
     """A claim is *in* once no earlier claim on its track or key is open or in,
     and *out* once an earlier claim on its track or key is in. Every round
     decides at least the earliest open claim of each group.
     """
     state = state.withColumn("status", F.lit("open"))
-    for _ in range(max_rounds):
+    while True:
         is_open = F.col("status") == "open"
         is_in = F.col("status") == "in"
         s = F.col("seq")
@@ -136,7 +135,6 @@ def _resolve_in_rounds(state: DataFrame, max_rounds: int) -> DataFrame:
         if state.where(F.col("status") == "open").isEmpty():
             return state.where(F.col("status") == "in").select(
                 "playlist_id", "track_id", "key", "seq")
-    raise RuntimeError("claims did not resolve within max_rounds")
 
 
 def bronze_rows(chosen: DataFrame, audio: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -60,7 +60,7 @@ def current_snapshots(spark: SparkSession, root: str) -> DataFrame:
         "playlist_id", "snapshot_id", "fetched_at",
         F.col("payload.name").alias("playlist_name"),
         F.size("payload.tracks.items").cast("long").alias("n_items"),
-        F.size(F.array_compact(F.array_distinct("payload.tracks.items.track.id")))
+        F.coalesce(F.size(F.array_compact(F.array_distinct("payload.tracks.items.track.id"))), F.lit(0))
         .cast("long").alias("n_tracks"))
     latest = (per_doc.groupBy("playlist_id")
               .agg(F.max(F.struct("fetched_at", "snapshot_id", "playlist_name", "n_items",

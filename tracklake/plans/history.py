@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklake.config import cut_lineage
 from tracklake.functions import utc_day
 from tracklake.operators import flatten as fl
 from tracklake.operators.asof import as_of_max
@@ -210,7 +211,7 @@ def artist_heavy_hitters(spark: SparkSession, root: str,
     credits = (_items(Lake(spark, root))
                .select(F.explode("artist_id").alias("artist_id"))
                .where(F.col("artist_id").isNotNull()))
-    per_artist = credits.groupBy("artist_id").agg(F.count("*").alias("_n"))
+    per_artist = credits.groupBy("artist_id").agg(F.count("*").alias("_n")).transform(cut_lineage)
     total = per_artist.agg(F.sum("_n")).first()[0] or 0
     return (per_artist.select("artist_id", (F.col("_n") / F.lit(total)).alias("est_share"))
             .where(F.col("est_share") >= share))

@@ -119,7 +119,7 @@ def number_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 # Snapshots fetched before this instant make up the stored fact that a
 # refresh of requested playlists replaces.
-OLD_FACT_CUTOFF = "2026-04-15 00:00:00"
+OLD_FACT_CUTOFF = "2026-04-15 00:00:00Z"
 
 
 def overwrite_playlist_layer(spark: SparkSession, root: str,

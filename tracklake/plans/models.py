@@ -34,7 +34,7 @@ def _nearest(centers: np.ndarray, cols: list[str]) -> Column:
     return F.array_min(F.array(*options))
 
 
-def lloyd(points: DataFrame, cols: list[str], centers: np.ndarray, max_iter: int = 500) -> DataFrame:
+def lloyd(points: DataFrame, cols: list[str], centers: np.ndarray) -> DataFrame:
     """Refine ``centers`` with Lloyd rounds until the assignment is stable.
 
     Returns ``points`` with ``cluster`` and ``dist``: each point is in the
@@ -44,7 +44,7 @@ def lloyd(points: DataFrame, cols: list[str], centers: np.ndarray, max_iter: int
     distinct points.
     """
     k = len(centers)
-    for _ in range(max_iter):
+    while True:
         assigned = points.withColumn("_n", _nearest(centers, cols))
         means = (assigned.groupBy(F.col("_n.cluster").alias("cluster"))
                  .agg(*[F.avg(c).alias(c) for c in cols]).collect())
@@ -57,9 +57,10 @@ def lloyd(points: DataFrame, cols: list[str], centers: np.ndarray, max_iter: int
             far = (assigned.orderBy(F.desc("_n.d2")).select(*cols).first())
             if far is not None:
                 new[empty] = [far[c] for c in cols]
-        if np.array_equal(new, centers):
-            break
+        moved = points.where(_nearest(new, cols)["cluster"] != _nearest(centers, cols)["cluster"])
         centers = new
+        if moved.isEmpty():
+            break
     final = points.withColumn("_n", _nearest(centers, cols))
     return final.select(*points.columns, F.col("_n.cluster").cast("int").alias("cluster"),
                         F.sqrt("_n.d2").alias("dist"))
@@ -72,16 +73,16 @@ def mood_clusters(spark: SparkSession, root: str, k: int = MOOD_CLUSTERS,
     tracks = (fact.select("track_id", *MOOD_FEATURES)
               .where(" AND ".join(f"{c} IS NOT NULL" for c in MOOD_FEATURES))
               .dropDuplicates(["track_id"])
-              .transform(cut_lineage)
-              .persist())
+              .transform(cut_lineage))
     distinct = tracks.select(*MOOD_FEATURES).distinct().limit(k).count()
-    if distinct == 0:
-        return tracks.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("dist")).limit(0)
-    vectors = VectorAssembler(inputCols=MOOD_FEATURES, outputCol="features").transform(tracks)
-    # Spark ML runs the Lloyd rounds until no center moves; the rounds below
-    # then only confirm the fixed point (and re-seed a cluster left empty).
-    start = KMeans(k=min(k, distinct), seed=seed, featuresCol="features", maxIter=500,
-                   tol=0.0).fit(vectors.persist())
+    if distinct < 2:  # nothing to tell apart
+        return tracks.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("dist"))
+    vectors = VectorAssembler(inputCols=MOOD_FEATURES, outputCol="features").transform(tracks).persist()
+    # Spark ML gets close to the fixed point with little work for each round;
+    # the rounds below reach it (and re-seed a cluster left empty).
+    start = KMeans(k=min(k, distinct), seed=seed, featuresCol="features", maxIter=200,
+                   tol=0.0).fit(vectors)
+    vectors.unpersist()
     centers = np.array([list(c) for c in start.clusterCenters()], dtype=float)
     return lloyd(tracks, MOOD_FEATURES, centers).select("track_id", "cluster", "dist")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracklake import schemas, sinks
 from tracklake.operators import flatten as fl
@@ -59,22 +58,29 @@ def approx_tempo_quantiles(spark: SparkSession, root: str) -> DataFrame:
                     F.col("_q")[1].alias("p90_tempo")))
 
 
-_ALBUM_PARSE = T.StructType(list(schemas.ALBUM_DOCUMENT.fields)
-                            + [T.StructField("_corrupt", T.StringType())])
-
-
 def parse_album_documents(albums: DataFrame) -> DataFrame:
-    """Album documents parsed with the declared schema; ``valid`` is false for
-    payloads that are not valid JSON objects."""
-    parsed = F.from_json("payload", _ALBUM_PARSE,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    return (albums.select("album_id", "fetched_at", "payload", parsed.alias("doc"))
-            .withColumn("valid", F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()))
+    """Album documents with the declared fields; ``valid`` is false for
+    payloads that are not one valid JSON object.
+
+    Validity does not depend on the fields' types: a field of another type is
+    cast, or null if it can't be.
+    """
+    # In brackets, text after the document makes the whole invalid or a longer list.
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    only = F.try_variant_get(listed, "$", "array<variant>")
+    valid = (F.size(only) == 1) & F.schema_of_variant(F.element_at(only, 1)).startswith("OBJECT")
+    fields = [F.try_variant_get(listed, f"$[0].{f.name}", f.dataType.simpleString()).alias(f.name)
+              for f in schemas.ALBUM_DOCUMENT]
+    return albums.select("album_id", "fetched_at", "payload", F.struct(*fields).alias("doc"),
+                         F.coalesce(valid, F.lit(False)).alias("valid"))
 
 
 def album_table(albums: DataFrame) -> DataFrame:
     """One row per album with a valid document: its latest valid lookup's fields."""
-    latest = latest_album_documents(albums)
+    return _album_columns(latest_album_documents(albums))
+
+
+def _album_columns(latest: DataFrame) -> DataFrame:
     return latest.select(
         "album_id", F.col("d.name").alias("album_name"), F.col("d.album_type").alias("album_type"),
         F.expr("try_cast(substring(d.release_date, 1, 4) AS INT)").alias("release_year"),
@@ -84,8 +90,11 @@ def album_table(albums: DataFrame) -> DataFrame:
 
 def latest_album_documents(albums: DataFrame) -> DataFrame:
     """``album_id, d``: each album's latest valid document, parsed."""
-    docs = parse_album_documents(albums).where("valid")
-    return docs.groupBy("album_id").agg(F.max_by("doc", "fetched_at").alias("d"))
+    return _latest_valid(parse_album_documents(albums))
+
+
+def _latest_valid(parsed: DataFrame) -> DataFrame:
+    return parsed.where("valid").groupBy("album_id").agg(F.max_by("doc", "fetched_at").alias("d"))
 
 
 def parse_albums(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +103,7 @@ def parse_albums(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_album_documents(lake.albums).transform(cut_lineage)
     sinks.write_quarantine(parsed.where(~F.col("valid")).select("album_id", "fetched_at", "payload"),
                            lake.path("albums_quarantine"))
-    return album_table(parsed.select("album_id", "fetched_at", "payload"))
+    return _album_columns(_latest_valid(parsed))
 
 
 def album_decade_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -50,8 +50,11 @@ def write_registry(df: DataFrame, path: str) -> None:
 
 
 def write_run_requests(df: DataFrame, path: str) -> None:
-    """Append accepted run requests as JSON lines; each call adds new files."""
-    df.write.mode("append").json(path)
+    """Append accepted run requests as JSON lines; each call adds new files.
+
+    Times keep their microseconds, which decide the order of requests.
+    """
+    df.write.mode("append").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
