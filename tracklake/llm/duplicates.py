@@ -149,7 +149,9 @@ def _candidates(queries: DataFrame, lists: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, labels: DataFrame, parities: DataFrame, texts: DataFrame) -> DataFrame:
     """src and dst of the pairs that are similar enough, of those whose labels still differ."""
-    side = lambda name: labels.join(parities, "doc").select(
+    # Pairs are many and documents with shared lists few: pairs stay where they are as long as that holds.
+    known = small_side(labels.join(parities, "doc").transform(cut_lineage), 200_000)
+    side = lambda name: known.select(
         F.col("doc").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("label", "n", "parity")])
     apart = pairs.join(side("query"), "query").join(side("candidate"), "candidate").where("query_label != candidate_label")
     # Sets differ in no fewer shingles than their parities in bits, and links in at most a ninth of both sizes.
