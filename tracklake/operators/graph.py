@@ -18,8 +18,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from tracklake.config import cut_lineage
 
+#: Rows of ids worth a task of their own, and the tasks that even a small graph gets.
+ROWS_PER_TASK, LEAST_TASKS = 250_000, 8
+#: Most rows of ids and labels that are sent to every task, some tens of MB.
+BROADCAST_ROWS = 500_000
+
+
 def star_edges(lists: DataFrame, members: str) -> DataFrame:
     """Undirected edges ``src, dst`` linking each member of each list to the
     list's smallest member; both directions, de-duplicated."""
@@ -38,20 +45,28 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Each round takes the smallest label among a vertex and those of its
     neighbours that changed in the round before, then jumps each label to its
     own label (pointer jumping), which shortens long chains quickly. Labels
-    only ever fall, so the rounds end: when no label changes.
+    only ever fall, so the rounds end: when no label changes. A small graph
+    takes few tasks a round, however many partitions shuffles have.
     """
     edges = edges.transform(cut_lineage)
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).transform(cut_lineage)
+    rows = edges.count()
+    tasks = max(LEAST_TASKS, -(-rows // ROWS_PER_TASK))
+    edges = edges.coalesce(tasks)
+    labels = vertices.select(F.col("v"), F.col("v").alias("label")).coalesce(tasks).transform(cut_lineage)
+    # Labels of a small graph are sent to all tasks; those of a larger one are shuffled.
+    small = max(rows, labels.count()) <= BROADCAST_ROWS
+    side = F.broadcast if small else (lambda df: df)
     changed = labels
     while True:
-        spread = (edges.join(changed.withColumnRenamed("v", "src"), "src")
-                  .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("_near")))
-        near = (labels.join(spread, "v", "left")
-                .select("v", F.col("label").alias("_old"), F.least("label", "_near").alias("label")))
+        spread = (edges.join(side(changed.withColumnRenamed("v", "src")), "src").coalesce(tasks)
+                  .groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("_near")).coalesce(tasks))
+        near = (labels.join(side(spread), "v", "left")
+                .select("v", F.col("label").alias("_old"), F.least("label", "_near").alias("label"))
+                .coalesce(tasks))
         parent = near.select(F.col("v").alias("label"), F.col("label").alias("_up"))
-        state = (near.join(parent, "label", "left")
+        state = (near.join(side(parent), "label", "left")
                  .select("v", "_old", F.least("label", "_up").alias("label"))
-                 .transform(cut_lineage))
+                 .coalesce(tasks).transform(cut_lineage))
         labels = state.select("v", "label")
         changed = state.where(F.col("label") != F.col("_old")).select("v", "label")
         if changed.isEmpty():
