@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tracklake.config import cut_lineage
 from tracklake.llm.tasks import map_batches, small_side
 from tracklake.llm.words import TextWords
-from tracklake.operators.graph import connected_components
+from tracklake.operators.graph import LEAST_TASKS, ROWS_PER_TASK, connected_components
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
@@ -137,20 +137,21 @@ def _probe(batches: Iterator[dict]) -> Iterator[dict]:
         yield {"src": q, "dst": c}
 
 
-def _candidates(queries: DataFrame, lists: DataFrame) -> DataFrame:
-    """query and candidate of documents that share a list; ``queries`` and ``lists`` hold token and doc."""
-    parts = lists.groupBy("token").agg(F.ceil(F.count("*") / LONG_LIST).alias("parts"))
-    # A list in parts, so that no row holds an unbounded one.
-    lists = (lists.join(parts, "token").groupBy("token", F.pmod(F.xxhash64("doc"), "parts").alias("part"))
-             .agg(F.sort_array(F.collect_list("doc")).alias("list")))
-    merged = queries.join(lists, "token").groupBy(F.col("doc").alias("query"), "part").agg(F.collect_list("list").alias("lists"))
-    return map_batches(merged.select("query", "lists"), _merge_lists, "query long, candidate long")
+def _candidates(queries: DataFrame, lists: DataFrame, tasks: int) -> DataFrame:
+    """query and candidate of documents that share a list.
+
+    ``queries`` holds token and doc; ``lists`` holds token, part and list, the
+    sorted documents of that part of the token's list.
+    """
+    merged = (queries.join(lists, "token").coalesce(tasks)
+              .groupBy(F.col("doc").alias("query"), "part").agg(F.collect_list("list").alias("lists")))
+    return map_batches(merged.select("query", "lists").coalesce(tasks), _merge_lists, "query long, candidate long")
 
 
-def _links(pairs: DataFrame, labels: DataFrame, parities: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, labels: DataFrame, parities: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
     """src and dst of the pairs that are similar enough, of those whose labels still differ."""
     # Pairs are many and documents with shared lists few: pairs stay where they are as long as that holds.
-    known = small_side(labels.join(parities, "doc").transform(cut_lineage), 200_000)
+    known = small_side(labels.join(parities, "doc").coalesce(tasks).transform(cut_lineage), 200_000)
     side = lambda name: known.select(
         F.col("doc").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("label", "n", "parity")])
     apart = pairs.join(side("query"), "query").join(side("candidate"), "candidate").where("query_label != candidate_label")
@@ -159,11 +160,11 @@ def _links(pairs: DataFrame, labels: DataFrame, parities: DataFrame, texts: Data
     apart = apart.where((100 * F.least("query_n", "candidate_n") >= SIMILARITY * F.greatest("query_n", "candidate_n"))
                         & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col("query_n") + F.col("candidate_n"))))
     apart = (apart.select(F.least("query", "candidate").alias("query"), F.greatest("query", "candidate").alias("candidate"))
-             .distinct().transform(cut_lineage))
+             .distinct().coalesce(tasks).transform(cut_lineage))
 
     def sets(name: str, column: str) -> DataFrame:
         """Sets of the documents on one side of a pair; no others are made or shuffled."""
-        some = small_side(apart.select(F.col(name).alias("doc")).distinct())
+        some = small_side(apart.select(F.col(name).alias("doc")).distinct().coalesce(tasks))
         return map_batches(texts.join(some, "doc", "left_semi"), _sets, "doc long, shingles binary").select(
             F.col("doc").alias(name), F.col("shingles").alias(column))
 
@@ -171,12 +172,15 @@ def _links(pairs: DataFrame, labels: DataFrame, parities: DataFrame, texts: Data
     return map_batches(mine.join(sets("candidate", "other"), "candidate"), _probe, "src long, dst long")
 
 
-def _label(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """doc and label, the smallest document that links lead to."""
-    ends = links.select(F.col("src").alias("v")).union(links.select("dst")).distinct()
-    both = links.union(links.select("dst", "src"))
-    return docs.join(connected_components(ends, both), docs["doc"] == F.col("v"), "left").select(
-        "doc", F.coalesce("component", "doc").alias("label")).transform(cut_lineage)
+def _merge_labels(labels: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """doc and label after ``links`` (src, dst) have joined groups: the smallest document of each."""
+    side = lambda name: small_side(labels).select(F.col("doc").alias(name), F.col("label").alias(f"{name}_label"))
+    pairs = (links.join(side("src"), "src").join(side("dst"), "dst")
+             .select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")).distinct().coalesce(tasks).transform(cut_lineage))
+    both = pairs.union(pairs.select("dst", "src"))
+    groups = connected_components(both.select(F.col("src").alias("v")).distinct(), both)
+    return labels.join(small_side(groups), F.col("label") == F.col("v"), "left").select(
+        "doc", F.coalesce("component", "label").alias("label")).coalesce(tasks).transform(cut_lineage)
 
 
 def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> DataFrame:
@@ -184,26 +188,35 @@ def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> Dat
 
     In each round, every list with documents of several labels has one of its
     largest group compared with the rest. When little is left to compare, or a
-    round finds nothing, the search goes through all that is still apart.
+    round has hardly joined any, the search goes through all that is still apart.
     """
-    docs = parities.select("doc")
-    labels, links, found, turn = docs.withColumn("label", F.col("doc")), None, True, 0
+    # Few rows take few tasks, however many partitions shuffles have.
+    tasks = max(LEAST_TASKS, -(-lists.count() // ROWS_PER_TASK))
+    lists, parities = lists.coalesce(tasks), parities.coalesce(tasks)
+    labels, found, turn, before = parities.select("doc", F.col("doc").alias("label")), True, 0, None
     while True:
-        held = lists.join(labels, "doc")
-        groups = held.groupBy("token", "label").agg(F.count("*").alias("n"), F.min_by("doc", F.xxhash64("doc", F.lit(turn))).alias("leader"))
+        held = lists.join(small_side(labels), "doc")
+        groups = (held.groupBy("token", "label").agg(F.count("*").alias("n"), F.min_by("doc", F.xxhash64("doc", F.lit(turn))).alias("leader"))
+                  .coalesce(tasks))
         mixed = (groups.groupBy("token").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label", "leader")).alias("top"), F.count("*").alias("labels"))
-                 .where("labels > 1").select("token", "size", "top.*").transform(cut_lineage))
+                 .where("labels > 1").select("token", "size", "top.*").coalesce(tasks).transform(cut_lineage))
         left = mixed.agg(F.sum("size").alias("rows"), F.sum(F.col("size") * (F.col("size") - F.col("n"))).alias("pairs")).first()
         if not left["rows"]:
             return labels
-        last = not found or left["pairs"] <= 32 * left["rows"]
-        queries = held.join(mixed.withColumnRenamed("label", "largest"), "token").where("label != largest").select("token", "doc")
-        others = lists.join(mixed.select("token"), "token") if last else mixed.select("token", F.col("leader").alias("doc"))
-        new = _links(_candidates(queries, others), labels, parities, texts).transform(cut_lineage)
+        stalled = before is not None and 10 * left["pairs"] > 9 * before
+        last, before = not found or stalled or left["pairs"] <= 32 * left["rows"], left["pairs"]
+        queries = held.join(small_side(mixed.select("token", F.col("label").alias("largest"))), "token").where("label != largest").select("token", "doc")
+        if last:
+            # A list in parts, so that no row holds an unbounded one.
+            part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / LONG_LIST)).alias("part")
+            others = (lists.join(small_side(mixed.select("token", "size")), "token").groupBy("token", part)
+                      .agg(F.sort_array(F.collect_list("doc")).alias("list")))
+        else:
+            others = mixed.select("token", F.lit(0).alias("part"), F.array("leader").alias("list"))
+        new = _links(_candidates(queries, others, tasks), labels, parities, texts, tasks).coalesce(tasks).transform(cut_lineage)
         found, turn = new.limit(1).count() > 0, turn + 1
         if found:
-            links = new if links is None else links.union(new)
-            labels = _label(docs, links)
+            labels = _merge_labels(labels, new, tasks)
         if last:
             return labels
 
