@@ -60,10 +60,13 @@ def spark_rows(sdf) -> pd.DataFrame:
     return pd.DataFrame([r.asDict(recursive=True) for r in sdf.collect()], columns=sdf.columns)
 
 
-def assert_same(sdf, sql: str, root: str) -> int:
-    """Spark rows equal the statement's rows, as multisets; returns the row count."""
+def assert_same(sdf, sql: str, root: str, con: duckdb.DuckDBPyConnection | None = None) -> int:
+    """Spark rows equal the statement's rows, as multisets; returns the row count.
+
+    The statement sees the landed tables under ``root``, or what ``con`` holds.
+    """
     got = spark_rows(sdf)
-    want = duck(root).sql(sql).df()
+    want = (con or duck(root)).sql(sql).df()
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got), rows_of(want)
     if g != w:
