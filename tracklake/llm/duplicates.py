@@ -7,9 +7,11 @@ short lists are merged with a heap into candidates, and the long ones are only
 probed by binary search, for the candidates.
 
 How long a list is comes from a count sketch over all documents, which has a fixed
-size. Only short lists are shuffled. Documents with equal sets are one document
-here, and groups of similar ones are linked through leaders first, so that no
-step lists all pairs of a group; the search then compares what is still apart.
+size. Only short lists are shuffled, with each shingle's place in its document's
+set, rare ones first: the first shingle that two documents share bounds how many
+they can share in all. Documents with equal sets are one document here, and
+groups of similar ones are linked through leaders first, so that no step lists
+all pairs of a group; the search then compares what is still apart.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from heapq import merge
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.config import cut_lineage
@@ -38,6 +40,8 @@ CELLS, BLOCKS = 1 << 22, 256
 LONG_LIST = 4096
 #: Bits of the parity sketch that rules out most dissimilar pairs.
 PARITY_BITS = 1024
+#: What a list holds of each of its documents.
+ENTRY = ("doc", "label", "size", "rest")
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -77,6 +81,8 @@ def _level(count: np.ndarray | int) -> np.ndarray:
 def _short_lists(sets: DataFrame, levels: bytes) -> DataFrame:
     """doc and token of every short list of each document, and whether the list is known to be long for one.
 
+    size counts the document's shingles, rest those from this one on, rare ones first.
+
     Of n lists, a similar document is in at least SIMILARITY percent, so all but
     that many less one are enough to meet it.
     """
@@ -86,7 +92,7 @@ def _short_lists(sets: DataFrame, levels: bytes) -> DataFrame:
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
-            docs, tokens, common = [], [], []
+            docs, tokens, common, sizes, rests = [], [], [], [], []
             for doc, text in zip(b["doc"], b["text"]):
                 s = shingles(text)
                 if not len(s):
@@ -96,10 +102,13 @@ def _short_lists(sets: DataFrame, levels: bytes) -> DataFrame:
                 docs.append(np.full(len(short), doc))
                 tokens.append(s[short].view(np.int64))
                 common.append(level[short] > long)
+                sizes.append(np.full(len(short), len(s), np.int32))
+                rests.append(np.arange(len(s), len(s) - len(short), -1, dtype=np.int32))
             if docs:
-                yield {"doc": np.concatenate(docs), "token": np.concatenate(tokens), "long": np.concatenate(common)}
+                yield {"doc": np.concatenate(docs), "token": np.concatenate(tokens), "long": np.concatenate(common),
+                       "size": np.concatenate(sizes), "rest": np.concatenate(rests)}
 
-    return map_batches(sets, run, "doc long, token long, long boolean")
+    return map_batches(sets, run, "doc long, token long, long boolean, size int, rest int")
 
 
 def _parities(batches: Iterator[dict]) -> Iterator[dict]:
@@ -118,7 +127,7 @@ def _sets(batches: Iterator[dict]) -> Iterator[dict]:
 def _merge_lists(batches: Iterator[dict]) -> Iterator[dict]:
     """Candidates of each query: the documents in its short lists, merged with a heap."""
     for b in batches:
-        found = [(q, c) for q, lists in zip(b["query"], b["lists"]) for c, _ in groupby(merge(*lists)) if c != q]
+        found = [(q, c) for q, lists in zip(b["query"], b["lists"]) for c, _ in groupby(merge(*lists))]
         q, c = zip(*found) if found else ((), ())
         yield {"query": q, "candidate": c}
 
@@ -138,23 +147,31 @@ def _probe(batches: Iterator[dict]) -> Iterator[dict]:
 
 
 def _candidates(queries: DataFrame, lists: DataFrame, tasks: int) -> DataFrame:
-    """query and candidate of documents that share a list.
+    """query and candidate of documents with different labels that share a list and may be similar.
 
-    ``queries`` holds token and doc; ``lists`` holds token, part and list, the
-    sorted documents of that part of the token's list.
+    ``queries`` holds token, largest (the label that does not ask in this list)
+    and the fields of ENTRY; ``lists`` holds token, part and list, the entries of
+    that part of the token's list, sorted by document.
     """
-    merged = (queries.join(lists, "token").coalesce(tasks)
-              .groupBy(F.col("doc").alias("query"), "part").agg(F.collect_list("list").alias("lists")))
+    def may_link(other: Column) -> Column:
+        # Of two documents that do not belong to the largest group, the smaller one asks.
+        asks = (other["label"] == F.col("largest")) | (other["doc"] > F.col("doc"))
+        # Similar documents share at most what follows their first shared shingle in either.
+        enough = (100 + SIMILARITY) * F.least(other["rest"], "rest") >= SIMILARITY * (other["size"] + F.col("size"))
+        return (other["label"] != F.col("label")) & asks & enough
+
+    near = F.transform(F.filter("list", may_link), lambda other: other["doc"])
+    merged = (queries.join(lists, "token").select(F.col("doc").alias("query"), "part", near.alias("list")).where(F.size("list") > 0)
+              .coalesce(tasks).groupBy("query", "part").agg(F.collect_list("list").alias("lists")))
     return map_batches(merged.select("query", "lists").coalesce(tasks), _merge_lists, "query long, candidate long")
 
 
-def _links(pairs: DataFrame, labels: DataFrame, parities: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
-    """src and dst of the pairs that are similar enough, of those whose labels still differ."""
+def _links(pairs: DataFrame, parities: DataFrame, texts: DataFrame, tasks: int) -> DataFrame:
+    """src and dst of the pairs that are similar enough."""
     # Pairs are many and documents with shared lists few: pairs stay where they are as long as that holds.
-    known = small_side(labels.join(parities, "doc").coalesce(tasks).transform(cut_lineage), 200_000)
-    side = lambda name: known.select(
-        F.col("doc").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("label", "n", "parity")])
-    apart = pairs.join(side("query"), "query").join(side("candidate"), "candidate").where("query_label != candidate_label")
+    known = small_side(parities, 200_000)
+    side = lambda name: known.select(F.col("doc").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("n", "parity")])
+    apart = pairs.join(side("query"), "query").join(side("candidate"), "candidate")
     # Sets differ in no fewer shingles than their parities in bits, and links in at most a ninth of both sizes.
     differ = F.aggregate(F.zip_with("query_parity", "candidate_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, n: a + n)
     apart = apart.where((100 * F.least("query_n", "candidate_n") >= SIMILARITY * F.greatest("query_n", "candidate_n"))
@@ -184,10 +201,11 @@ def _merge_labels(labels: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
 
 
 def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> DataFrame:
-    """doc and label of all documents in ``lists`` (token, doc), linked if they are similar enough.
+    """doc and label of all documents in ``lists`` (token, doc, size, rest), linked if they are similar enough.
 
     In each round, every list with documents of several labels has one of its
-    largest group compared with the rest. When little is left to compare, or a
+    largest group compared with the rest: at first the one with the fewest rare
+    shingles, which is the most like the others, then any. When little is left to compare, or a
     round has hardly joined any, the search goes through all that is still apart.
     """
     # Few rows take few tasks, however many partitions shuffles have.
@@ -196,24 +214,26 @@ def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> Dat
     labels, found, turn, before = parities.select("doc", F.col("doc").alias("label")), True, 0, None
     while True:
         held = lists.join(small_side(labels), "doc")
-        groups = (held.groupBy("token", "label").agg(F.count("*").alias("n"), F.min_by("doc", F.xxhash64("doc", F.lit(turn))).alias("leader"))
-                  .coalesce(tasks))
-        mixed = (groups.groupBy("token").agg(F.sum("n").alias("size"), F.max(F.struct("n", "label", "leader")).alias("top"), F.count("*").alias("labels"))
-                 .where("labels > 1").select("token", "size", "top.*").coalesce(tasks).transform(cut_lineage))
-        left = mixed.agg(F.sum("size").alias("rows"), F.sum(F.col("size") * (F.col("size") - F.col("n"))).alias("pairs")).first()
+        near = F.col("rest") - F.col("size") if turn == 0 else F.lit(0)
+        leader = F.struct(near.alias("near"), F.xxhash64("doc", F.lit(turn)).alias("any"), *ENTRY)
+        groups = held.groupBy("token", "label").agg(F.count("*").alias("docs"), F.max(leader).alias("leader")).coalesce(tasks)
+        mixed = (groups.groupBy("token").agg(F.sum("docs").alias("length"), F.max(F.struct("docs", "leader")).alias("top"), F.count("*").alias("labels"))
+                 .where("labels > 1").select("token", "length", "top.*").coalesce(tasks).transform(cut_lineage))
+        left = mixed.agg(F.sum("length").alias("rows"), F.sum(F.col("length") * (F.col("length") - F.col("docs"))).alias("pairs")).first()
         if not left["rows"]:
             return labels
         stalled = before is not None and 10 * left["pairs"] > 9 * before
         last, before = not found or stalled or left["pairs"] <= 32 * left["rows"], left["pairs"]
-        queries = held.join(small_side(mixed.select("token", F.col("label").alias("largest"))), "token").where("label != largest").select("token", "doc")
+        queries = (held.join(small_side(mixed.select("token", F.col("leader.label").alias("largest"))), "token")
+                   .where("label != largest").select("token", "largest", *ENTRY))
         if last:
             # A list in parts, so that no row holds an unbounded one.
-            part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / LONG_LIST)).alias("part")
-            others = (lists.join(small_side(mixed.select("token", "size")), "token").groupBy("token", part)
-                      .agg(F.sort_array(F.collect_list("doc")).alias("list")))
+            part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("length") / LONG_LIST)).alias("part")
+            others = (held.join(small_side(mixed.select("token", "length")), "token").groupBy("token", part)
+                      .agg(F.sort_array(F.collect_list(F.struct(*ENTRY))).alias("list")))
         else:
-            others = mixed.select("token", F.lit(0).alias("part"), F.array("leader").alias("list"))
-        new = _links(_candidates(queries, others, tasks), labels, parities, texts, tasks).coalesce(tasks).transform(cut_lineage)
+            others = mixed.select("token", F.lit(0).alias("part"), F.array(F.struct(*[f"leader.{c}" for c in ENTRY])).alias("list"))
+        new = _links(_candidates(queries, others, tasks), parities, texts, tasks).coalesce(tasks).transform(cut_lineage)
         found, turn = new.limit(1).count() > 0, turn + 1
         if found:
             labels = _merge_labels(labels, new, tasks)
@@ -241,7 +261,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     spread = F.when(F.col("long"), F.pmod(F.xxhash64("doc"), F.lit(64))).otherwise(0)
     shared = F.count("*").over(Window.partitionBy("token", "spread"))
     lists = (_short_lists(pick(equal.select("doc")), levels).withColumn("spread", spread).withColumn("shared", shared)
-             .where("long or shared > 1").select("token", "doc").transform(cut_lineage))
+             .where("long or shared > 1").select("token", "doc", "size", "rest").transform(cut_lineage))
     some = lists.select("doc").distinct().transform(cut_lineage)
     parities = map_batches(pick(some), _parities, "doc long, n long, parity array<long>").dropDuplicates(["doc"]).transform(cut_lineage)
     labels = _join_groups(lists, parities, rows)
