@@ -250,7 +250,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     rows = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     profile = map_batches(rows, _profile, "doc long, n long, digest binary, block int, counts binary").transform(cut_lineage)
-    counts = profile.where("block is not null").select("block", "counts").repartition(BLOCKS, "block")
+    counts = profile.where("block is not null").select("block", "counts")
+    # As many tasks as partitions have counted, up to one for each block.
+    counts = counts.repartition(min(BLOCKS, max(LEAST_TASKS, counts.count() // BLOCKS)), "block")
     levels = b"".join(r["levels"] for r in sorted(map_batches(counts, _add_counts, "block int, levels binary").collect()))
     documents = profile.where("block is null").select("doc", "n", "digest")
     if not levels:
