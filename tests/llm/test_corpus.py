@@ -6,6 +6,7 @@ All texts with odd signs, control strings or repeats are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import random
 import re
 import zlib
@@ -183,6 +184,48 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert Counter((r.doc_id, r.license) for r in found) == {(n, n): 5 for n in licenses.NOTICES}
 
 
+def test_usual_license_wordings_are_told_apart():
+    gnu = ("/* This {0} is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {1} as published by\n"
+           " * the Free Software Foundation, either version {2} of the License, or\n * (at your option) any later version.\n */")
+    bsd = """Copyright (c) 2011, A. Holder
+
+        Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer."""
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction": {"mit"},
+        "This project is licensed under the MIT License - see LICENSE.md": {"mit"},
+        "Licensed under the Apache License 2.0": {"apache-2.0"},
+        "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance": {"apache-2.0"},
+        gnu.format("program", "General Public License", 3): {"gpl-3.0"},
+        gnu.format("program", "General Public License", 2): {"gpl-2.0"},
+        gnu.format("library", "Lesser General Public License", 2.1): {"lgpl-2.1"},
+        gnu.format("program", "Affero General Public License", 3): {"agpl-3.0"},
+        "The code is released under the GPL.": {"gpl"},
+        bsd: {"bsd"},
+        "Text is available under the Creative Commons Attribution-ShareAlike License": {"cc-by-sa"},
+        "Photo by A. Holder, CC BY-SA 4.0": {"cc-by-sa-4.0"},
+        "Licensed under CC BY-SA": {"cc-by-sa"},
+        "Licensed under CC BY-NC-SA 3.0": {"cc-by-nc-sa-3.0"},
+        "https://creativecommons.org/licenses/by-nd/4.0/": {"cc-by-nd-4.0"},
+        "We compared the license with others, free of charge.": set(),
+    }
+    index = licenses.NoticeIndex(licenses.standard_templates())
+    assert {text: set(index.find(f"Some words before. {text} And some after.")) for text in texts} == texts
+    both = "\n".join([gnu.format("program", "General Public License", 3), "word " * 30, gnu.format("library", "Lesser General Public License", 2.1)])
+    assert set(index.find(both)) == {"gpl-3.0", "lgpl-2.1"}
+
+
+def test_whole_license_texts_are_one_license_each():
+    index = licenses.NoticeIndex(licenses.standard_templates())
+    folder = pathlib.Path(licenses.__file__).parent / "license_texts"
+    for file in folder.iterdir():
+        words = file.read_text().split()
+        del words[50::97]  # an edited copy
+        assert set(index.find(" ".join(["before"] * 700 + words + ["after"] * 90))) == {file.stem}
+
+
 @pytest.mark.parametrize("budget,history", [(1024, 256), (60, 20)])
 def test_conversations_come_back_from_their_windows(spark, budget, history):
     rows = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<\\|a<|b<\\\\|<"), (2, 0, "sys\ntem%3C", "x"),
