@@ -19,7 +19,7 @@ from tracklake.llm.subwords import read_tokenizer, tokenizer_path
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach."""
-    return keep_identified(docs, learn_languages(docs.where(F.coalesce(~is_held_out(), F.lit(True)))))
+    return keep_identified(docs, learn_languages(docs.where(F.coalesce(~is_held_out(), F.lit(True))), with_limits=True))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from compare import data_dir
 from tracklake.llm import (bpe, chat, duplicates, language, licenses, nearest, packing, repetition,
                            subwords, token_files, warc)
 
@@ -166,6 +167,24 @@ def test_languages_are_told_apart_on_held_out_rows(spark, sf001):
     assert {r.lang_pred for r in language.predict_languages(odd, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_only_texts_in_learnt_languages_are_kept(spark, scale):
+    """The odd texts are made up: random letters, and sentences in languages that the tables lack."""
+    documents = spark.read.parquet(f"{data_dir(scale)}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.learn_languages(documents.where(~language.is_held_out()), with_limits=True)
+    rng = random.Random(3)
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n)) for n in (8, 30, 400, 9000)]
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."
+    dutch = "Alle mensen worden vrij en gelijk in waardigheid en rechten geboren. Zij zijn begiftigd met verstand en geweten."
+    odd = spark.createDataFrame([(i, t) for i, t in enumerate([*noise, polish, dutch, polish * 40, None, "", "12 %"])], "doc_id long, text string")
+    assert language.keep_identified(odd, model).count() == 0
+    fresh = documents.where(language.is_held_out()).where("text is not null")
+    short = fresh.selectExpr("doc_id", "substring_index(text, ' ', 12) as text").where("text not rlike '[^\\\\p{L}., ]'")
+    for rows in (fresh, short):
+        n = rows.count()
+        assert n > 20 and language.keep_identified(rows, model).count() >= 0.98 * n
+
+
 def test_one_filter_answers_for_many_languages():
     grams = {f"l{i:03}": np.random.default_rng(i).integers(0, 1 << 63, 50).astype(np.uint64) for i in range(130)}
     index = language.LanguageFilter(grams)
