@@ -133,6 +133,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.columns == df.columns and kept.count() == len({x for _, x in brute_groups(texts)})
 
 
+def test_rows_that_share_a_key_are_kept_by_their_text(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcde")
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, e), (4, None), (5, None)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string").repartition(4)
+    kept = duplicates.keep_one_of_each(df)
+    texts = Counter((r.text or "").removesuffix(" end") for r in kept.collect())
+    assert kept.columns == df.columns and texts == {a: 1, b: 1, c: 1, d: 1, e: 1, "": 2}
+
+
 def brute_measures(text: str | None) -> tuple:
     text = text or ""
     words = WORD.findall(text)

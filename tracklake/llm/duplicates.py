@@ -280,7 +280,23 @@ def group_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``df`` without those that another one of their group stands for."""
+    """One row of ``df`` for each group of near-duplicates, that of the smallest key where keys are distinct.
+
+    If rows share a key or lack one, a 64-bit hash of key and text stands for
+    each, and of rows equal in both any one is kept.
+    """
+    shared = df.groupBy(key).agg(F.count("*").alias("rows")).where((F.col("rows") > 1) | F.col(key).isNull()).limit(1).count() > 0
+    if not shared:
+        return _without_followers(df, key, text)
+    own = "_own_key"
+    rows = df.withColumn(own, F.xxhash64(key, text))
+    kept = _without_followers(rows, own, text)
+    again = small_side(rows.groupBy(own).agg(F.count("*").alias("rows")).where("rows > 1").select(own).transform(cut_lineage))
+    return kept.join(again, own, "left_anti").unionByName(kept.join(again, own, "left_semi").dropDuplicates([own])).select(df.columns)
+
+
+def _without_followers(df: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of ``df`` without those that another key of their group stands for."""
     groups = near_duplicates(df, key, text)
     dropped = small_side(groups.where(F.col(key) != F.col("component_id")).select(key).distinct().transform(cut_lineage))
     return df.join(dropped, key, "left_anti").select(df.columns)
