@@ -273,6 +273,20 @@ def test_conversations_come_back_from_their_windows(spark, budget, history):
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("before", [(None, "user"), (0, "critic")])
+@pytest.mark.parametrize("at", [0, 20])
+def test_every_window_has_the_system_turn(spark, before, at):
+    """The turns are made up; some sort before the system turn."""
+    rows = [(1, *before, "early"), (1, at, "system", "Be brief.")]
+    rows += [(1, i, ["user", "assistant"][i % 2], f"word {i} " * 12) for i in range(1, 50) if i != at]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 200, 50)
+    texts = [r.text for r in windows.collect()]
+    assert len(texts) > 5 and all(t.count("Be brief.") == 1 for t in texts)
+    order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[2], r[3]))
+    said = "".join(f"{r[2]}\n{r[3]}\n" for r in order)
+    assert chat.read_windows(windows).collect()[0].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+
+
 def test_archives_give_payloads_back(spark, tmp_path):
     split = "a\r\n\r\nWARC/1.1\r\nb" * 90  # the mark between records, inside a payload
     rows = [(1, "u", split), (2, "u", split), (3, None, None), (4, "x y\n", "é" * 1_300_000), (5, "é", "\r\n\r\n"), (6, "u", "short"), (7, "u", "short")]

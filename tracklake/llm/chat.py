@@ -48,8 +48,8 @@ def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history:
 
     ``turns`` has conv_id, turn, role and text; a null role or text is empty, and
     rows with equal ``turn`` are all kept. Returns conv_id, window (ascending in
-    the order of the turns), text, n_repeated (turns at the start that an earlier
-    window holds already) and loss (start and length, in characters of ``text``,
+    the order of the turns), text, n_repeated (turns at the start that another
+    window holds as its own) and loss (start and length, in characters of ``text``,
     of what the assistant says for the first time).
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
@@ -59,12 +59,14 @@ def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history:
                        F.char_length(head).alias("from"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = rows.select("conv_id", F.row_number().over(in_order).alias("n"), "role", "piece", "from", count_tokens(F.col("piece")).alias("tokens"))
-    rows = rows.withColumn("system", (F.col("n") == 1) & (F.col("role") == "system"))
+    # The first turn whose role is system, wherever it stands; every window has it.
+    whole = Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumn("first", F.min(F.when(F.col("role") == "system", F.struct("n", "piece", "tokens"))).over(whole))
+    rows = rows.withColumn("system", F.col("n").eqNullSafe(F.col("first.n")))
 
     so_far = Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    rows = (rows.withColumn("end", F.sum(F.when(F.col("system"), 0).otherwise(F.col("tokens"))).over(so_far))
-            .withColumn("first", F.first(F.when(F.col("system"), F.struct("piece", "tokens"))).over(so_far)))
-    begin = F.when(F.col("system"), 0).otherwise(F.col("end") - F.col("tokens"))
+    rows = rows.withColumn("end", F.sum(F.when(F.col("system"), 0).otherwise(F.col("tokens"))).over(so_far))
+    begin = F.col("end") - F.when(F.col("system"), 0).otherwise(F.col("tokens"))
     # What the system turn and history leave, at least a quarter.
     room = F.greatest(F.lit(budget - history) - F.coalesce("first.tokens", F.lit(0)), F.lit(budget // 4))
     # A turn that begins in one stretch of `room` tokens and ends in another has a window of its own.
@@ -76,9 +78,9 @@ def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history:
     turn = F.struct("n", "piece", "role", "from")
     windows = rows.groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.min_by("history", "n").alias("history"),
-        F.min_by("first", "n").alias("first"))
-    # The first window has the system turn among its own.
-    windows = (windows.withColumn("system", F.when(F.element_at("turns", 1)["n"] > 1, F.col("first.piece")))
+        F.min_by("first", "n").alias("first"), F.max("system").alias("own_system"))
+    # One window has the system turn among its own.
+    windows = (windows.withColumn("system", F.when(~F.col("own_system"), F.col("first.piece")))
                .withColumn("history", F.transform(F.sort_array("history"), lambda t: t["piece"])))
     prefix = F.concat(F.array_compact(F.array("system")), F.col("history"))
     windows = windows.withColumn("prefix", prefix).withColumn("lead", F.array_join("prefix", ""))
