@@ -298,6 +298,14 @@ def test_archives_give_payloads_back(spark, tmp_path):
         assert got[page] == (len(data), hashlib.sha1(data).hexdigest(), *(("revisit", 2) if page == 1 else ("response", None)))
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, tmp_path):
+    same, other, long = "same " * 300, "other " * 300, "é" * 1_300_000
+    rows = [(1, same), (1, other), (2, same), (3, long), (3, long), (3, long[1:] + "x")]
+    warc.write_archive(spark.createDataFrame([(i, "u", t) for i, t in rows], "page_id long, url string, html string").repartition(2), str(tmp_path / "archive"))
+    got = Counter((r.page_id, r.payload_digest, r.record_type) for r in warc.read_archive(spark, str(tmp_path / "archive")).collect())
+    assert got == Counter((i, hashlib.sha1(t.encode()).hexdigest(), "revisit" if (i, t) == (1, same) else "response") for i, t in rows)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = np.round(rng.normal(size=(700, 8)) * 9).astype(int)

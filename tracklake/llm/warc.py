@@ -30,12 +30,12 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def find_revisits(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of each page whose payload a page with a larger page_id has too."""
+    """page_id, digest and refers_to of each page whose payload a page with a larger page_id has too."""
     payload = F.coalesce("html", F.lit(""))
     digests = (pages.select("page_id", F.octet_length(payload).alias("bytes"), F.sha1(payload).alias("digest"))
                .where(F.col("bytes") >= REVISIT_BYTES).transform(cut_lineage))
     kept = digests.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(kept, ["digest", "bytes"]).where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return digests.join(kept, ["digest", "bytes"]).where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def _header(*fields: tuple[str, Column | str]) -> Column:
@@ -52,23 +52,23 @@ def write_archive(pages: DataFrame, path: str) -> None:
     """
     revisits = small_side(find_revisits(pages).transform(cut_lineage))
     rows = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7f]", "").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.join(revisits, "page_id", "left").withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(""))
+    rows = rows.withColumn("digest", F.sha1("html")).join(revisits, ["page_id", "digest"], "left").withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(""))
     # Cut inside every separator, then at the size of a chunk.
     parts = F.split("payload", r"(?<=\r\n\r\nWARC)(?=/1\.1\r\n)", -1)
     cut = lambda part: F.transform(
         F.sequence(F.lit(0), F.greatest(F.floor((F.octet_length(part) - 1) / CHUNK_BYTES), F.lit(0)).cast("int")),
         lambda i: F.substring(part.cast("binary"), i * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)))
-    rows = rows.select("page_id", "url", "refers_to", F.octet_length("html").alias("bytes"), F.sha1("html").alias("digest"),
+    rows = rows.select("page_id", "url", "refers_to", F.octet_length("html").alias("bytes"), "digest", F.monotonically_increasing_id().alias("row"),
                        F.flatten(F.transform(parts, cut)).alias("chunks"))
     rows = rows.select("*", F.size("chunks").alias("n_chunks"), F.posexplode("chunks").alias("chunk", "body")).drop("chunks")
 
     first, revisit = F.col("chunk") == 0, F.col("refers_to").isNotNull()
-    named = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    named = lambda page, *more: F.concat(F.lit("<urn:page:"), F.concat_ws(":", page.cast("string"), "digest", *more), F.lit(">"))
     http = F.when(first, F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _header(("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.col("bytes").cast("string"))), F.lit("\r\n"))).otherwise("")
     split = F.col("n_chunks") > 1
     head = _header(
         ("WARC-Type", F.when(~first, "continuation").when(revisit, "revisit").otherwise("response")),
-        ("WARC-Record-ID", F.when(first, named(F.col("page_id"))).otherwise(F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(":"), F.col("chunk").cast("string"), F.lit(">")))),
+        ("WARC-Record-ID", F.when(first, named(F.col("page_id"))).otherwise(named(F.col("page_id"), F.col("chunk").cast("string")))),
         ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.when(F.col("url") != "", F.col("url"))),
         ("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("digest")))),
@@ -76,6 +76,8 @@ def write_archive(pages: DataFrame, path: str) -> None:
         ("WARC-Profile", F.when(revisit, PROFILE)),
         ("WARC-Segment-Number", F.when(split, (F.col("chunk") + 1).cast("string"))),
         ("WARC-Segment-Origin-ID", F.when(~first, named(F.col("page_id")))),
+        # Equal pages have equal record ids; this tells their chunks apart.
+        ("Page-Row", F.when(split, F.col("row").cast("string"))),
         ("Content-Type", F.when(first, "application/http; msgtype=response")),
         ("Content-Length", (F.octet_length(http) + F.octet_length("body")).cast("string")))
     record = F.concat(F.concat(F.lit(f"{VERSION}\r\n"), head, F.lit("\r\n"), http).cast("binary"), F.col("body"))
@@ -83,7 +85,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The chunk table of archives: page_id, chunk (from 0), type, refers_to, n_bytes and digest as stated, split, body."""
+    """The chunk table of archives: page_id, chunk (from 0), type, refers_to, n_bytes and digest as stated, split, row, body."""
     records = spark.read.option("lineSep", f"{RECORD_END}{VERSION}\r\n").text(path).where("value != ''")
     # The first record of a file still has its version.
     head = F.regexp_replace(F.substring_index("value", RECORD_END, 1), rf"^{VERSION}\r\n", "")
@@ -101,7 +103,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
         number(F.regexp_extract("head", r"WARC-Refers-To: <urn:page:(-?\d+)", 1)).alias("refers_to"),
         number(F.regexp_extract("http", r"\nContent-Length: (\d+)", 1)).alias("n_bytes"),
         F.regexp_extract("head", r"WARC-Payload-Digest: sha1:(\w+)", 1).alias("digest"),
-        (field("WARC-Segment-Number") != "").alias("split"),
+        (field("WARC-Segment-Number") != "").alias("split"), number(field("Page-Row")).alias("row"),
         F.substring(F.col("block"), F.octet_length("http") + 1, F.lit((1 << 31) - 1)).alias("body"))
 
 
@@ -130,7 +132,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     revisit = F.col("type") == "revisit"
     short = whole.select("page_id", F.when(revisit, F.col("n_bytes")).otherwise(F.octet_length("body")).cast("long").alias("payload_bytes"),
                          F.when(revisit, F.col("digest")).otherwise(F.sha1("body")).alias("payload_digest"), F.col("type").alias("record_type"), "refers_to")
-    in_order = chunks.where("split").select("page_id", "chunk", "body").repartition("page_id").sortWithinPartitions("page_id", "chunk")
+    in_order = chunks.where("split").select("page_id", "row", "chunk", "body").repartition("page_id", "row").sortWithinPartitions("page_id", "row", "chunk")
     long = map_batches(in_order, _digest_chunks, "page_id long, payload_bytes long, payload_digest string")
     return short.unionByName(long.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to")))
 
