@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
+import uuid
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.config import checkpoint_dir
 from tracklake.operators.lookup import ship_by_value
 
 _STORE = "_tracklake_worker_store"
@@ -45,6 +47,16 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterato
     return df.mapInArrow(run, schema)
 
 
+def store(df: DataFrame) -> DataFrame:
+    """``df``, computed once and read back from a table in the checkpoint folder.
+
+    Unlike a checkpoint it keeps columns apart, so that each use reads only its own.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``df``, to be broadcast in a join if it has few rows; else Spark shuffles both sides.
 
