@@ -327,3 +327,42 @@ def test_empty_tables_have_empty_results(spark):
                  duplicates.near_duplicates(none), repetition.quality_measures(none), licenses.find_notices(none)):
         assert rows.count() == 0
     assert nearest.nearest_by_product(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True), 3).count() == 0
+
+
+def test_embeddings_are_scaled_and_odd_ones_left_out(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    vectors = [rng.normal(size=8).tolist() for _ in range(90)] + [[0.5] * 8] * 30
+    vectors[3], vectors[20], vectors[41], vectors[5] = None, [float("nan")] + [0.1] * 7, [float("inf")] + [0.1] * 7, [None] + [0.1] * 7
+    spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    whole = {i: np.floor(np.array(v, np.float32).astype(float) * 64) for i, v in enumerate(vectors) if i not in (3, 20, 41, 5)}
+    want = []
+    for q in (0, 40, 60, 80, 100):
+        scores = sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q)[:20]
+        want += [(q, n, i, -score) for n, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, nearest.search_embeddings(spark, str(tmp_path)).collect())) == want
+
+
+def test_groups_far_from_a_query_are_not_scored():
+    rng = np.random.default_rng(2)
+    centres = rng.integers(-500, 500, (16, 8))
+    vectors = (np.repeat(centres, 256, 0) + rng.integers(-3, 4, (4096, 8))).astype(float)
+    block = nearest.group_vectors(np.arange(4096), vectors)
+    ids, keys, scores, scored = nearest.search_block(np.arange(0, 4096, 64), vectors[::64], block, 5)
+    assert scored < 64 * 4096 / 2
+    for q in range(0, 4096, 64):
+        others = np.array([i for i in range(4096) if i != q])
+        assert keys[ids == q].tolist() == others[np.lexsort((others, -(vectors[others] @ vectors[q])))][:5].tolist()
+
+
+SEPARATOR = "\r\n\r\nWARC/1.1\r\n"
+
+
+def test_payloads_that_end_within_a_record_separator_come_back_whole(spark, tmp_path, monkeypatch):
+    """Every prefix of the separator at the end of a payload, and at the end of each chunk of a long one."""
+    monkeypatch.setattr(warc, "CHUNK_BYTES", 64)
+    ends = [SEPARATOR[:n] for n in range(len(SEPARATOR) + 1)]
+    pages = ["ab" + e for e in ends] + ["x" * (64 - len(e)) + e + "y" * 70 + e + e for e in ends] + [SEPARATOR * 9, None]
+    rows = spark.createDataFrame([(i, "http://a.example/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    warc.write_archive(rows.repartition(3), str(tmp_path / "warc"))
+    got = {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.read_archive(spark, str(tmp_path / "warc")).collect()}
+    assert got == {i: (len(p or ""), hashlib.sha1((p or "").encode()).hexdigest()) for i, p in enumerate(pages)}

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.config import cut_lineage
-from tracklake.llm.tasks import map_batches, small_side
+from tracklake.llm.tasks import map_batches, small_side, store
 from tracklake.llm.words import TextWords
 from tracklake.operators.graph import LEAST_TASKS, ROWS_PER_TASK, connected_components
 
@@ -38,6 +38,10 @@ SIMILARITY = 80
 CELLS, BLOCKS = 1 << 22, 256
 #: Lists known to be longer are spread over tasks.
 LONG_LIST = 4096
+#: Texts that a task holds at a time.
+TEXTS = 1000
+#: Pairs whose sets one task compares.
+PAIRS_PER_TASK = 2000
 #: Bits of the parity sketch that rules out most dissimilar pairs.
 PARITY_BITS = 1024
 #: What a list holds of each of its documents.
@@ -54,8 +58,8 @@ def _profile(batches: Iterator[dict]) -> Iterator[dict]:
     cells = np.zeros(CELLS, np.uint32)
     for b in batches:
         sets = [shingles(t) for t in b["text"]]
-        if sets:
-            cells += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.uint32)
+        for found in sets:
+            np.add.at(cells, (found % np.uint64(CELLS)).astype(np.int64), 1)
         yield {"doc": b["doc"], "n": [len(s) for s in sets], "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                "block": [None] * len(sets), "counts": [None] * len(sets)}
     if cells.any():
@@ -108,7 +112,7 @@ def _short_lists(sets: DataFrame, levels: bytes) -> DataFrame:
                 yield {"doc": np.concatenate(docs), "token": np.concatenate(tokens), "long": np.concatenate(common),
                        "size": np.concatenate(sizes), "rest": np.concatenate(rests)}
 
-    return map_batches(sets, run, "doc long, token long, long boolean, size int, rest int")
+    return map_batches(sets, run, "doc long, token long, long boolean, size int, rest int", TEXTS)
 
 
 def _parities(batches: Iterator[dict]) -> Iterator[dict]:
@@ -182,11 +186,13 @@ def _links(pairs: DataFrame, parities: DataFrame, texts: DataFrame, tasks: int)
     def sets(name: str, column: str) -> DataFrame:
         """Sets of the documents on one side of a pair; no others are made or shuffled."""
         some = small_side(apart.select(F.col(name).alias("doc")).distinct().coalesce(tasks))
-        return map_batches(texts.join(some, "doc", "left_semi"), _sets, "doc long, shingles binary").select(
+        return map_batches(texts.join(some, "doc", "left_semi"), _sets, "doc long, shingles binary", TEXTS).select(
             F.col("doc").alias(name), F.col("shingles").alias(column))
 
+    # Rows with two sets are wide: their tasks follow the pairs, not the narrow rows of other steps.
+    wide = max(tasks, -(-apart.count() // PAIRS_PER_TASK))
     mine = sets("query", "mine").join(small_side(apart), "query")
-    return map_batches(mine.join(sets("candidate", "other"), "candidate"), _probe, "src long, dst long")
+    return map_batches(mine.join(sets("candidate", "other"), "candidate").coalesce(wide), _probe, "src long, dst long", 100)
 
 
 def _merge_labels(labels: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
@@ -233,7 +239,7 @@ def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> Dat
                       .agg(F.sort_array(F.collect_list(F.struct(*ENTRY))).alias("list")))
         else:
             others = mixed.select("token", F.lit(0).alias("part"), F.array(F.struct(*[f"leader.{c}" for c in ENTRY])).alias("list"))
-        new = _links(_candidates(queries, others, tasks), parities, texts, tasks).coalesce(tasks).transform(cut_lineage)
+        new = _links(_candidates(queries, others, tasks), parities, texts, tasks).transform(cut_lineage)
         found, turn = new.limit(1).count() > 0, turn + 1
         if found:
             labels = _merge_labels(labels, new, tasks)
@@ -249,7 +255,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     if their texts have equal sets.
     """
     rows = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    profile = map_batches(rows, _profile, "doc long, n long, digest binary, block int, counts binary").transform(cut_lineage)
+    profile = map_batches(rows, _profile, "doc long, n long, digest binary, block int, counts binary", TEXTS).transform(store)
     counts = profile.where("block is not null").select("block", "counts")
     # As many tasks as partitions have counted, up to one for each block.
     counts = counts.repartition(min(BLOCKS, max(LEAST_TASKS, counts.count() // BLOCKS)), "block")
@@ -263,9 +269,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     spread = F.when(F.col("long"), F.pmod(F.xxhash64("doc"), F.lit(64))).otherwise(0)
     shared = F.count("*").over(Window.partitionBy("token", "spread"))
     lists = (_short_lists(pick(equal.select("doc")), levels).withColumn("spread", spread).withColumn("shared", shared)
-             .where("long or shared > 1").select("token", "doc", "size", "rest").transform(cut_lineage))
+             .where("long or shared > 1").select("token", "doc", "size", "rest").transform(store))
     some = lists.select("doc").distinct().transform(cut_lineage)
-    parities = map_batches(pick(some), _parities, "doc long, n long, parity array<long>").dropDuplicates(["doc"]).transform(cut_lineage)
+    parities = map_batches(pick(some), _parities, "doc long, n long, parity array<long>", TEXTS).dropDuplicates(["doc"]).transform(store)
     labels = _join_groups(lists, parities, rows)
 
     copies = small_side(equal.where("copies > 1").select("digest", F.col("doc").alias("same")).transform(cut_lineage))

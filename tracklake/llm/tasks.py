@@ -31,8 +31,8 @@ def once(key: Any, build: Callable[[], Any]) -> Any:
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, Any]]],
-                schema: str) -> DataFrame:
-    """Apply ``fn`` to each partition: columns as Python lists in, columns of ``schema`` out."""
+                schema: str, rows: int = 10_000) -> DataFrame:
+    """Apply ``fn`` to each partition: columns as Python lists in, ``rows`` at a time, columns of ``schema`` out."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -40,9 +40,10 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterato
     out = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = (dict(zip(b.schema.names, (c.to_pylist() for c in b.columns))) for b in batches)
-        for rows in fn(columns):
-            yield pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) for f in out], schema=out)
+        # Only a slice of a batch is held as Python objects.
+        slices = (b.slice(at, rows) for b in batches for at in range(0, max(b.num_rows, 1), rows))
+        for made in fn({name: c.to_pylist() for name, c in zip(s.schema.names, s.columns)} for s in slices):
+            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
 
     return df.mapInArrow(run, schema)
 

@@ -6,8 +6,9 @@ such cases, each row one record, so no step builds a whole record. On the way
 back, the chunks of long records stream through an incremental digest.
 
 Records are ended by Spark's line separator and found again by it, so archives
-can lie on any storage that Spark reaches. No chunk holds the separator: a
-payload that does is cut inside it.
+can lie on any storage that Spark reaches. No chunk holds the separator or
+makes one with the end of its own record: a payload that might is cut inside it.
+On reading, every block must be as long as its record states.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     rows = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7f]", "").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1("html")).join(revisits, ["page_id", "digest"], "left").withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(""))
     # Cut inside every separator, then at the size of a chunk.
-    parts = F.split("payload", r"(?<=\r\n\r\nWARC)(?=/1\.1\r\n)", -1)
+    parts = F.split("payload", r"(?<=\r\n\r\nWARC)(?=/1\.1)", -1)
     cut = lambda part: F.transform(
         F.sequence(F.lit(0), F.greatest(F.floor((F.octet_length(part) - 1) / CHUNK_BYTES), F.lit(0)).cast("int")),
         lambda i: F.substring(part.cast("binary"), i * CHUNK_BYTES + 1, F.lit(CHUNK_BYTES)))
@@ -64,18 +65,20 @@ def write_archive(pages: DataFrame, path: str) -> None:
 
     first, revisit = F.col("chunk") == 0, F.col("refers_to").isNotNull()
     named = lambda page, *more: F.concat(F.lit("<urn:page:"), F.concat_ws(":", page.cast("string"), "digest", *more), F.lit(">"))
-    http = F.when(first, F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _header(("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.col("bytes").cast("string"))), F.lit("\r\n"))).otherwise("")
+    answer = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _header(("Content-Type", "text/html; charset=utf-8"), ("Content-Length", F.col("bytes").cast("string"))), F.lit("\r\n"))
+    rows, http = rows.withColumn("lead", F.octet_length(answer)), F.when(first, answer).otherwise("")
     split = F.col("n_chunks") > 1
     head = _header(
         ("WARC-Type", F.when(~first, "continuation").when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", F.when(first, named(F.col("page_id"))).otherwise(named(F.col("page_id"), F.col("chunk").cast("string")))),
-        ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", F.when(F.col("url") != "", F.col("url"))),
         ("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("digest")))),
         ("WARC-Refers-To", F.when(revisit, named(F.col("refers_to")))),
         ("WARC-Profile", F.when(revisit, PROFILE)),
         ("WARC-Segment-Number", F.when(split, (F.col("chunk") + 1).cast("string"))),
         ("WARC-Segment-Origin-ID", F.when(~first, named(F.col("page_id")))),
+        ("WARC-Segment-Total-Length", F.when(split & (F.col("chunk") == F.col("n_chunks") - 1), (F.col("lead") + F.col("bytes")).cast("string"))),
         # Equal pages have equal record ids; this tells their chunks apart.
         ("Page-Row", F.when(split, F.col("row").cast("string"))),
         ("Content-Type", F.when(first, "application/http; msgtype=response")),
@@ -92,7 +95,8 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     records = records.select(head.alias("head"), F.octet_length(F.substring_index("value", RECORD_END, 1)).alias("skip"), F.col("value").cast("binary").alias("raw"))
     field = lambda name: F.regexp_extract("head", rf"(?:^|\n){name}: ([^\r]*)", 1)
     number = lambda text: F.when(text != "", text.cast("long"))
-    block = F.substring(F.col("raw"), F.col("skip") + 1 + len(RECORD_END), field("Content-Length").cast("int"))
+    block, stated = F.substring(F.col("raw"), F.col("skip") + 1 + len(RECORD_END), field("Content-Length").cast("int")), field("Content-Length").cast("int")
+    block = F.when(F.octet_length(block) == stated, block).otherwise(F.raise_error(F.concat(F.lit("record shorter than it states: "), "head")).cast("binary"))
     first = F.col("type") != "continuation"
     rows = records.select(field("WARC-Type").alias("type"), "head", block.alias("block"))
     http = F.when(first, F.concat(F.substring_index(F.substring("block", 1, 1024).cast("string"), RECORD_END, 1), F.lit(RECORD_END))).otherwise("")
