@@ -7,6 +7,7 @@ import pytest
 import brute
 from compare import data_dir
 from tracklake.plans import bronze
+from tracklake.plans.context import Lake
 from tracklake.streaming import jobs as streams
 
 KEY_COLUMNS = ("playlist_id", "track_id", "artist_name", "track_name", "popularity",
@@ -67,20 +68,25 @@ def test_snapshot_stream_applies_in_arrival_order(spark, landed):
     order = sorted(snaps, key=lambda s: (snaps[s][2], s))
     want = _want(brute.apply_in_order(snaps, ready, order))
     assert _rows(streams.stream_snapshot_ingest(spark, root)) == want
-    assert _rows(streams.restart_snapshot_stream(spark, root)) == want
 
 
-def test_request_stream_restart_matches_uninterrupted(spark):
-    root = data_dir("sf0.01")
-    straight = _rows(streams.stream_run_requests(spark, root))
-    assert straight
-    assert _rows(streams.restart_request_stream(spark, root)) == straight
+def test_stream_resumes_after_a_failed_batch(spark, landed):
+    root, snaps, ready = landed
+    lake = Lake(spark, root, "resumed_stream")
+
+    def fail(batch_id):
+        raise RuntimeError("the batch's rows are stored, but the stream doesn't know yet")
+
+    with pytest.raises(Exception, match="doesn't know yet"):
+        streams.run_snapshot_stream(lake, lake.path("bronze"), lake.path("_progress"), after_write=fail)
+    streams.run_snapshot_stream(lake, lake.path("bronze"), lake.path("_progress"))
+    order = sorted(snaps, key=lambda s: (snaps[s][2], s))
+    assert _rows(streams.read_stream_bronze(spark, lake.path("bronze"))) == _want(brute.apply_in_order(snaps, ready, order))
 
 
 def test_applying_the_latest_snapshots_again_adds_nothing(spark):
     from tracklake import schemas
     from tracklake.operators import ingest as ing
-    from tracklake.plans.context import Lake
 
     lake = Lake(spark, data_dir("sf0.01"), "replay_twice")
     stored, items = bronze._before_latest(lake)

@@ -11,7 +11,7 @@ import brute
 from compare import assert_same, data_dir, duck
 from tracklake.plans import accounts, bronze, control, documents, history, layers, profiles
 from tracklake.plans.context import Lake
-from tracklake.streaming import jobs as streams
+from tracklake.streaming import requests as streams
 
 PLAYLISTS_SQL = """
 SELECT playlist_id, snapshot_id, fetched_at, landed_at, payload.name AS playlist_name,

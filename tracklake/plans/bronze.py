@@ -34,7 +34,7 @@ def load_history(lake: Lake, docs: DataFrame, bronze_path: str,
             .transform(cut_lineage))
     sinks.create_layer(rows.where("_initial").drop("_initial"), bronze_path, lake.buckets)
     sinks.append_layer(rows.where(~F.col("_initial")).drop("_initial"), bronze_path, lake.buckets)
-    return read_layer(lake.spark, bronze_path, schema=schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
+    return read_layer(lake.spark, bronze_path, schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
 
 
 def history_bronze(lake: Lake, name: str = "bronze") -> DataFrame:
@@ -81,7 +81,7 @@ def initial_ingest(spark: SparkSession, root: str) -> DataFrame:
                              keep=("fetched_at",))
     rows = ing.ingest(items, lake.audio, lake.ready, None)
     sinks.create_layer(rows, lake.path("bronze"), lake.buckets)
-    return read_layer(spark, lake.path("bronze"), schema=schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
+    return read_layer(spark, lake.path("bronze"), schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
 
 
 def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -145,6 +145,6 @@ def scan_layer(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.countDistinct("snapshot_id").alias("n"))
            .orderBy(F.desc("n"), "playlist_id").limit(1).collect())
     ids = [r["playlist_id"] for r in top]
-    return read_layer(spark, lake.path("bronze"), ids, buckets=lake.buckets,
-                      schema=schemas.BRONZE_SCHEMA).select(
+    return read_layer(spark, lake.path("bronze"), schemas.BRONZE_SCHEMA, ids,
+                      buckets=lake.buckets).select(
         *schemas.BRONZE_COLUMNS)

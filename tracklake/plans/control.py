@@ -72,12 +72,13 @@ def submit_runs(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("request_id", "playlist_name", "status", "playlist_id", "registry_name")
 
 
-def publish_requests(checked: DataFrame, path: str) -> None:
-    """Append the accepted requests of ``checked`` as JSON lines under ``path``."""
+def publish_requests(checked: DataFrame, path: str, per_file: int = 0) -> None:
+    """Append the accepted requests of ``checked`` as JSON lines under ``path``,
+    at most ``per_file`` in a file (0: any number)."""
     ok = (checked.where(F.col("status") == "ok")
           .select("request_id", "playlist_id", F.col("registry_name").alias("playlist_name"),
                   "requested_at"))
-    sinks.write_run_requests(ok, path)
+    sinks.write_run_requests(ok, path, per_file)
 
 
 def published_requests(lake: Lake) -> DataFrame:

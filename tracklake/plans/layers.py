@@ -30,7 +30,7 @@ def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild silver from bronze (fifteen technical columns dropped) and store it."""
     lake = Lake(spark, root, "refresh_silver")
     sinks.overwrite_buckets(_silver(lake), lake.path("silver"), lake.buckets)
-    return read_layer(spark, lake.path("silver"))
+    return read_layer(spark, lake.path("silver"), schemas.SILVER_SCHEMA)
 
 
 def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root, "build_fact_table")
     fact = model.project_fact(_silver(lake))
     sinks.overwrite_buckets(fact, lake.path("fact_data"), lake.buckets)
-    return read_layer(spark, lake.path("fact_data")).select("playlist_id", *schemas.FACT_COLUMNS)
+    return read_layer(spark, lake.path("fact_data"), schemas.FACT_SCHEMA)
 
 
 def build_dim_artists(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def build_dim_artists(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root, "build_dim_artists")
     dim = model.dim_artists(_silver(lake))
     sinks.overwrite_buckets(dim, lake.path("dim_artists"), lake.buckets)
-    return read_layer(spark, lake.path("dim_artists")).select("playlist_id", "id", "artist_name")
+    return read_layer(spark, lake.path("dim_artists"), schemas.DIM_ARTISTS_SCHEMA)
 
 
 def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -59,12 +59,13 @@ def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root, "refresh_layers")
     silver = _silver(lake).transform(cut_lineage)
     paths = {n: lake.path(n) for n in ("silver", "fact_data", "dim_artists")}
+    declared = {"silver": schemas.SILVER_SCHEMA, "fact_data": schemas.FACT_SCHEMA, "dim_artists": schemas.DIM_ARTISTS_SCHEMA}
     sinks.overwrite_buckets(silver, paths["silver"], lake.buckets)
     sinks.overwrite_buckets(model.project_fact(silver), paths["fact_data"], lake.buckets)
     sinks.overwrite_buckets(model.dim_artists(silver), paths["dim_artists"], lake.buckets)
 
     def rows(name: str, out: str) -> DataFrame:
-        return (read_layer(spark, paths[name]).groupBy("playlist_id")
+        return (read_layer(spark, paths[name], declared[name]).groupBy("playlist_id")
                 .agg(F.count("*").alias(out)))
 
     return (rows("silver", "silver_rows")
@@ -143,13 +144,13 @@ def overwrite_playlist_layer(spark: SparkSession, root: str,
     refreshed = (model.project_fact(_silver(lake))
                  .join(requested, "playlist_id", "left_semi"))
     touched = sinks.with_bucket(requested, lake.buckets).select("bucket").distinct()
-    stored = sinks.with_bucket(read_layer(spark, fact_path), lake.buckets)
+    stored = sinks.with_bucket(read_layer(spark, fact_path, schemas.FACT_SCHEMA), lake.buckets)
     kept = (stored.join(touched, "bucket", "left_semi")
             .join(requested, "playlist_id", "left_anti")
             .drop("bucket"))
     replacement = refreshed.unionByName(kept).transform(cut_lineage)
     sinks.overwrite_buckets(replacement, fact_path, lake.buckets)
-    return read_layer(spark, fact_path).select("playlist_id", *schemas.FACT_COLUMNS)
+    return read_layer(spark, fact_path, schemas.FACT_SCHEMA)
 
 
 def scan_albums(spark: SparkSession, root: str) -> DataFrame:

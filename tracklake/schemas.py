@@ -219,6 +219,12 @@ BRONZE_SCHEMA = T.StructType(
     + [T.StructField(n, t) for n, t in ANALYSIS_FIELDS if n not in AUDIO_OVERLAP]
     + [T.StructField("bucket", T.IntegerType())]
 )
+SILVER_SCHEMA = T.StructType([f for f in BRONZE_SCHEMA if f.name not in SILVER_DROPPED])
+FACT_SCHEMA = T.StructType([BRONZE_SCHEMA[c] for c in ["playlist_id", *FACT_COLUMNS, "bucket"]])
+DIM_ARTISTS_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("playlist_id", "id", "artist_name")]
+    + [T.StructField("bucket", T.IntegerType())]
+)
 
 # Narrow views of the playlist documents. A job reads only the leaves it
 # names; the payload still reads as null exactly where it was null.

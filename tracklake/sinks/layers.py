@@ -49,19 +49,20 @@ def write_registry(df: DataFrame, path: str) -> None:
     df.select("playlist_id", "playlist_name").write.mode("overwrite").parquet(path)
 
 
-def write_run_requests(df: DataFrame, path: str) -> None:
+def write_run_requests(df: DataFrame, path: str, per_file: int = 0) -> None:
     """Append accepted run requests as JSON lines; each call adds new files.
 
-    Times keep their microseconds, which decide the order of requests.
+    A file holds at most ``per_file`` requests (0: any number). Times keep their
+    microseconds, which decide the order of requests.
     """
-    df.write.mode("append").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    df.write.mode("append").option("maxRecordsPerFile", per_file).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a flat CSV export without header.
 
-    Empty strings are quoted so that they read back as '' and not as null,
-    and outer spaces are kept.
+    Empty strings are quoted, which tells them from nulls; Spark reads them back as
+    '' where ``nullValue`` is set to anything but ''. Outer spaces are kept.
     """
     (df.write.mode("overwrite")
      .option("header", "false")
