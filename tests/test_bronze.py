@@ -89,7 +89,7 @@ def test_applying_the_latest_snapshots_again_adds_nothing(spark):
     from tracklake.operators import ingest as ing
 
     lake = Lake(spark, data_dir("sf0.01"), "replay_twice")
-    stored, items = bronze._before_latest(lake)
+    stored, items = bronze._before_latest(lake, stored=True)
     appended = ing.ingest(items, lake.audio, lake.ready, stored).checkpoint()
     assert appended.count() > 0
     after = stored.unionByName(appended.select(*schemas.BRONZE_COLUMNS))

@@ -7,7 +7,7 @@ repeats within one document is done on the document's own arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake import schemas
@@ -49,21 +49,17 @@ def item_elements(docs: DataFrame) -> DataFrame:
     """One row per element of each document's item list, bad elements kept.
 
     Adds ``pos`` (0-based) and ``first_pos``: whether no element at a lower
-    position of the same document carries the same track id. Whether a
-    document repeats an id at all is checked once per document; only the
-    items of documents that do are grouped by ``(snapshot_id, track id)``
-    to find each id's lowest position, so the common case needs no shuffle.
+    position of the same document carries the same track id. That is found on
+    the document's own array, and only where it repeats an id at all, so
+    exploding needs no shuffle and reads the documents once.
     """
-    ids = F.col("payload.tracks.items.track.id")
-    has_repeats = F.size(F.array_distinct(ids)) < F.size(ids)
+    items, ids = F.col("payload.tracks.items"), F.col("payload.tracks.items.track.id")
+    first = F.when(F.size(F.array_distinct(ids)) < F.size(ids),
+                   F.transform(ids, lambda t, i: F.coalesce(F.array_position(ids, t) == i + 1, F.lit(True)))
+                   ).otherwise(F.array_repeat(F.lit(True), F.size(ids)))
     cols = [c for c in docs.columns if c != "payload"]
-    exploded = docs.select(*cols, has_repeats.alias("_rep"),
-                           F.posexplode("payload.tracks.items").alias("pos", "item"))
-    plain = exploded.where(~F.col("_rep")).withColumn("first_pos", F.lit(True))
-    same_id = Window.partitionBy("snapshot_id", F.col("item.track.id"))
-    repeated = (exploded.where(F.col("_rep"))
-                .withColumn("first_pos", F.col("pos") == F.min("pos").over(same_id)))
-    return plain.unionByName(repeated).drop("_rep")
+    return (docs.select(*cols, F.posexplode(F.arrays_zip(items.alias("item"), first.alias("first_pos"))).alias("pos", "_e"))
+            .select(*cols, "pos", "_e.item", "_e.first_pos"))
 
 
 def _track_columns(item: str = "item") -> list[Column]:

@@ -137,12 +137,21 @@ def _resolve_in_rounds(state: DataFrame) -> DataFrame:
                 "playlist_id", "track_id", "key", "seq")
 
 
+def track_rows(chosen: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stored rows as far as the documents tell them: each chosen claim's item."""
+    return chosen.select("playlist_id", "track_id", *[F.col("row")[c].alias(c) for c in schemas.TRACK_COLUMNS[1:]], *keep)
+
+
+def with_audio(tracks: DataFrame, audio: DataFrame) -> DataFrame:
+    """Track rows beside their combined audio, in the order of bronze; columns that either lacks are left out."""
+    rows = tracks.join(audio.where(F.col("id") == F.col("track_id")), "track_id")
+    more = [c for c in tracks.columns if c not in schemas.BRONZE_COLUMNS]
+    return rows.select(*[c for c in schemas.BRONZE_COLUMNS if c in rows.columns], *more)
+
+
 def bronze_rows(chosen: DataFrame, audio: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stored rows: the chosen claim's item joined to its combined audio."""
-    usable = audio.where(F.col("id") == F.col("track_id"))
-    rows = chosen.select("playlist_id", "track_id", *keep,
-                         *[F.col("row")[c].alias(c) for c in schemas.TRACK_COLUMNS[1:]])
-    return rows.join(usable, "track_id").select(*schemas.BRONZE_COLUMNS, *keep)
+    return with_audio(track_rows(chosen, keep), audio)
 
 
 def ingest(items: DataFrame, audio: DataFrame, ready: DataFrame,

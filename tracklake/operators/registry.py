@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions import normalize_name
@@ -128,3 +128,21 @@ def name_collisions(registry: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n_playlists"),
                  F.array_sort(F.collect_list("playlist_id")).alias("playlist_ids"))
             .where(F.col("n_playlists") >= 2))
+
+
+def name_periods(snaps: DataFrame) -> DataFrame:
+    """One row per run of documents with the same normalized name: playlist_id, version
+    (from 1), playlist_name, valid_from and valid_to (null for the present name).
+
+    Each document is compared with the one fetched before it; only those that
+    bring another name are numbered, so no playlist's documents form one group.
+    """
+    docs = (documents(snaps).select("playlist_id", "snapshot_id", "fetched_at", normalize_name("payload.name").alias("playlist_name"))
+            .where("playlist_name is not null").dropDuplicates(["snapshot_id"]))
+    before = as_of_max(docs, docs, ["playlist_id"], event_time="fetched_at", event_tie="snapshot_id",
+                       event_value=F.struct("fetched_at", "snapshot_id", "playlist_name"),
+                       probe_time="fetched_at", probe_tie="snapshot_id", inclusive=False, out="_before")
+    changes = before.where(~F.col("_before.playlist_name").eqNullSafe(F.col("playlist_name")))
+    in_order = Window.partitionBy("playlist_id").orderBy("fetched_at", "snapshot_id")
+    return changes.select("playlist_id", F.row_number().over(in_order).alias("version"), "playlist_name",
+                          F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_order).alias("valid_to"))

@@ -13,39 +13,40 @@ from tracklake.sources import read_layer
 from tracklake.config import cut_lineage
 
 
-def load_history(lake: Lake, docs: DataFrame, bronze_path: str,
-                 order: tuple[str, ...] = fl.SNAPSHOT_ORDER) -> DataFrame:
+def replay_tracks(lake: Lake, docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The bronze rows that replaying ``docs`` in fetch order stores, without their audio.
+
+    All playlists and all snapshots are resolved in one pass. For jobs that need
+    no audio, or only some of it, this saves reading and storing the rest.
+    """
+    items = fl.flatten_items(docs, keep=("fetched_at",))
+    return ing.track_rows(ing.choose(items, lake.ready), keep)
+
+
+def load_history(lake: Lake, docs: DataFrame, bronze_path: str) -> DataFrame:
     """Replay ``docs`` into a new bronze table at ``bronze_path``.
 
-    All playlists and all snapshots are resolved in one pass. The rows stored
-    by each playlist's first snapshot create the table (which must not exist
-    yet); the rows of later snapshots are then appended. Returns bronze read
-    back.
+    The rows stored by each playlist's first snapshot with any create the table
+    (which must not exist yet); the rows of later snapshots are then appended.
+    Returns bronze read back.
     """
-    docs = fl.documents(docs)
-    keep = tuple(c for c in order if c != "snapshot_id")
-    items = fl.flatten_items(docs, keep=keep)
-    chosen = ing.choose(items, lake.ready, None, order)
-    firsts = (docs.select("playlist_id", *order)
-              .groupBy("playlist_id").agg(F.min(fl.order_key(order)).alias("_first")))
-    rows = (ing.bronze_rows(chosen.join(firsts, "playlist_id")
-                            .withColumn("_initial", F.col("seq") == F.col("_first")),
-                            lake.audio, keep=("_initial",))
-            .transform(cut_lineage))
-    sinks.create_layer(rows.where("_initial").drop("_initial"), bronze_path, lake.buckets)
-    sinks.append_layer(rows.where(~F.col("_initial")).drop("_initial"), bronze_path, lake.buckets)
+    tracks = replay_tracks(lake, docs, keep=("seq",)).transform(cut_lineage)
+    firsts = tracks.groupBy("playlist_id").agg(F.min("seq").alias("_first"))
+    tracks = tracks.join(firsts, "playlist_id").withColumn("_initial", F.col("seq") == F.col("_first")).drop("seq", "_first")
+    load = lambda rows: ing.with_audio(rows.drop("_initial"), lake.audio)
+    sinks.create_layer(load(tracks.where("_initial")), bronze_path, lake.buckets)
+    sinks.append_layer(load(tracks.where("not _initial")), bronze_path, lake.buckets)
     return read_layer(lake.spark, bronze_path, schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
 
 
-def history_bronze(lake: Lake, name: str = "bronze") -> DataFrame:
-    """Bronze after replaying every snapshot in fetch order.
+def history_bronze(lake: Lake) -> DataFrame:
+    """Stored bronze after replaying every snapshot in fetch order."""
+    return load_history(lake, lake.documents, lake.path("bronze"))
 
-    Built once per :class:`Lake` and read back from storage afterwards.
-    """
-    built = lake.built.get(name)
-    if built is None:
-        built = lake.built[name] = load_history(lake, lake.documents, lake.path(name))
-    return built
+
+def history_tracks(lake: Lake) -> DataFrame:
+    """The same bronze without its audio columns, not stored."""
+    return replay_tracks(lake, lake.documents)
 
 
 def _split_latest(lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -57,12 +58,14 @@ def _split_latest(lake: Lake) -> tuple[DataFrame, DataFrame]:
     return earlier, newest
 
 
-def _before_latest(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Bronze over all but each playlist's latest snapshot, and the latest items."""
+def _before_latest(lake: Lake, stored: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Bronze over all but each playlist's latest snapshot, and the latest items.
+
+    Bronze has its audio and is stored only if asked for.
+    """
     earlier, newest = _split_latest(lake)
-    bronze = load_history(lake, earlier, lake.path("bronze"))
-    items = fl.flatten_items(newest, keep=("fetched_at",))
-    return bronze, items
+    bronze = load_history(lake, earlier, lake.path("bronze")) if stored else replay_tracks(lake, earlier)
+    return bronze, fl.flatten_items(newest, keep=("fetched_at",))
 
 
 def _flat(items: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     appends nothing.
     """
     lake = Lake(spark, root, "incremental_ingest")
-    bronze, items = _before_latest(lake)
+    bronze, items = _before_latest(lake, stored=True)
     appended = ing.ingest(items, lake.audio, lake.ready, bronze).transform(cut_lineage)
     sinks.append_layer(appended, lake.path("bronze"), lake.buckets)
     return appended
@@ -127,14 +130,13 @@ def count_new_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Per playlist, how many track ids of its latest snapshot are new, zeros kept."""
     lake = Lake(spark, root, "count_new_tracks")
     bronze, items = _before_latest(lake)
-    playlists = fl.documents(lake.documents).select("playlist_id").distinct()
+    playlists = fl.documents(lake.headers).select("playlist_id").distinct()
     return ing.count_new_tracks(playlists, ing.new_track_ids(items, bronze))
 
 
 def stored_playlists(spark: SparkSession, root: str) -> DataFrame:
     """Playlists that have rows in bronze."""
-    bronze = history_bronze(Lake(spark, root, "stored_playlists"))
-    return bronze.select("playlist_id").distinct()
+    return history_tracks(Lake(spark, root, "stored_playlists")).select("playlist_id").distinct()
 
 
 def scan_layer(spark: SparkSession, root: str) -> DataFrame:

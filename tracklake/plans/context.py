@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake import config
+from tracklake import config, schemas
 from tracklake.operators import audio as audio_ops
 from tracklake.sources import landed
 
@@ -39,21 +39,18 @@ class Lake:
     @property
     def documents(self) -> DataFrame:
         """Snapshots read with the ingest's narrow schema."""
-        from tracklake import schemas
         return landed.read_landed(self.spark, self.root, "playlist_snapshots",
                                   schemas.PLAYLIST_DOCUMENTS)
 
     @property
     def headers(self) -> DataFrame:
         """Snapshot keys, times and display name only."""
-        from tracklake import schemas
         return landed.read_landed(self.spark, self.root, "playlist_snapshots",
                                   schemas.SNAPSHOT_HEADERS)
 
     @property
     def track_ids(self) -> DataFrame:
         """Snapshots with their items' track ids and explicit flags only."""
-        from tracklake import schemas
         return landed.read_landed(self.spark, self.root, "playlist_snapshots",
                                   schemas.SNAPSHOT_TRACK_IDS)
 
@@ -91,12 +88,19 @@ class Lake:
         """Combined audio, one row per track with both responses."""
         return audio_ops.combine_audio(self.features, self.analysis)
 
+    @cached_property
+    def short_audio(self) -> DataFrame:
+        """Combined audio with the columns that silver keeps; the long texts are not read."""
+        return audio_ops.combine_audio(
+            self.features, landed.read_landed(self.spark, self.root, "audio_analysis", schemas.SHORT_ANALYSIS))
+
     @cached_property
     def ready(self) -> DataFrame:
         """Track ids whose audio can be stored (latest feature response present
-        with the requested id, latest analysis present), from narrow
-        aggregates that leave the long analysis strings out of the shuffle."""
-        return audio_ops.audio_ready_tracks(self.features, self.analysis)
+        with the requested id, latest analysis present), from one leaf of each response."""
+        return audio_ops.audio_ready_tracks(
+            landed.read_landed(self.spark, self.root, "audio_features", schemas.FEATURE_IDS),
+            landed.read_landed(self.spark, self.root, "audio_analysis", schemas.ANALYSIS_PRESENCE))
 
     # outputs
     @cached_property

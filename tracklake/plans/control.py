@@ -110,18 +110,23 @@ def resolve_request_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def route_requests(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests labelled 'incremental' when bronze holds their playlist, else 'first'."""
-    from tracklake.plans.bronze import history_bronze
+    from tracklake.plans.bronze import history_tracks
 
     lake = Lake(spark, root, "route_requests")
-    return reg.route_requests(accepted_requests_of(lake), history_bronze(lake))
+    return reg.route_requests(accepted_requests_of(lake), history_tracks(lake))
 
 
 def requested_and_stored(spark: SparkSession, root: str) -> DataFrame:
     """Playlists that are both requested (accepted) and already in bronze."""
-    from tracklake.plans.bronze import history_bronze
+    from tracklake.plans.bronze import history_tracks
 
     lake = Lake(spark, root, "requested_and_stored")
-    return reg.requested_and_stored(accepted_requests_of(lake), history_bronze(lake))
+    return reg.requested_and_stored(accepted_requests_of(lake), history_tracks(lake))
+
+
+def playlist_name_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every registry name that a playlist has had, with its period."""
+    return reg.name_periods(Lake(spark, root).headers)
 
 
 def registry_name_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -190,3 +195,12 @@ WITH {REGISTRY_CTE}
 SELECT playlist_name, count(*) AS n_playlists, list_sort(list(playlist_id)) AS playlist_ids
 FROM registry GROUP BY playlist_name HAVING count(*) >= 2
 """
+
+NAME_HISTORY_SQL = """
+WITH docs AS (SELECT DISTINCT ON (snapshot_id) playlist_id, snapshot_id, fetched_at, translate(payload.name, ''' ', '') AS playlist_name
+              FROM playlist_snapshots WHERE payload.name IS NOT NULL),
+runs AS (SELECT *, lag(playlist_name) OVER (PARTITION BY playlist_id ORDER BY fetched_at, snapshot_id) AS name_before FROM docs)
+SELECT playlist_id, (row_number() OVER w)::INT AS version, playlist_name, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM runs WHERE playlist_name IS DISTINCT FROM name_before
+WINDOW w AS (PARTITION BY playlist_id ORDER BY fetched_at, snapshot_id)
+"""

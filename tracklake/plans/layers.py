@@ -1,8 +1,8 @@
 """Silver, gold and export jobs, all derived from bronze.
 
 Bronze here is each playlist's bronze after replaying all its snapshots in
-fetch order (:func:`tracklake.plans.bronze.history_bronze`). Silver, the
-fact table and the export are projections of it, so they add no shuffle;
+fetch order (:func:`tracklake.plans.bronze.history_tracks`), beside the audio that
+silver keeps. Silver, the fact table and the export are projections of it, so they add no shuffle;
 the artist dimension de-duplicates ``(playlist_id, id, artist_name)`` after a
 map-side partial aggregate. Layers are written bucketed by playlist: a
 refresh replaces whole buckets and leaves every other bucket untouched.
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from tracklake import schemas, sinks
 from tracklake.operators import model
-from tracklake.plans.bronze import history_bronze, load_history
+from tracklake.operators.ingest import with_audio
+from tracklake.plans.bronze import history_tracks, replay_tracks
 from tracklake.plans.context import Lake
 from tracklake.plans.control import accepted_requests_of
+from tracklake.plans.stored import replace_playlists
 from tracklake.sources import read_layer
 from tracklake.config import cut_lineage
 
 
 def _silver(lake: Lake) -> DataFrame:
-    return model.clean_silver(history_bronze(lake))
+    return model.clean_silver(with_audio(history_tracks(lake), lake.short_audio))
 
 
 def refresh_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +46,7 @@ def build_fact_table(spark: SparkSession, root: str) -> DataFrame:
 def build_dim_artists(spark: SparkSession, root: str) -> DataFrame:
     """Each playlist's distinct (artist id, name) pairs from silver's parallel arrays, stored."""
     lake = Lake(spark, root, "build_dim_artists")
-    dim = model.dim_artists(_silver(lake))
+    dim = model.dim_artists(history_tracks(lake))
     sinks.overwrite_buckets(dim, lake.path("dim_artists"), lake.buckets)
     return read_layer(spark, lake.path("dim_artists"), schemas.DIM_ARTISTS_SCHEMA)
 
@@ -95,27 +97,27 @@ def export_flat_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def join_artist_ids(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row's artist id array as one comma-separated string."""
-    return model.join_artist_id_strings(fact_of(Lake(spark, root, "join_artist_ids")))
+    return model.join_artist_id_strings(history_tracks(Lake(spark, root, "join_artist_ids")))
 
 
 def explode_artists(spark: SparkSession, root: str) -> DataFrame:
     """One row per silver row and artist position, with the id and name there."""
-    return model.explode_artists(_silver(Lake(spark, root, "explode_artists")))
+    return model.explode_artists(history_tracks(Lake(spark, root, "explode_artists")))
 
 
 def zip_artists(spark: SparkSession, root: str) -> DataFrame:
     """The i-th artist id paired with the i-th name of each silver row, no de-duplication."""
-    return model.zip_artists(_silver(Lake(spark, root, "zip_artists")))
+    return model.zip_artists(history_tracks(Lake(spark, root, "zip_artists")))
 
 
 def project_credits(spark: SparkSession, root: str) -> DataFrame:
     """Silver's two artist arrays, the id array renamed."""
-    return model.project_credits(_silver(Lake(spark, root, "project_credits")))
+    return model.project_credits(history_tracks(Lake(spark, root, "project_credits")))
 
 
 def number_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Each playlist's silver rows numbered 1..n in no particular order."""
-    return model.number_tracks(_silver(Lake(spark, root, "number_tracks")))
+    return model.number_tracks(history_tracks(Lake(spark, root, "number_tracks")))
 
 
 # Snapshots fetched before this instant make up the stored fact that a
@@ -135,27 +137,20 @@ def overwrite_playlist_layer(spark: SparkSession, root: str,
     """
     lake = Lake(spark, root, "overwrite_playlist_layer")
     docs = lake.documents
-    old_bronze = load_history(lake, docs.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp")),
-                              lake.path("bronze_old"))
+    old = replay_tracks(lake, docs.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp")))
     fact_path = lake.path("fact_data")
-    sinks.create_layer(model.project_fact(model.clean_silver(old_bronze)), fact_path, lake.buckets)
+    sinks.create_layer(model.project_fact(with_audio(old, lake.short_audio)), fact_path, lake.buckets)
 
     requested = accepted_requests_of(lake).select("playlist_id").distinct()
     refreshed = (model.project_fact(_silver(lake))
                  .join(requested, "playlist_id", "left_semi"))
-    touched = sinks.with_bucket(requested, lake.buckets).select("bucket").distinct()
-    stored = sinks.with_bucket(read_layer(spark, fact_path, schemas.FACT_SCHEMA), lake.buckets)
-    kept = (stored.join(touched, "bucket", "left_semi")
-            .join(requested, "playlist_id", "left_anti")
-            .drop("bucket"))
-    replacement = refreshed.unionByName(kept).transform(cut_lineage)
-    sinks.overwrite_buckets(replacement, fact_path, lake.buckets)
+    replace_playlists(lake, "fact_data", schemas.FACT_SCHEMA, refreshed, requested)
     return read_layer(spark, fact_path, schemas.FACT_SCHEMA)
 
 
 def scan_albums(spark: SparkSession, root: str) -> DataFrame:
     """Raw album documents of the albums referenced by bronze, JSON kept as text."""
     lake = Lake(spark, root, "scan_albums")
-    wanted = history_bronze(lake).select("album_id").where(F.col("album_id").isNotNull()).distinct()
+    wanted = history_tracks(lake).select("album_id").where(F.col("album_id").isNotNull()).distinct()
     return lake.albums.join(wanted, "album_id", "left_semi").select("album_id", "fetched_at",
                                                                      "payload")

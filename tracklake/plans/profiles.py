@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tracklake import schemas, sinks
 from tracklake.operators import flatten as fl
-from tracklake.plans.bronze import history_bronze
 from tracklake.plans.context import Lake
 from tracklake.plans.layers import fact_of
 from tracklake.config import cut_lineage
@@ -34,7 +33,7 @@ def artist_audio_profile(spark: SparkSession, root: str) -> DataFrame:
     A track stored in many playlists counts once per artist: ``(artist,
     track)`` pairs are de-duplicated before the average.
     """
-    bronze = history_bronze(Lake(spark, root, "artist_audio_profile"))
+    bronze = fact_of(Lake(spark, root, "artist_audio_profile"))
     pairs = (bronze.select(F.explode("artist_id").alias("artist_id"), "track_id",
                            "energy", "valence", "tempo")
              .where(F.col("artist_id").isNotNull())

@@ -12,6 +12,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tracklake import schemas, sinks
 from tracklake.config import cut_lineage
@@ -19,6 +20,8 @@ from tracklake.functions import utc_day
 from tracklake.operators import flatten as fl
 from tracklake.operators import ingest as ing
 from tracklake.operators import model
+from tracklake.operators.differences import differing_rows
+from tracklake.plans.bronze import replay_tracks
 from tracklake.plans.context import Lake
 from tracklake.sources import layer_exists, read_layer
 
@@ -87,3 +90,80 @@ def update_stored_lake(spark: SparkSession, root: str) -> DataFrame:
         after = (month.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
         report = report.unionByName(update_lake(lake, month, after).withColumn("month", F.lit(month)))
     return report
+
+
+def replace_playlists(lake: Lake, layer: str, schema: T.StructType, rows: DataFrame, playlists: DataFrame) -> None:
+    """Replace the rows that ``layer`` stores for ``playlists`` by ``rows``.
+
+    Buckets that hold none of them are left as they are; in the others, the
+    remaining playlists keep their rows.
+    """
+    touched = sinks.with_bucket(playlists, lake.buckets).select("bucket").distinct()
+    stored = sinks.with_bucket(read_layer(lake.spark, lake.path(layer), schema), lake.buckets)
+    kept = stored.join(touched, "bucket", "left_semi").join(playlists, "playlist_id", "left_anti").drop("bucket")
+    sinks.overwrite_buckets(rows.unionByName(kept).transform(cut_lineage), lake.path(layer), lake.buckets)
+
+
+def repair_lake(lake: Lake) -> DataFrame:
+    """Find stored bronze rows that documents landing late left wrong, and rebuild their playlists.
+
+    Right is what applying all documents in the order they were fetched stores.
+    Returns the differences; a second repair finds none.
+    """
+    stored = read_layer(lake.spark, lake.path("bronze"), schemas.BRONZE_SCHEMA).select(*schemas.BRONZE_COLUMNS)
+    tracks = replay_tracks(lake, lake.documents).transform(cut_lineage)
+    found = differing_rows(stored, ing.with_audio(tracks, lake.audio), ["playlist_id", "track_id"], "popularity").transform(cut_lineage)
+    playlists = found.select("playlist_id").distinct().transform(cut_lineage)
+    if not playlists.isEmpty():
+        right = ing.with_audio(tracks.join(playlists, "playlist_id", "left_semi"), lake.audio)
+        replace_playlists(lake, "bronze", schemas.BRONZE_SCHEMA, right, playlists)
+        refresh_playlists(lake, read_layer(lake.spark, lake.path("bronze"), schemas.BRONZE_SCHEMA), playlists)
+    return found
+
+
+def load_as_landed(lake: Lake) -> None:
+    """Create the lake's bronze from all documents in the order they landed."""
+    items = fl.flatten_items(lake.documents, keep=("landed_at",))
+    sinks.create_layer(ing.ingest(items, lake.audio, lake.ready, order=fl.ARRIVAL_ORDER), lake.path("bronze"), lake.buckets)
+
+
+def repair_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Repair a lake that took documents as they landed, and list the rows that were wrong."""
+    lake = Lake(spark, root, "repair_late_arrivals")
+    load_as_landed(lake)
+    return repair_lake(lake)
+
+
+def newest_popularity(docs: DataFrame) -> DataFrame:
+    """Each track's newest known popularity in any playlist, and when it was fetched."""
+    items = fl.flatten_items(docs, keep=("fetched_at",)).where("popularity is not null")
+    newest = F.max_by(F.struct("popularity", F.col("fetched_at").alias("observed_at")), F.struct("fetched_at", "snapshot_id", -F.col("pos")))
+    return items.groupBy("track_id").agg(newest.alias("n")).select("track_id", "n.*")
+
+
+def refresh_popularity(lake: Lake) -> DataFrame:
+    """Bring the popularity in the stored fact table up to date, in place.
+
+    A track without a known popularity keeps none. Returns one row per fact row:
+    what it held before, the new value with its time, and whether the playlist's
+    current document still lists the track.
+    """
+    fact = read_layer(lake.spark, lake.path("fact_data"), schemas.FACT_SCHEMA)
+    newest = newest_popularity(lake.documents).transform(cut_lineage)
+    current = fl.latest_per_playlist(lake.headers)
+    listed = (fl.documents(lake.track_ids).join(current, ["playlist_id", "snapshot_id"], "left_semi")
+              .select("playlist_id", F.explode("payload.tracks.items.track.id").alias("track_id")).distinct().withColumn("listed", F.lit(True)))
+    report = (fact.select("playlist_id", "track_id", F.col("popularity").alias("stored_popularity"))
+              .join(newest, "track_id", "left").join(listed, ["playlist_id", "track_id"], "left").fillna(False, ["listed"])
+              .select("playlist_id", "track_id", "stored_popularity", "popularity", "observed_at", "listed").transform(cut_lineage))
+    updated = fact.drop("popularity").join(newest.drop("observed_at"), "track_id", "left").select(*fact.columns).transform(cut_lineage)
+    sinks.overwrite_buckets(updated, lake.path("fact_data"), lake.buckets)
+    return report
+
+
+def update_fact_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Store the fact table, then update its popularity from all documents."""
+    lake = Lake(spark, root, "update_fact_popularity")
+    fact = model.project_fact(ing.with_audio(replay_tracks(lake, lake.documents), lake.short_audio))
+    sinks.create_layer(fact, lake.path("fact_data"), lake.buckets)
+    return refresh_popularity(lake)

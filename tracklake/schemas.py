@@ -105,6 +105,20 @@ AUDIO_ANALYSIS = T.StructType([
     T.StructField("payload", T.StructType([T.StructField("track", ANALYSIS_TRACK)])),
 ])
 
+# Lookups with just the leaf that tells whether a response is there, and for which track.
+FEATURE_IDS = T.StructType([
+    T.StructField("track_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("payload", T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))),
+])
+ANALYSIS_PRESENCE = T.StructType([
+    T.StructField("track_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("payload", T.StructType([
+        T.StructField("track", T.StructType([T.StructField("duration", T.DoubleType())])),
+    ])),
+])
+
 ALBUMS = T.StructType([
     T.StructField("album_id", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
@@ -194,6 +208,15 @@ SILVER_DROPPED = [
     "analysis_sample_rate", "type", "echoprintstring", "offset_seconds", "id",
 ]
 
+# Analysis lookups as far as silver keeps them, without the long texts.
+SHORT_ANALYSIS = T.StructType([
+    T.StructField("track_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("payload", T.StructType([
+        T.StructField("track", T.StructType([T.StructField(n, t) for n, t in ANALYSIS_FIELDS if n not in SILVER_DROPPED])),
+    ])),
+])
+
 # The track fact table, in its fixed column order after playlist_id.
 FACT_COLUMNS = [
     "track_id", "popularity", "danceability", "energy", "key", "loudness", "mode",
