@@ -26,7 +26,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.config import cut_lineage
 from tracklake.llm.tasks import map_batches, small_side, store
 from tracklake.llm.words import TextWords
 from tracklake.operators.graph import LEAST_TASKS, ROWS_PER_TASK, connected_components
@@ -181,7 +180,7 @@ def _links(pairs: DataFrame, parities: DataFrame, texts: DataFrame, tasks: int)
     apart = apart.where((100 * F.least("query_n", "candidate_n") >= SIMILARITY * F.greatest("query_n", "candidate_n"))
                         & ((100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (F.col("query_n") + F.col("candidate_n"))))
     apart = (apart.select(F.least("query", "candidate").alias("query"), F.greatest("query", "candidate").alias("candidate"))
-             .distinct().coalesce(tasks).transform(cut_lineage))
+             .distinct().coalesce(tasks).transform(store))
 
     def sets(name: str, column: str) -> DataFrame:
         """Sets of the documents on one side of a pair; no others are made or shuffled."""
@@ -199,11 +198,11 @@ def _merge_labels(labels: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
     """doc and label after ``links`` (src, dst) have joined groups: the smallest document of each."""
     side = lambda name: small_side(labels).select(F.col("doc").alias(name), F.col("label").alias(f"{name}_label"))
     pairs = (links.join(side("src"), "src").join(side("dst"), "dst")
-             .select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")).distinct().coalesce(tasks).transform(cut_lineage))
+             .select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")).distinct().coalesce(tasks).transform(store))
     both = pairs.union(pairs.select("dst", "src"))
     groups = connected_components(both.select(F.col("src").alias("v")).distinct(), both)
     return labels.join(small_side(groups), F.col("label") == F.col("v"), "left").select(
-        "doc", F.coalesce("component", "label").alias("label")).coalesce(tasks).transform(cut_lineage)
+        "doc", F.coalesce("component", "label").alias("label")).coalesce(tasks).transform(store)
 
 
 def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> DataFrame:
@@ -224,7 +223,7 @@ def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> Dat
         leader = F.struct(near.alias("near"), F.xxhash64("doc", F.lit(turn)).alias("any"), *ENTRY)
         groups = held.groupBy("token", "label").agg(F.count("*").alias("docs"), F.max(leader).alias("leader")).coalesce(tasks)
         mixed = (groups.groupBy("token").agg(F.sum("docs").alias("length"), F.max(F.struct("docs", "leader")).alias("top"), F.count("*").alias("labels"))
-                 .where("labels > 1").select("token", "length", "top.*").coalesce(tasks).transform(cut_lineage))
+                 .where("labels > 1").select("token", "length", "top.*").coalesce(tasks).transform(store))
         left = mixed.agg(F.sum("length").alias("rows"), F.sum(F.col("length") * (F.col("length") - F.col("docs"))).alias("pairs")).first()
         if not left["rows"]:
             return labels
@@ -239,7 +238,7 @@ def _join_groups(lists: DataFrame, parities: DataFrame, texts: DataFrame) -> Dat
                       .agg(F.sort_array(F.collect_list(F.struct(*ENTRY))).alias("list")))
         else:
             others = mixed.select("token", F.lit(0).alias("part"), F.array(F.struct(*[f"leader.{c}" for c in ENTRY])).alias("list"))
-        new = _links(_candidates(queries, others, tasks), parities, texts, tasks).transform(cut_lineage)
+        new = _links(_candidates(queries, others, tasks), parities, texts, tasks).transform(store)
         found, turn = new.limit(1).count() > 0, turn + 1
         if found:
             labels = _merge_labels(labels, new, tasks)
@@ -264,18 +263,18 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     if not levels:
         return documents.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.col("doc").alias("component_id"))
 
-    equal = documents.where("n > 0").groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")).transform(cut_lineage)
+    equal = documents.where("n > 0").groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("copies")).transform(store)
     pick = lambda ids: rows.join(small_side(ids), "doc", "left_semi")
     spread = F.when(F.col("long"), F.pmod(F.xxhash64("doc"), F.lit(64))).otherwise(0)
     shared = F.count("*").over(Window.partitionBy("token", "spread"))
     lists = (_short_lists(pick(equal.select("doc")), levels).withColumn("spread", spread).withColumn("shared", shared)
              .where("long or shared > 1").select("token", "doc", "size", "rest").transform(store))
-    some = lists.select("doc").distinct().transform(cut_lineage)
+    some = lists.select("doc").distinct().transform(store)
     parities = map_batches(pick(some), _parities, "doc long, n long, parity array<long>", TEXTS).dropDuplicates(["doc"]).transform(store)
     labels = _join_groups(lists, parities, rows)
 
-    copies = small_side(equal.where("copies > 1").select("digest", F.col("doc").alias("same")).transform(cut_lineage))
-    moved = small_side(labels.where("doc != label").select(F.col("doc").alias("same"), "label").transform(cut_lineage))
+    copies = small_side(equal.where("copies > 1").select("digest", F.col("doc").alias("same")).transform(store))
+    moved = small_side(labels.where("doc != label").select(F.col("doc").alias("same"), "label").transform(store))
     return (documents.join(copies, "digest", "left").withColumn("same", F.coalesce("same", "doc")).join(moved, "same", "left")
             .select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("label", "same").alias("component_id")))
 
@@ -297,12 +296,12 @@ def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     own = "_own_key"
     rows = df.withColumn(own, F.xxhash64(key, text))
     kept = _without_followers(rows, own, text)
-    again = small_side(rows.groupBy(own).agg(F.count("*").alias("rows")).where("rows > 1").select(own).transform(cut_lineage))
+    again = small_side(rows.groupBy(own).agg(F.count("*").alias("rows")).where("rows > 1").select(own).transform(store))
     return kept.join(again, own, "left_anti").unionByName(kept.join(again, own, "left_semi").dropDuplicates([own])).select(df.columns)
 
 
 def _without_followers(df: DataFrame, key: str, text: str) -> DataFrame:
     """The rows of ``df`` without those that another key of their group stands for."""
     groups = near_duplicates(df, key, text)
-    dropped = small_side(groups.where(F.col(key) != F.col("component_id")).select(key).distinct().transform(cut_lineage))
+    dropped = small_side(groups.where(F.col(key) != F.col("component_id")).select(key).distinct().transform(store))
     return df.join(dropped, key, "left_anti").select(df.columns)

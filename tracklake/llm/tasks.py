@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 import uuid
@@ -19,15 +20,28 @@ _STORE = "_tracklake_worker_store"
 
 
 def once(key: Any, build: Callable[[], Any]) -> Any:
-    """``build()``, kept for the life of this Python worker under ``key``.
+    """``build()``, kept under ``key`` until this Python worker is asked for another one.
 
     Functions reach executors by value, so their module globals start afresh
     in every task; what is costly to build is kept on a module of its own.
     """
-    store = sys.modules.setdefault(_STORE, types.ModuleType(_STORE)).__dict__
-    if key not in store:
-        store[key] = build()
-    return store[key]
+    held = sys.modules.setdefault(_STORE, types.ModuleType(_STORE))
+    if getattr(held, "key", None) != key:
+        held.value = None
+        held.key, held.value = key, build()
+    return held.value
+
+
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to the machine.
+
+    Spark keeps Python workers for later tasks, and what their allocators hold
+    on to counts against the executor all the while.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterator[dict[str, Any]]],
@@ -44,6 +58,7 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[dict[str, list]]], Iterato
         slices = (b.slice(at, rows) for b in batches for at in range(0, max(b.num_rows, 1), rows))
         for made in fn({name: c.to_pylist() for name, c in zip(s.schema.names, s.columns)} for s in slices):
             yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in out], schema=out)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -73,5 +88,6 @@ def keep_rows(df: DataFrame, keep: Callable[[str | None], bool], text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([keep(t) for t in batch.column(text).to_pylist()], pa.bool_()))
+        release_memory()
 
     return df.mapInArrow(run, df.schema)
