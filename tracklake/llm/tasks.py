@@ -20,7 +20,7 @@ _STORE = "_tracklake_worker_store"
 
 
 def once(key: Any, build: Callable[[], Any]) -> Any:
-    """``build()``, kept under ``key`` until this Python worker is asked for another one.
+    """``build()``, kept under ``key`` while this Python worker's tasks ask for it.
 
     Functions reach executors by value, so their module globals start afresh
     in every task; what is costly to build is kept on a module of its own.
@@ -29,6 +29,7 @@ def once(key: Any, build: Callable[[], Any]) -> Any:
     if getattr(held, "key", None) != key:
         held.value = None
         held.key, held.value = key, build()
+    held.asked = True
     return held.value
 
 
@@ -36,8 +37,14 @@ def release_memory() -> None:
     """Give memory that a task no longer uses back to the machine.
 
     Spark keeps Python workers for later tasks, and what their allocators hold
-    on to counts against the executor all the while.
+    on to counts against the executor all the while. What :func:`once` keeps goes
+    too, unless the task asked for it.
     """
+    held = sys.modules.get(_STORE)
+    if held and not held.asked:
+        held.key = held.value = None
+    elif held:
+        held.asked = False
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
@@ -69,7 +76,8 @@ def store(df: DataFrame) -> DataFrame:
     Unlike a checkpoint it keeps columns apart, so that each use reads only its own.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    # Small row groups keep the memory of writing tasks low.
+    df.write.option("parquet.block.size", 32 << 20).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
