@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tracklake.operators import neighbours
+from tracklake.operators import neighbours, recommend
 from tracklake.plans import similar
 
 
@@ -36,3 +36,27 @@ def test_few_tracks_have_short_lists(spark):
     columns = "track_id string, " + ", ".join(f"{c} double" for c in similar.SOUND)
     some = lambda n: spark.createDataFrame([(str(i), float(i), *[0.0] * 6) for i in range(n)], columns)
     assert [similar.similar_tracks(some(n)).count() for n in (0, 1, 3)] == [0, 0, 6]
+
+
+@pytest.mark.parametrize("popular, block", [(100, 4096), (6, 50), (0, 30)])
+def test_recommendations_equal_the_full_product(spark, monkeypatch, popular, block):
+    """One item is in nearly every set, and one set has nothing in common with others."""
+    monkeypatch.setattr(recommend, "POPULAR_SETS", popular)
+    monkeypatch.setattr(recommend, "BLOCK_ITEMS", block)
+    monkeypatch.setattr(recommend, "BLOCK_SETS", block)
+    rng = np.random.default_rng(6)
+    held = rng.random((120, 150)) < np.minimum(1, 2 / np.arange(1, 151))
+    held[:, 149], held[119] = False, False
+    held[119, 149] = True
+    rows = [(f"s{s}", f"i{i}") for s, i in zip(*np.nonzero(held))]
+    counts = held.sum(0)
+    together = held.T.astype(float) @ held / np.sqrt(np.maximum(np.outer(counts, counts), 1))
+    scores = np.where(held, 0, held @ together)
+    got: dict[str, list] = {}
+    for r in sorted(recommend.recommend(spark.createDataFrame(rows, "s string, i string"), 10).collect(), key=lambda r: (r.s, r["rank"])):
+        got.setdefault(r.s, []).append((r["rank"], r.i, r.score))
+    for s in range(120):
+        want = -np.sort(-scores[s][scores[s] > 1e-12])[:10]
+        ranks, items, values = zip(*got.get(f"s{s}", [])) if f"s{s}" in got else ((), (), ())
+        assert ranks == tuple(range(1, len(want) + 1)) and len(set(items)) == len(items)
+        assert np.allclose(values, want) and np.allclose(values, [scores[s, int(i[1:])] for i in items])

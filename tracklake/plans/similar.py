@@ -1,4 +1,4 @@
-"""Jobs that compare tracks with each other."""
+"""Jobs that compare tracks with each other, by sound or by the playlists they share."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.config import cut_lineage
+from tracklake.operators import flatten as fl
 from tracklake.operators.neighbours import nearest_neighbours
+from tracklake.operators.recommend import recommend
 from tracklake.plans.context import Lake
 from tracklake.plans.layers import fact_of
 
 SOUND = ["danceability", "energy", "speechiness", "acousticness", "instrumentalness", "liveness", "valence"]
 NEIGHBOURS = 10
+#: Tracks recommended to a playlist.
+RECOMMENDED = 10
 
 
 def similar_tracks(tracks: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -46,3 +50,12 @@ def similar_tracks(tracks: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 def similar_sounding_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The ten tracks that sound most like each track of the fact table."""
     return similar_tracks(fact_of(Lake(spark, root, "similar_sounding_tracks")))
+
+
+def recommend_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The ten tracks that each playlist lacks and that most often share playlists with its own."""
+    lake = Lake(spark, root, "recommend_tracks")
+    current = fl.latest_per_playlist(lake.headers)
+    listed = (fl.documents(lake.track_ids).join(current, ["playlist_id", "snapshot_id"], "left_semi")
+              .select(F.col("playlist_id").alias("s"), F.explode("payload.tracks.items.track.id").alias("i")).where("i is not null").distinct())
+    return recommend(listed, RECOMMENDED).select(F.col("s").alias("playlist_id"), "rank", F.col("i").alias("track_id"), "score")
