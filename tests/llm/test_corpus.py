@@ -342,6 +342,16 @@ def test_embeddings_are_scaled_and_odd_ones_left_out(spark, tmp_path):
     assert sorted(map(tuple, nearest.search_embeddings(spark, str(tmp_path)).collect())) == want
 
 
+@pytest.mark.parametrize("system", [0, 100, 700, 900])
+def test_chat_windows_keep_to_their_budget(spark, system):
+    """Made-up turns of 60 words after a system turn of any length."""
+    rows = [(1, 0, "system", "w " * system)] + [(1, i, "user" if i % 2 else "assistant", "w " * 60) for i in range(1, 60)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    sizes = [r[0] for r in windows.select(chat.count_tokens(F.col("text"))).collect()]
+    assert max(sizes) <= chat.WINDOW_TOKENS
+    assert chat.read_windows(windows).first()["n_turns"] == 60
+
+
 def test_groups_far_from_a_query_are_not_scored():
     rng = np.random.default_rng(2)
     centres = rng.integers(-500, 500, (16, 8))

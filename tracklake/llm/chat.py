@@ -44,7 +44,8 @@ def count_tokens(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history: int = HISTORY_TOKENS) -> DataFrame:
-    """Windows of at most ``budget`` tokens, unless a single turn is longer.
+    """Windows of at most ``budget`` tokens, unless the system turn leaves too little of it for the next turn,
+    or less than a sixteenth. History takes what the system turn and a window's own turns leave, ``history`` tokens at most.
 
     ``turns`` has conv_id, turn, role and text; a null role or text is empty, and
     rows with equal ``turn`` are all kept. Returns conv_id, window (ascending in
@@ -67,18 +68,22 @@ def format_conversations(turns: DataFrame, budget: int = WINDOW_TOKENS, history:
     so_far = Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("end", F.sum(F.when(F.col("system"), 0).otherwise(F.col("tokens"))).over(so_far))
     begin = F.col("end") - F.when(F.col("system"), 0).otherwise(F.col("tokens"))
-    # What the system turn and history leave, at least a quarter.
-    room = F.greatest(F.lit(budget - history) - F.coalesce("first.tokens", F.lit(0)), F.lit(budget // 4))
+    # What the system turn and history leave. A long system turn first takes the place of history.
+    spare = F.lit(budget) - F.coalesce("first.tokens", F.lit(0))
+    room = F.greatest(spare - history, F.least(spare, F.lit(budget // 4)), F.lit(max(1, budget // 16)))
     # A turn that begins in one stretch of `room` tokens and ends in another has a window of its own.
     crosses = ~F.col("system") & (F.floor((F.col("end") - 1) / room) > F.floor(begin / room))
     rows = rows.withColumn("begin", begin).withColumn("window", 2 * F.floor(F.col("begin") / room) + crosses.cast("long"))
 
     before = Window.partitionBy("conv_id").orderBy("begin").rangeBetween(-history, -1)
-    rows = rows.withColumn("history", F.collect_list(F.when(~F.col("system"), F.struct("n", "piece"))).over(before))
+    rows = rows.withColumn("history", F.collect_list(F.when(~F.col("system"), F.struct("n", "piece", "begin"))).over(before))
     turn = F.struct("n", "piece", "role", "from")
     windows = rows.groupBy("conv_id", "window").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.min_by("history", "n").alias("history"),
-        F.min_by("first", "n").alias("first"), F.max("system").alias("own_system"))
+        F.min_by("first", "n").alias("first"), F.max("system").alias("own_system"),
+        F.min("begin").alias("begin"), F.sum(F.when(F.col("system"), 0).otherwise(F.col("tokens"))).alias("own"))
+    left = F.lit(budget) - F.coalesce("first.tokens", F.lit(0)) - F.col("own")
+    windows = windows.withColumn("history", F.filter("history", lambda t: t["begin"] >= F.col("begin") - left))
     # One window has the system turn among its own.
     windows = (windows.withColumn("system", F.when(~F.col("own_system"), F.col("first.piece")))
                .withColumn("history", F.transform(F.sort_array("history"), lambda t: t["piece"])))
