@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+import json
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -93,5 +97,29 @@ def test_label_share_and_genre_mix_follow_the_fact(spark, sf001):
     for p, rows in per_playlist.items():
         assert sum(r.n_tracks for r in rows) == fact_rows[p]
         assert abs(sum(r.share for r in rows) - 1) < 1e-9
-    mix = profiles.playlist_genre_mix(spark, sf001).collect()
-    assert all(r.genre is not None and 0 < r.n_tracks <= fact_rows[r.playlist_id] for r in mix)
+
+
+def test_genre_mix_counts_tracks_on_albums_of_each_genre(spark, sf001, tmp_path):
+    """The landed albums list no genres; here each gets some that follow from its id."""
+    from tracklake.plans import profiles
+
+    genres = lambda album: {"vowel" if album[0] in "aeiouAEIOU" else "other"} | ({"digit"} if album[-1].isdigit() else set())
+    for name in ("playlist_snapshots", "audio_features", "audio_analysis"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    albums = {r.album_id for r in spark.read.parquet(f"{sf001}/albums.parquet").select("album_id").collect()}
+    rows = [(a, datetime.datetime(2026, 3, 1), json.dumps({"id": a, "genres": sorted(genres(a))})) for a in albums]
+    spark.createDataFrame(rows, "album_id string, fetched_at timestamp, payload string").write.parquet(str(tmp_path / "albums.parquet"))
+    want = Counter()
+    for r in layers.build_fact_table(spark, sf001).select("playlist_id", "album_id").collect():
+        want.update((r.playlist_id, g) for g in (genres(r.album_id) if r.album_id in albums else ()))
+    assert {(r.playlist_id, r.genre): r.n_tracks for r in profiles.playlist_genre_mix(spark, str(tmp_path)).collect()} == want
+
+
+def test_popularity_model_learns_what_the_features_tell(spark):
+    rng = np.random.default_rng(3)
+    columns = models.POPULARITY_FEATURES
+    rows = [(f"t{i}", float(10 + 50 * v[0] - 20 * v[1]), *map(float, v)) for i, v in enumerate(rng.random((600, len(columns))))]
+    tracks = spark.createDataFrame(rows, "track_id string, popularity double, " + ", ".join(f"{c} double" for c in columns))
+    model_rmse, mean_rmse = models.holdout_rmse(models.predict_popularity(tracks))
+    assert model_rmse < mean_rmse / 3
+    assert models.predict_popularity(tracks.limit(0)).count() == 0

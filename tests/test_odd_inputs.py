@@ -39,7 +39,8 @@ def test_clusters_settle_where_each_point_is_nearest(spark):
 def test_album_validity_is_that_of_json(spark):
     """Payloads made up to differ from the declared types or from JSON."""
     payloads = {'{"id":"a","total_tracks":"12"}': True, '{"id":"a","total_tracks":12.5}': True, '{"id":"a","genres":"pop"}': True,
-                "{'id':'d'}": False, '{"id":"c"} trailing': False, '{"id":"c"},{"id":"d"}': False, '{"id":"c"': False, "5": False, "": False}
+                "{'id':'d'}": False, '{"id":"c"} trailing': False, '{"id":"c"},{"id":"d"}': False, '{"id":"c"': False, "": False,
+                "5": True, "[1]": True, "null": True, '"x"': True}
     df = spark.createDataFrame([(p, None, p) for p in payloads], "album_id string, fetched_at timestamp, payload string")
     rows = {r.album_id: r for r in parse_album_documents(df).collect()}
     assert {p: r.valid for p, r in rows.items()} == payloads

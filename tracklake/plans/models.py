@@ -111,13 +111,21 @@ def popularity_model(spark: SparkSession, root: str) -> DataFrame:
     ``popularity`` (mean stored value, null when unknown),
     ``predicted_popularity`` and ``held_out``.
     """
-    tracks = (track_popularity(fact_of(Lake(spark, root, "popularity_model")))
+    return predict_popularity(track_popularity(fact_of(Lake(spark, root, "popularity_model"))))
+
+
+def predict_popularity(tracks: DataFrame) -> DataFrame:
+    """``tracks`` (track_id, popularity and POPULARITY_FEATURES) scored by a model learnt
+    from those that aren't held out; without any to learn from, predictions are null."""
+    tracks = (tracks
               .fillna(0.0, POPULARITY_FEATURES)
               .withColumn("held_out",
                           F.pmod(F.xxhash64("track_id"), F.lit(HOLDOUT_ONE_IN)) == 0)
               .transform(cut_lineage))
     features = VectorAssembler(inputCols=POPULARITY_FEATURES, outputCol="features")
     train = features.transform(tracks.where(~F.col("held_out") & F.col("popularity").isNotNull()))
+    if train.isEmpty():
+        return tracks.select("track_id", "popularity", F.lit(None).cast("double").alias("predicted_popularity"), "held_out")
     model = LinearRegression(featuresCol="features", labelCol="popularity",
                              predictionCol="predicted_popularity", regParam=1.0,
                              elasticNetParam=0.0, standardization=True).fit(train)

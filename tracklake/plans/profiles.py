@@ -59,7 +59,7 @@ def approx_tempo_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_album_documents(albums: DataFrame) -> DataFrame:
     """Album documents with the declared fields; ``valid`` is false for
-    payloads that are not one valid JSON object.
+    payloads that are not one valid JSON value.
 
     Validity does not depend on the fields' types: a field of another type is
     cast, or null if it can't be.
@@ -67,7 +67,7 @@ def parse_album_documents(albums: DataFrame) -> DataFrame:
     # In brackets, text after the document makes the whole invalid or a longer list.
     listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
     only = F.try_variant_get(listed, "$", "array<variant>")
-    valid = (F.size(only) == 1) & F.schema_of_variant(F.element_at(only, 1)).startswith("OBJECT")
+    valid = F.size(only) == 1
     fields = [F.try_variant_get(listed, f"$[0].{f.name}", f.dataType.simpleString()).alias(f.name)
               for f in schemas.ALBUM_DOCUMENT]
     return albums.select("album_id", "fetched_at", "payload", F.struct(*fields).alias("doc"),
