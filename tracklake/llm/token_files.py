@@ -135,8 +135,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     documents = cut_lineage(map_batches(
         files, run, f"file string, `{key}` long, in_file long, n_tokens long, ids_crc32 long"))
     # One row per file, so the unpartitioned window is over a short list.
-    before = (documents.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
-              .select("file", (F.sum("ids").over(Window.orderBy("file")) - F.col("ids")).alias("before")))
+    before = (documents.groupBy("file").agg(F.sum("n_tokens").alias("ids"), F.min(key).alias("first"))
+              .select("file", (F.sum("ids").over(Window.orderBy("first", "file")) - F.col("ids")).alias("before")))
     return documents.join(before, "file").select(
         key, (F.col("before") + F.col("in_file")).alias("start"), "n_tokens", "ids_crc32")
 
