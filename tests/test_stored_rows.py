@@ -9,7 +9,7 @@ import pytest
 
 import brute
 from compare import assert_same, data_dir, duck
-from tracklake.plans import accounts, bronze, control, documents, history, layers, profiles
+from tracklake.plans import accounts, bronze, control, documents, history, layers, lookups, profiles
 from tracklake.plans.context import Lake
 from tracklake.streaming import requests as streams
 
@@ -75,6 +75,8 @@ CASES = [
     (profiles.album_decade_mix, DECADES_SQL),
     (history.approx_track_reach, f"SELECT artist_id, n_playlists::DOUBLE AS n_playlists_est FROM ({history.ARTIST_REACH_SQL})"),
     (control.route_requests, ROUTES_SQL),
+    (control.request_latency_report, control.REQUEST_LATENCY_SQL),
+    (lookups.plan_lookups, lookups.PLANNED_LOOKUPS_SQL),
     (control.requested_and_stored, f"SELECT DISTINCT playlist_id FROM ({ROUTES_SQL}) WHERE route = 'incremental'"),
     (accounts.visible_playlists, VISIBLE_SQL),
 ]

@@ -85,11 +85,12 @@ def resolve_snapshots(accepted: DataFrame, snaps: DataFrame) -> DataFrame:
     resolved = as_of_max(
         docs, accepted, ["playlist_id"],
         event_time="landed_at", event_tie="snapshot_id",
-        event_value=F.struct("fetched_at", "snapshot_id"),
+        event_value=F.struct("fetched_at", "snapshot_id", "landed_at"),
         probe_time="requested_at", inclusive=True, out="_s")
     return resolved.select("request_id", "playlist_id", "requested_at",
                            F.col("_s.snapshot_id").alias("snapshot_id"),
-                           F.col("_s.fetched_at").alias("fetched_at"))
+                           F.col("_s.fetched_at").alias("fetched_at"),
+                           F.col("_s.landed_at").alias("landed_at"))
 
 
 def route_requests(accepted: DataFrame, stored: DataFrame) -> DataFrame:

@@ -108,6 +108,14 @@ def resolve_request_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return resolved.select("request_id", "playlist_id", "snapshot_id", "fetched_at")
 
 
+def request_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """How long the snapshot that each accepted request applied had already landed, in whole seconds."""
+    lake = Lake(spark, root)
+    delay = F.floor((F.unix_micros("requested_at") - F.unix_micros("landed_at")) / 1_000_000)
+    return reg.resolve_snapshots(accepted_requests_of(lake), lake.headers).select(
+        "request_id", "playlist_id", "snapshot_id", "requested_at", "landed_at", delay.alias("delay_seconds"))
+
+
 def route_requests(spark: SparkSession, root: str) -> DataFrame:
     """Accepted requests labelled 'incremental' when bronze holds their playlist, else 'first'."""
     from tracklake.plans.bronze import history_tracks
@@ -204,3 +212,10 @@ SELECT playlist_id, (row_number() OVER w)::INT AS version, playlist_name, fetche
 FROM runs WHERE playlist_name IS DISTINCT FROM name_before
 WINDOW w AS (PARTITION BY playlist_id ORDER BY fetched_at, snapshot_id)
 """
+
+REQUEST_LATENCY_SQL = f"""
+SELECT s.request_id, s.playlist_id, s.snapshot_id, r.requested_at, d.landed_at,
+       (epoch_us(r.requested_at) - epoch_us(d.landed_at)) // 1000000 AS delay_seconds
+FROM ({RESOLVED_SNAPSHOTS_SQL}) s JOIN run_requests r USING (request_id)
+LEFT JOIN (SELECT DISTINCT snapshot_id, landed_at FROM playlist_snapshots) d USING (snapshot_id)
+"""
