@@ -116,3 +116,38 @@ def test_running_totals_carry_over_buckets(spark):
     got = running_total(spark.createDataFrame(rows, "k string, t timestamp, id long, n long"), ["k"], "t", "id", "n", "total")
     for r in got.collect():
         assert r["total"] == sum(n for k, t, i, n in rows if k == r["k"] and (t, i) <= (r["t"], r["id"]))
+
+
+def _contents(lake):
+    """All rows of every layer and the export."""
+    tables = {"bronze": schemas.BRONZE_SCHEMA, **stored.DERIVED}
+    read = {n: read_layer(lake.spark, lake.path(n), s) for n, s in tables.items()} | {"export": stored.read_export(lake, "export")}
+    return {n: Counter(map(str, df.collect())) for n, df in read.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_an_undone_run_leaves_no_trace_and_can_run_again(spark, scale, tmp_path):
+    lake = Lake(spark, data_dir(scale), out_dir=str(tmp_path / "lake"))
+    months = stored.months_with_arrivals(lake)
+    run = lambda m: stored.update_lake(lake, m, stored.next_month(m), undoable=True)
+    first = {r["playlist_id"]: r["n_added"] for r in run(months[0]).collect()}
+    before = _contents(lake)
+    added = {r["playlist_id"]: r["n_added"] for r in run(months[1]).collect()}
+    after = _contents(lake)
+    run(months[1])
+    undone = stored.undo_run(lake).collect()
+    assert {r["playlist_id"]: r["n_removed"] for r in undone if r["n_removed"]} == {p: n for p, n in added.items() if n} != {}
+    assert {r["playlist_id"]: r["n_bronze"] for r in undone if r["n_bronze"]} == {p: n for p, n in first.items() if n}
+    assert _contents(lake) == before != after
+    run(months[1])
+    assert _contents(lake) == after
+
+
+def test_undoing_the_only_run_leaves_no_rows(spark, tmp_path):
+    lake = Lake(spark, data_dir("odd"), out_dir=str(tmp_path / "lake"))
+    with pytest.raises(ValueError, match="no run to undo"):
+        stored.undo_run(lake)
+    month = stored.months_with_arrivals(lake)[0]
+    added = stored.update_lake(lake, month, stored.next_month(month), undoable=True).where("n_added > 0").count()
+    assert sum(r["n_removed"] > 0 and r["n_bronze"] == r["n_artists"] == 0 for r in stored.undo_run(lake).collect()) == added > 0
+    assert not any(_contents(lake).values())

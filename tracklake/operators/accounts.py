@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions import sha256_hex
+from tracklake.operators.asof import as_of_max
 
 
 def account_rows(signups: DataFrame) -> DataFrame:
@@ -55,3 +56,12 @@ def visible_playlists(checked: DataFrame, registry: DataFrame) -> DataFrame:
     ok = checked.where("accepted").select("attempt_id")
     names = registry.select("playlist_name")
     return ok.join(names, how="cross")
+
+
+def latest_log_ins(requests: DataFrame, checked: DataFrame) -> DataFrame:
+    """Requests with attempt_id and logged_in_at of their user's latest accepted attempt
+    up to then; both null without one. Later attempts, failed or not, change nothing."""
+    last = F.struct(F.col("attempted_at").alias("logged_in_at"), "attempt_id")
+    found = as_of_max(checked.where("accepted"), requests, ["username"], event_time="attempted_at", event_tie="attempt_id",
+                      event_value=last, probe_time="requested_at", out="_login")
+    return found.select(*requests.columns, "_login.attempt_id", "_login.logged_in_at")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake import schemas
+from tracklake.config import cut_lineage
 
 SNAPSHOT_ORDER = ("fetched_at", "snapshot_id")
 ARRIVAL_ORDER = ("landed_at", "snapshot_id")
@@ -31,6 +32,25 @@ def distinct_snapshots(snaps: DataFrame) -> DataFrame:
     return snaps.dropDuplicates(["snapshot_id"])
 
 
+#: Ids of repeated documents that are sent to every task; beyond that both sides are shuffled.
+MOST_REPEATED = 1_000_000
+
+
+def without_copies(snaps: DataFrame) -> DataFrame:
+    """One row per snapshot_id, without shuffling the documents that landed once.
+
+    A scan of the ids finds the repeated ones, and only their documents are
+    compared. For wide rows; :func:`distinct_snapshots` reads narrow ones once.
+    """
+    again = snaps.groupBy("snapshot_id").agg(F.count("*").alias("n")).where("n > 1").select("snapshot_id").transform(cut_lineage)
+    n = again.count()
+    if n == 0:
+        return snaps
+    again = F.broadcast(again) if n <= MOST_REPEATED else again
+    return (snaps.join(again, "snapshot_id", "left_anti")
+            .unionByName(distinct_snapshots(snaps.join(again, "snapshot_id", "left_semi"))))
+
+
 def latest_per_playlist(snaps: DataFrame, order: tuple[str, ...] = SNAPSHOT_ORDER,
                         latest: bool = True) -> DataFrame:
     """``(playlist_id, snapshot_id)`` of each playlist's latest (or earliest) document.
@@ -97,5 +117,5 @@ def flatten_tracks(snaps: DataFrame) -> DataFrame:
     Items whose track or track id is null are dropped; a track listed twice
     gives two rows. Landed copies of a document count once.
     """
-    items = flatten_items(distinct_snapshots(documents(snaps)))
+    items = flatten_items(without_copies(documents(snaps)))
     return items.select("playlist_id", "snapshot_id", "pos", *schemas.TRACK_COLUMNS)

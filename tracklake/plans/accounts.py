@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tracklake import sinks
 from tracklake.operators import accounts as acc
 from tracklake.plans.context import Lake
-from tracklake.plans.control import registry_of
+from tracklake.operators.registry import check_requests
+from tracklake.plans.control import REGISTRY_CTE, publish_requests, registry_of
 from tracklake.sources.layers import query_catalog_table
+from tracklake.config import cut_lineage
 
 ACCOUNTS_DATABASE = "tracklake_accounts"
 ACCOUNTS_COLUMNS = "username STRING, pwhash STRING"
@@ -77,6 +79,25 @@ def visible_playlists(spark: SparkSession, root: str) -> DataFrame:
     return acc.visible_playlists(_checked(lake), registry_of(lake))
 
 
+def authorize_run_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every run request with its user's log-in and outcome; those with outcome 'ok' are published.
+
+    Without a log-in the outcome is 'no_login', whatever playlist was asked for.
+    """
+    lake = Lake(spark, root, "authorize_run_requests")
+    named = check_requests(latest_log_ins_of(lake), registry_of(lake))
+    known = F.col("attempt_id").isNotNull()
+    judged = (named.withColumn("status", F.when(known, F.col("status")).otherwise("no_login"))
+              .withColumn("playlist_id", F.when(known, F.col("playlist_id"))).transform(cut_lineage))
+    publish_requests(judged, lake.path("requests"))
+    return judged.select("request_id", "username", "requested_at", "attempt_id", "logged_in_at", F.col("status").alias("outcome"), "playlist_id")
+
+
+def latest_log_ins_of(lake: Lake) -> DataFrame:
+    """Run requests with the log-in that was valid when they were made."""
+    return acc.latest_log_ins(lake.run_requests, _checked(lake))
+
+
 CHECKED_CTE = """
 acc AS (SELECT DISTINCT username, sha256(password) AS pwhash FROM signups),
 checked AS (SELECT a.attempt_id, a.username, a.attempted_at,
@@ -102,3 +123,13 @@ EARLIEST_ACCOUNT_SQL = """
 WITH first AS (SELECT username FROM signups ORDER BY signed_up_at, username LIMIT 1)
 SELECT username, sha256(password) AS pwhash FROM signups WHERE username = (SELECT username FROM first)
 """
+
+AUTHORIZED_REQUESTS_SQL = f"""
+WITH {REGISTRY_CTE}, attempts AS (SELECT a.* FROM login_attempts a JOIN ({MATCHED_ATTEMPTS_SQL}) m USING (attempt_id) WHERE m.accepted)
+SELECT r.request_id, r.username, r.requested_at, arg_max(a.attempt_id, (a.attempted_at, a.attempt_id)) AS attempt_id,
+       max(a.attempted_at) AS logged_in_at, CASE WHEN count(a.attempt_id) = 0 THEN 'no_login' ELSE any_value(c.status) END AS outcome,
+       CASE WHEN count(a.attempt_id) > 0 THEN any_value(c.playlist_id) END AS playlist_id
+FROM run_requests r JOIN checked c USING (request_id)
+LEFT JOIN attempts a ON a.username = r.username AND a.attempted_at <= r.requested_at
+GROUP BY r.request_id, r.username, r.requested_at
+"""

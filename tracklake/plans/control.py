@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tracklake import sinks
 from tracklake.operators import registry as reg
+from tracklake.operators.names import closest_names
 from tracklake.plans.context import Lake
 from tracklake.sources import read_registry, read_run_request_files
 from tracklake.config import cut_lineage
@@ -137,6 +138,17 @@ def playlist_name_history(spark: SparkSession, root: str) -> DataFrame:
     return reg.name_periods(Lake(spark, root).headers)
 
 
+def suggest_playlist_names(spark: SparkSession, root: str) -> DataFrame:
+    """Registry names closest to each requested name that the registry lacks, and how many requests gave it."""
+    lake = Lake(spark, root)
+    registry = registry_of(lake).transform(cut_lineage)
+    asked = lake.run_requests.groupBy("playlist_name").agg(F.count("*").alias("n_requests"))
+    unknown = reg.validate_names(asked, registry).where("status = 'unknown'").select(F.col("playlist_name").alias("requested_name"), "n_requests")
+    close = closest_names(unknown.select(F.col("requested_name").alias("name")),
+                          registry.select(F.col("playlist_name").alias("name")).where("name is not null").distinct())
+    return close.join(unknown, "requested_name")
+
+
 def registry_name_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Registry names that two or more playlists normalize to, ids sorted."""
     return reg.name_collisions(registry_of(Lake(spark, root)))

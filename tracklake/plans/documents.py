@@ -123,7 +123,7 @@ def quarantine_reasons(docs: DataFrame, ready: DataFrame) -> DataFrame:
 def quarantine_bad_items(spark: SparkSession, root: str) -> DataFrame:
     """Items set aside by the ingest with one reason each, written apart from bronze."""
     lake = Lake(spark, root, "quarantine_bad_items")
-    docs = fl.distinct_snapshots(fl.documents(lake.documents))
+    docs = fl.without_copies(fl.documents(lake.documents))
     bad = quarantine_reasons(docs, lake.ready)
     path = lake.path("quarantine")
     write_quarantine(bad, path)

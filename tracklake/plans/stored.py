@@ -25,6 +25,9 @@ from tracklake.plans.bronze import replay_tracks
 from tracklake.plans.context import Lake
 from tracklake.sources import layer_exists, read_layer
 
+# What is derived from bronze, by playlist.
+DERIVED = {"silver": schemas.SILVER_SCHEMA, "fact_data": schemas.FACT_SCHEMA, "dim_artists": schemas.DIM_ARTISTS_SCHEMA}
+
 
 def refresh_playlists(lake: Lake, bronze: DataFrame, playlists: DataFrame) -> None:
     """Rebuild silver, fact and artist dimension of ``playlists`` from ``bronze`` and
@@ -45,18 +48,21 @@ def refresh_playlists(lake: Lake, bronze: DataFrame, playlists: DataFrame) -> No
     sinks.write_csv(model.flat_export(fact), lake.path("export"))
 
 
-def update_lake(lake: Lake, start: datetime.date, end: datetime.date) -> DataFrame:
+def update_lake(lake: Lake, start: datetime.date, end: datetime.date, undoable: bool = False) -> DataFrame:
     """Apply what landed from ``start`` to ``end`` (exclusive, UTC) to the lake stored under ``lake.out_dir``.
 
     The first run creates bronze, later ones append to it. Returns one row per
     playlist with a document: playlist_id, n_snapshots, n_added (bronze rows this
-    run appended), n_bronze and n_artists (rows the playlist has now).
+    run appended), n_bronze and n_artists (rows the playlist has now). With
+    ``undoable``, what the run replaces is kept for :func:`undo_run`.
     """
     instant = lambda day: F.lit(f"{day} 00:00:00Z").cast("timestamp")
     landed = lambda table: fl.documents(table).where((F.col("landed_at") >= instant(start)) & (F.col("landed_at") < instant(end)))
     touched = (landed(lake.headers).groupBy("playlist_id")
                .agg(F.count_distinct("snapshot_id").alias("n_snapshots")).transform(cut_lineage))
 
+    if undoable:
+        keep_for_undo(lake, touched.select("playlist_id"), f"{start}/{end}")
     path = lake.path("bronze")
     stored = read_layer(lake.spark, path, schemas.BRONZE_SCHEMA) if layer_exists(lake.spark, path) else None
     prior = None if stored is None else stored.join(touched, "playlist_id", "left_semi")
@@ -75,6 +81,64 @@ def update_lake(lake: Lake, start: datetime.date, end: datetime.date) -> DataFra
     return report.fillna(0).transform(cut_lineage)
 
 
+def keep_for_undo(lake: Lake, playlists: DataFrame, run: str) -> None:
+    """Keep what ``run`` is about to change: the stored track ids of ``playlists``, their rows
+    in the derived layers, and the export.
+
+    Only the last run's state is kept. A run that is repeated, as after a failure
+    halfway, keeps the state from before its first attempt.
+    """
+    spark, kept = lake.spark, lambda name: lake.path(f"_before_run/{name}")
+    if layer_exists(spark, kept("run")) and spark.read.parquet(kept("run")).where(F.col("run") == run).count():
+        return
+    # Until all is kept, no run is named that it belongs to.
+    name = lambda text: spark.createDataFrame([(text,)], "run string").write.mode("overwrite").parquet(kept("run"))
+    name("")
+    playlists.write.mode("overwrite").parquet(kept("playlists"))
+    for layer, schema in {"bronze": schemas.BRONZE_SCHEMA, **DERIVED}.items():
+        there = layer_exists(spark, lake.path(layer))
+        rows = read_layer(spark, lake.path(layer), schema) if there else spark.createDataFrame([], schema).drop("bucket")
+        rows = rows.join(playlists, "playlist_id", "left_semi")
+        # Stored bronze rows never change: their keys tell them from those that the run appends.
+        (rows.select("playlist_id", "track_id") if layer == "bronze" else rows).write.mode("overwrite").parquet(kept(layer))
+    sinks.write_csv(read_export(lake, "export"), kept("export"))
+    name(run)
+
+
+def read_export(lake: Lake, name: str) -> DataFrame:
+    """The flat export stored as ``name``, its values as the text they were written as; no rows if there is none."""
+    columns = ", ".join(f"{c} string" for c in ("playlist_id", *schemas.FACT_COLUMNS))
+    if not layer_exists(lake.spark, lake.path("bronze")):
+        return lake.spark.createDataFrame([], columns)
+    # Nulls are written as nothing and empty texts in quotes.
+    return lake.spark.read.schema(columns).option("nullValue", "\0").option("multiLine", True).csv(lake.path(name))
+
+
+def undo_run(lake: Lake) -> DataFrame:
+    """Put every layer and the export back to what they were before the last undoable run.
+
+    Returns one row per playlist that had bronze rows: playlist_id, n_removed, n_bronze
+    and n_artists (rows it has now). Undoing again changes nothing.
+    """
+    spark, kept = lake.spark, lambda name: lake.path(f"_before_run/{name}")
+    if not layer_exists(spark, kept("run")) or spark.read.parquet(kept("run")).where("run != ''").isEmpty():
+        raise ValueError(f"no run to undo in {lake.out_dir}")
+    playlists = spark.read.parquet(kept("playlists"))
+    read = lambda layer, schema: read_layer(spark, lake.path(layer), schema)
+    sizes = lambda layer, schema, name: read(layer, schema).groupBy("playlist_id").agg(F.count("*").alias(name))
+    before = sizes("bronze", schemas.BRONZE_SCHEMA, "n_before").transform(cut_lineage)
+
+    earlier = read("bronze", schemas.BRONZE_SCHEMA).join(spark.read.parquet(kept("bronze")), ["playlist_id", "track_id"], "left_semi")
+    replace_playlists(lake, "bronze", schemas.BRONZE_SCHEMA, earlier, playlists)
+    for layer, schema in DERIVED.items():
+        replace_playlists(lake, layer, schema, spark.read.parquet(kept(layer)), playlists)
+    sinks.write_csv(read_export(lake, "_before_run/export"), lake.path("export"))
+
+    report = (before.join(sizes("bronze", schemas.BRONZE_SCHEMA, "n_bronze"), "playlist_id", "left")
+              .join(sizes("dim_artists", schemas.DIM_ARTISTS_SCHEMA, "n_artists"), "playlist_id", "left").fillna(0))
+    return report.select("playlist_id", (F.col("n_before") - F.col("n_bronze")).alias("n_removed"), "n_bronze", "n_artists").transform(cut_lineage)
+
+
 def months_with_arrivals(lake: Lake) -> list[datetime.date]:
     """First days of the months in which documents landed, in order."""
     months = fl.documents(lake.headers).select(F.trunc(utc_day("landed_at"), "month").alias("month")).distinct()
@@ -87,11 +151,25 @@ def update_stored_lake(spark: SparkSession, root: str) -> DataFrame:
     columns = "month date, playlist_id string, n_snapshots long, n_added long, n_bronze long, n_artists long"
     report = spark.createDataFrame([], columns)
     for month in months_with_arrivals(lake):
-        after = (month.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
-        report = report.unionByName(update_lake(lake, month, after).withColumn("month", F.lit(month)))
+        report = report.unionByName(update_lake(lake, month, next_month(month)).withColumn("month", F.lit(month)))
     return report
 
 
+def next_month(month: datetime.date) -> datetime.date:
+    return (month.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
+
+
+def undo_last_run(spark: SparkSession, root: str) -> DataFrame:
+    """Bring one lake up to date month by month, then undo the last month's run."""
+    lake = Lake(spark, root, "undo_last_run")
+    months = months_with_arrivals(lake)
+    for month in months:
+        update_lake(lake, month, next_month(month), undoable=month == months[-1])
+    if not months:
+        return spark.createDataFrame([], "playlist_id string, n_removed long, n_bronze long, n_artists long")
+    return undo_run(lake)
+
+
 def replace_playlists(lake: Lake, layer: str, schema: T.StructType, rows: DataFrame, playlists: DataFrame) -> None:
     """Replace the rows that ``layer`` stores for ``playlists`` by ``rows``.
 
@@ -101,7 +179,10 @@ def replace_playlists(lake: Lake, layer: str, schema: T.StructType, rows: DataFr
     touched = sinks.with_bucket(playlists, lake.buckets).select("bucket").distinct()
     stored = sinks.with_bucket(read_layer(lake.spark, lake.path(layer), schema), lake.buckets)
     kept = stored.join(touched, "bucket", "left_semi").join(playlists, "playlist_id", "left_anti").drop("bucket")
-    sinks.overwrite_buckets(rows.unionByName(kept).transform(cut_lineage), lake.path(layer), lake.buckets)
+    new = rows.unionByName(kept).transform(cut_lineage)
+    empty = touched.join(sinks.with_bucket(new, lake.buckets), "bucket", "left_anti").collect()
+    sinks.overwrite_buckets(new, lake.path(layer), lake.buckets)
+    sinks.empty_buckets(new, lake.path(layer), [r["bucket"] for r in empty])
 
 
 def repair_lake(lake: Lake) -> DataFrame:

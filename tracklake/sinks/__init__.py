@@ -5,6 +5,7 @@ from tracklake.sinks.layers import (
     append_layer,
     create_catalog_table,
     create_layer,
+    empty_buckets,
     insert_rows,
     overwrite_buckets,
     write_csv,
@@ -18,6 +19,7 @@ __all__ = [
     "append_layer",
     "create_catalog_table",
     "create_layer",
+    "empty_buckets",
     "insert_rows",
     "overwrite_buckets",
     "write_csv",

@@ -44,6 +44,15 @@ def overwrite_buckets(df: DataFrame, path: str, buckets: int, fmt: str = "parque
      .save(path))
 
 
+def empty_buckets(df: DataFrame, path: str, buckets: list[int]) -> None:
+    """Leave ``buckets`` of a Parquet layer with the columns of ``df`` without rows.
+
+    Rows name the buckets that :func:`overwrite_buckets` replaces, so it can't empty one.
+    """
+    for bucket in buckets:
+        df.limit(0).write.mode("overwrite").parquet(f"{path}/bucket={bucket}")
+
+
 def write_registry(df: DataFrame, path: str) -> None:
     """Overwrite the playlist registry (Parquet)."""
     df.select("playlist_id", "playlist_name").write.mode("overwrite").parquet(path)
