@@ -57,6 +57,35 @@ def test_automaton_encodes_and_decodes_as_the_library(table, texts):
         assert got[i] == (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()), text
 
 
+def merge_pairs(word: list[str], merges: list[tuple[str, str]]) -> list[str]:
+    """Byte-pair merging as it is defined: each merge in turn, from left to right."""
+    for pair in merges:
+        out = []
+        for piece in word:
+            if out and (out[-1], piece) == pair:
+                out[-1] += piece
+            else:
+                out.append(piece)
+        word = out
+    return word
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_table_has_the_arcs_between_tokens_that_merging_leaves_apart(seed):
+    rng, pieces, merges = random.Random(seed), ["a", "b", "c"], []
+    while len(merges) < 25:
+        pair = tuple(rng.choices(pieces, k=2))
+        if "".join(pair) not in pieces:
+            merges.append(pair)
+            pieces.append("".join(pair))
+    automaton = bpe.Automaton({t: i for i, t in enumerate(pieces)}, merges)
+    made = [t for t in pieces if merge_pairs(list(t), merges) == [t]]
+    for state in made:
+        for token in made:
+            apart = merge_pairs(list(state + token), merges) == [state, token]
+            assert automaton.has_arc(pieces.index(state), pieces.index(token)) == apart, (state, token, merges)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 11, 16, 17, 31, 32])
 def test_bit_packing_gives_any_span_back(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003)
@@ -133,6 +162,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.columns == df.columns and kept.count() == len({x for _, x in brute_groups(texts)})
 
 
+def test_common_shingles_stand_out_from_full_counters():
+    counters = np.random.default_rng(1).poisson(1_000_000, 16_384)
+    counters[5] += 20_000
+    levels = duplicates.level(counters - np.median(counters))
+    assert levels[5] > duplicates.level(duplicates.LONG_LIST) >= np.delete(levels, 5).max()
+
+
 def test_rows_that_share_a_key_are_kept_by_their_text(spark):
     a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcde")
     rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, d), (None, d), (None, e), (4, None), (5, None)]

@@ -9,14 +9,16 @@ has one path, and following arcs whose labels spell the word finds it.
 
 All arcs of one token lead to the same state, so a state is named by the last
 token read. A new state is a copy of another one at that time, less the arcs
-removed since: it is kept as that reference, and an arc's existence is read
-along the references and then kept in a table.
+removed since. Once all gadgets are in place, the arcs are compiled into a table
+of states and tokens, and encoding only looks them up there.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +29,6 @@ from tracklake.llm.subwords import (ByteLevelEncoder, byte_alphabet, read_tokeni
                                     tokenizer_path)
 from tracklake.llm.tasks import map_batches, once
 
-ARC_ENTRIES = 1_000_000
 _BITS = 32
 
 
@@ -41,13 +42,13 @@ class Automaton:
         self.right: dict[int, int] = {}
         self.made: dict[int, int] = {vocabulary[c]: -1 for c in byte_of if c in vocabulary}
         self.removed: dict[int, int] = {}
-        self.arcs: dict[int, bool] = {}
         #: Every label and every start of a label; the token of the label, or -1.
         self.spelled: dict[bytes, int] = {}
         for i in self.made:
             self._spell(i)
         for step, (u, v) in enumerate(merges):
             self._add_gadget(step, vocabulary[u], vocabulary[v], vocabulary[u + v])
+        self._compile()
 
     def _spell(self, token: int) -> None:
         label = self.labels[token]
@@ -59,13 +60,13 @@ class Automaton:
     def _add_gadget(self, step: int, u: int, v: int, uv: int) -> None:
         if uv in self.made:
             raise ValueError(f"two merges make token {uv}")
-        reached = self._has_arc(u, v, step)
+        reached = self._had_arc(u, v, step)
         self.left[uv], self.right[uv], self.made[uv] = u, v, step
         self.removed[u << _BITS | v] = step
         if reached:  # else no text leads to this token
             self._spell(uv)
 
-    def _has_arc(self, state: int, token: int, before: int) -> bool:
+    def _had_arc(self, state: int, token: int, before: int) -> bool:
         """Whether ``token`` could be read after ``state`` when the merges before ``before`` had their gadgets."""
         made = self.made
         while True:
@@ -78,11 +79,51 @@ class Automaton:
             else:  # the state came with the merge, as a copy of the right part's
                 before, state = made[state], self.right[state]
 
+    def _compile(self) -> None:
+        """The table of arcs: a column for each token, in which runs of states with and without its arc take turns.
+
+        A merge ``u v`` took the arc of ``v`` from ``u`` and so from all later copies of that state, and with it the arcs
+        made from it later. Rows are ordered so that a state is followed by its copies, the latest first, and
+        columns likewise by what was made from a token's arcs. So each merge empties one block of the table.
+        """
+        row, column = dict.fromkeys(self.made, 0), dict.fromkeys(self.made, 0)
+        rows, columns = dict.fromkeys(self.made, 1), dict.fromkeys(self.made, 1)
+        blocks = []
+        for uv in reversed(self.left):  # rows and columns count what was made after this merge
+            u, v = self.left[uv], self.right[uv]
+            height = rows[u]
+            column[uv], columns[u] = columns[u], columns[u] + columns[uv]
+            blocks.append((u, height, v, columns[v]))
+            row[uv], rows[v] = rows[v], rows[v] + rows[uv]
+        top = side = 0
+        for token, step in self.made.items():
+            if step < 0:
+                row[token], column[token] = top, side
+                top, side = top + rows[token], side + columns[token]
+            else:
+                row[token] += row[self.right[token]]
+                column[token] += column[self.left[token]]
+        length = top + 1  # a row more than there are states keeps runs of neighbouring columns apart
+        self.row, self.column = row, {token: at * length for token, at in column.items()}
+        first, height, left, width = np.array([(row[u], h, column[v], w) for u, h, v, w in blocks], np.int64).reshape(-1, 4).T
+        nth = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+        starts = (np.repeat(left, width) + nth) * length + np.repeat(first, width)
+        order = np.argsort(starts)
+        starts, ends = starts[order], np.maximum.accumulate((starts + np.repeat(height, width))[order])
+        apart = starts[1:] > ends[:-1]
+        runs = np.stack([starts[np.append(True, apart)], ends[np.append(apart, True)]], 1) if len(starts) else starts
+        #: Where runs of missing arcs start and end, column after column.
+        self.turns = array("q", runs.astype(np.int64).tobytes())
+
+    def has_arc(self, state: int, token: int) -> bool:
+        """Whether ``token`` can be read after ``state``."""
+        return not bisect_right(self.turns, self.column[token] + self.row[state]) & 1
+
     def encode(self, word: bytes) -> list[int]:
         """The tokens on the path that spells ``word``."""
         if (whole := self.spelled.get(word, -1)) >= 0:
             return [whole]
-        spelled, arcs, end = self.spelled, self.arcs, len(word)
+        spelled, turns, row, column, end = self.spelled, self.turns, self.row, self.column, len(word)
         last = [-1] * (end + 1)  # the state after so many bytes
         for at in range(end):
             state = last[at]
@@ -92,15 +133,8 @@ class Automaton:
                     break
                 if token < 0 or last[to] >= 0:
                     continue
-                if at:
-                    key = state << _BITS | token
-                    found = arcs.get(key)
-                    if found is None:
-                        if len(arcs) >= ARC_ENTRIES:
-                            arcs.clear()
-                        found = arcs[key] = self._has_arc(state, token, len(self.made))
-                    if not found:
-                        continue
+                if at and bisect_right(turns, column[token] + row[state]) & 1:
+                    continue
                 last[to] = token
         out = []
         while end:

@@ -7,7 +7,8 @@ short lists are merged with a heap into candidates, and the long ones are only
 probed by binary search, for the candidates.
 
 How long a list is comes from a count sketch over all documents, which has a fixed
-size. Only short lists are shuffled, with each shingle's place in its document's
+size: a long list is told by how far its counter stands out from the others, however
+full they all are. Only short lists are shuffled, with each shingle's place in its document's
 set, rare ones first: the first shingle that two documents share bounds how many
 they can share in all. Documents with equal sets are one document here, and
 groups of similar ones are linked through leaders first, so that no step lists
@@ -67,18 +68,23 @@ def _profile(batches: Iterator[dict]) -> Iterator[dict]:
 
 
 def _add_counts(batches: Iterator[dict]) -> Iterator[dict]:
-    """Sums of the partitions' counters, on a logarithmic scale that fits a byte."""
+    """How common the shingles of each counter are, from the sums of the partitions' counters."""
     sums: dict[int, np.ndarray] = {}
     for b in batches:
         for i, counts in zip(b["block"], b["counts"]):
             part = np.frombuffer(zlib.decompress(counts), np.uint32)
             sums[i] = sums[i] + part if i in sums else part.astype(np.uint64)
     for i, total in sums.items():
-        yield {"block": [i], "levels": [_level(total).tobytes()]}
+        yield {"block": [i], "levels": [level(total - np.median(total)).tobytes()]}
 
 
-def _level(count: np.ndarray | int) -> np.ndarray:
-    return np.minimum(np.rint(6 * np.log2(np.asarray(count, np.float64) + 1)), 255).astype(np.uint8)
+def level(excess: np.ndarray | int) -> np.ndarray:
+    """Counts above or below the usual one, on a logarithmic scale that fits a byte.
+
+    Every counter also counts rare shingles, about as many as the others do. A common one shows
+    in what its counter has beyond that, even if that is a small part of the whole.
+    """
+    return (np.sign(excess) * np.minimum(np.rint(4 * np.log2(np.abs(excess) + 1.0)), 127)).astype(np.int8)
 
 
 def _short_lists(sets: DataFrame, levels: bytes) -> DataFrame:
@@ -89,26 +95,24 @@ def _short_lists(sets: DataFrame, levels: bytes) -> DataFrame:
     Of n lists, a similar document is in at least SIMILARITY percent, so all but
     that many less one are enough to meet it.
     """
-    table = np.frombuffer(levels, np.uint8)
-    # Where the counters are full of other shingles, a long list must stand out from them.
-    long = _level(max(LONG_LIST, 4 * int(2 ** (float(np.median(table)) / 6))))
+    table, long = np.frombuffer(levels, np.int8), level(LONG_LIST)
 
     def run(batches: Iterator[dict]) -> Iterator[dict]:
         for b in batches:
-            docs, tokens, common, sizes, rests = [], [], [], [], []
+            docs, tokens, longs, sizes, rests = [], [], [], [], []
             for doc, text in zip(b["doc"], b["text"]):
                 s = shingles(text)
                 if not len(s):
                     continue
-                level = table[(s % np.uint64(CELLS)).astype(np.int64)]
-                short = np.lexsort((s, level))[:len(s) - -(-SIMILARITY * len(s) // 100) + 1]
+                common = table[(s % np.uint64(CELLS)).astype(np.int64)]
+                short = np.lexsort((s, common))[:len(s) - -(-SIMILARITY * len(s) // 100) + 1]
                 docs.append(np.full(len(short), doc))
                 tokens.append(s[short].view(np.int64))
-                common.append(level[short] > long)
+                longs.append(common[short] > long)
                 sizes.append(np.full(len(short), len(s), np.int32))
                 rests.append(np.arange(len(s), len(s) - len(short), -1, dtype=np.int32))
             if docs:
-                yield {"doc": np.concatenate(docs), "token": np.concatenate(tokens), "long": np.concatenate(common),
+                yield {"doc": np.concatenate(docs), "token": np.concatenate(tokens), "long": np.concatenate(longs),
                        "size": np.concatenate(sizes), "rest": np.concatenate(rests)}
 
     return map_batches(sets, run, "doc long, token long, long boolean, size int, rest int", TEXTS)
