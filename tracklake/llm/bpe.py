@@ -104,7 +104,6 @@ class Automaton:
                 row[token] += row[self.right[token]]
                 column[token] += column[self.left[token]]
         length = top + 1  # a row more than there are states keeps runs of neighbouring columns apart
-        self.row, self.column = row, {token: at * length for token, at in column.items()}
         first, height, left, width = np.array([(row[u], h, column[v], w) for u, h, v, w in blocks], np.int64).reshape(-1, 4).T
         nth = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
         starts = (np.repeat(left, width) + nth) * length + np.repeat(first, width)
@@ -112,28 +111,32 @@ class Automaton:
         starts, ends = starts[order], np.maximum.accumulate((starts + np.repeat(height, width))[order])
         apart = starts[1:] > ends[:-1]
         runs = np.stack([starts[np.append(True, apart)], ends[np.append(apart, True)]], 1) if len(starts) else starts
-        #: Where runs of missing arcs start and end, column after column.
-        self.turns = array("q", runs.astype(np.int64).tobytes())
+        turns = runs.reshape(-1).astype(np.int64)
+        at = np.searchsorted(turns, np.arange(side + 1) * length).tolist()
+        places = (turns % length).astype(np.int32)
+        self.row = row
+        #: Each token's column: the rows at which runs of missing arcs start and end.
+        self.turns = {token: array("i", places[at[c]:at[c + 1]].tobytes()) for token, c in column.items()}
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` can be read after ``state``."""
-        return not bisect_right(self.turns, self.column[token] + self.row[state]) & 1
+        return not bisect_right(self.turns[token], self.row[state]) & 1
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens on the path that spells ``word``."""
         if (whole := self.spelled.get(word, -1)) >= 0:
             return [whole]
-        spelled, turns, row, column, end = self.spelled, self.turns, self.row, self.column, len(word)
+        spelled, turns, end = self.spelled, self.turns, len(word)
         last = [-1] * (end + 1)  # the state after so many bytes
         for at in range(end):
-            state = last[at]
+            row = self.row[last[at]] if at else 0
             for to in range(at + 1, end + 1):
                 token = spelled.get(word[at:to])
                 if token is None:
                     break
                 if token < 0 or last[to] >= 0:
                     continue
-                if at and bisect_right(turns, column[token] + row[state]) & 1:
+                if at and bisect_right(turns[token], row) & 1:
                     continue
                 last[to] = token
         out = []
