@@ -52,10 +52,8 @@ def history_tracks(lake: Lake) -> DataFrame:
 def _split_latest(lake: Lake) -> tuple[DataFrame, DataFrame]:
     """Documents other than each playlist's latest, and the latest ones."""
     docs = fl.documents(lake.documents)
-    latest = fl.latest_per_playlist(lake.headers)
-    earlier = docs.join(latest, ["playlist_id", "snapshot_id"], "left_anti")
-    newest = docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi")
-    return earlier, newest
+    latest = fl.latest_per_playlist(lake.headers).transform(cut_lineage)
+    return fl.pick_documents(docs, latest, "left_anti"), fl.pick_documents(docs, latest)
 
 
 def _before_latest(lake: Lake, stored: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +78,7 @@ def initial_ingest(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root, "initial_ingest")
     docs = fl.documents(lake.documents)
     firsts = fl.latest_per_playlist(lake.headers, latest=False)
-    items = fl.flatten_items(docs.join(firsts, ["playlist_id", "snapshot_id"], "left_semi"),
+    items = fl.flatten_items(fl.pick_documents(docs, firsts),
                              keep=("fetched_at",))
     rows = ing.ingest(items, lake.audio, lake.ready, None)
     sinks.create_layer(rows, lake.path("bronze"), lake.buckets)

@@ -221,7 +221,7 @@ def _current_tracks(lake: Lake) -> DataFrame:
     """Distinct tracks of each playlist's current document, each as its lowest-pos item."""
     docs = fl.documents(lake.documents)
     latest = fl.latest_per_playlist(lake.headers)
-    current = fl.distinct_snapshots(docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi"))
+    current = fl.distinct_snapshots(fl.pick_documents(docs, latest))
     return fl.flatten_items(current).where("first_pos")
 
 
@@ -245,7 +245,7 @@ def explicit_share_per_playlist(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     docs = fl.documents(lake.track_ids)
     latest = fl.latest_per_playlist(lake.headers)
-    current = fl.distinct_snapshots(docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi"))
+    current = fl.distinct_snapshots(fl.pick_documents(docs, latest))
     elements = fl.item_elements(current).where(F.col("item.track.id").isNotNull() & F.col("first_pos"))
     explicit = F.col("item.track.explicit")
     return (elements.groupBy("playlist_id")
@@ -267,7 +267,7 @@ def similar_playlists(spark: SparkSession, root: str,
     lake = Lake(spark, root)
     docs = fl.documents(lake.documents)
     latest = fl.latest_per_playlist(lake.headers)
-    sets = (fl.flatten_items(docs.join(latest, ["playlist_id", "snapshot_id"], "left_semi"))
+    sets = (fl.flatten_items(fl.pick_documents(docs, latest))
             .select("playlist_id", "track_id").distinct())
     return (jaccard_pairs(sets, "playlist_id", "track_id", threshold)
             .select(F.col("a").alias("playlist_a"), F.col("b").alias("playlist_b"),

@@ -30,7 +30,7 @@ def plan_lookups(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = Lake(spark, root, "plan_lookups")
     bronze = history_tracks(lake).transform(cut_lineage)
-    current = lake.documents.join(fl.latest_per_playlist(lake.headers), ["playlist_id", "snapshot_id"], "left_semi")
+    current = fl.pick_documents(lake.documents, fl.latest_per_playlist(lake.headers))
     new = ing.drop_rereleases(ing.keep_new_tracks(fl.flatten_items(current).where("first_pos"), bronze), bronze)
     count = F.count_distinct("playlist_id").alias("n_playlists")
     tracks = new.groupBy(F.col("track_id").alias("id")).agg(count).transform(cut_lineage)

@@ -56,6 +56,6 @@ def recommend_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The ten tracks that each playlist lacks and that most often share playlists with its own."""
     lake = Lake(spark, root, "recommend_tracks")
     current = fl.latest_per_playlist(lake.headers)
-    listed = (fl.documents(lake.track_ids).join(current, ["playlist_id", "snapshot_id"], "left_semi")
+    listed = (fl.pick_documents(fl.documents(lake.track_ids), current)
               .select(F.col("playlist_id").alias("s"), F.explode("payload.tracks.items.track.id").alias("i")).where("i is not null").distinct())
     return recommend(listed, RECOMMENDED).select(F.col("s").alias("playlist_id"), "rank", F.col("i").alias("track_id"), "score")

@@ -232,7 +232,7 @@ def refresh_popularity(lake: Lake) -> DataFrame:
     fact = read_layer(lake.spark, lake.path("fact_data"), schemas.FACT_SCHEMA)
     newest = newest_popularity(lake.documents).transform(cut_lineage)
     current = fl.latest_per_playlist(lake.headers)
-    listed = (fl.documents(lake.track_ids).join(current, ["playlist_id", "snapshot_id"], "left_semi")
+    listed = (fl.pick_documents(fl.documents(lake.track_ids), current)
               .select("playlist_id", F.explode("payload.tracks.items.track.id").alias("track_id")).distinct().withColumn("listed", F.lit(True)))
     report = (fact.select("playlist_id", "track_id", F.col("popularity").alias("stored_popularity"))
               .join(newest, "track_id", "left").join(listed, ["playlist_id", "track_id"], "left").fillna(False, ["listed"])
