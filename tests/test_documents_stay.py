@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tracklake import schemas
+from tracklake import schemas, sinks
 from tracklake.operators import flatten as fl
 
 DAY = dt.datetime(2026, 3, 1)
@@ -27,3 +27,10 @@ def test_documents_are_picked_without_a_shuffle(spark, monkeypatch, how, want):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
+
+def test_request_files_are_written_by_several_tasks(spark, tmp_path):
+    requests = spark.range(40).withColumnRenamed("id", "request_id").coalesce(1)
+    sinks.write_run_requests(requests, str(tmp_path / "requests"), per_file=1)
+    names = [f.name for f in (tmp_path / "requests").glob("part-*")]
+    assert len(names) == 40 and len({n.split("-")[1] for n in names}) > 1
+    assert spark.read.schema("request_id long").json(str(tmp_path / "requests")).distinct().count() == 40

@@ -59,7 +59,7 @@ def snapshot_uses(accepted: DataFrame, docs: DataFrame) -> DataFrame:
 def apply_uses(lake: Lake, uses: DataFrame, audio: DataFrame, ready: DataFrame,
                prior: DataFrame | None) -> DataFrame:
     """Rows that the requested snapshots ``uses`` append to bronze in request order, each with its request_id."""
-    applied = fl.distinct_snapshots(fl.documents(lake.documents).join(uses, ["playlist_id", "snapshot_id"]))
+    applied = fl.distinct_snapshots(fl.pick_documents(fl.documents(lake.documents), uses, "inner"))
     chosen = ing.choose(fl.flatten_items(applied, keep=REQUEST_ORDER), ready, prior, REQUEST_ORDER)
     return ing.bronze_rows(chosen.withColumn("request_id", F.col("seq.request_id")), audio, keep=("request_id",))
 
