@@ -91,9 +91,9 @@ def pagerank_by_membership(members: DataFrame, damping: float = 0.85,
     An iteration shrinks what is missing by ``damping``, so a block's largest
     relative change bounds it; the loop stops when that is below ``tol``.
     """
-    m = members.select(F.col("group").alias("g"), "v").where(F.col("v").isNotNull()).distinct()
+    m = members.select(F.col("group").alias("g"), "v").where(F.col("v").isNotNull()).distinct().transform(cut_lineage)
     size = m.groupBy("g").agg(F.count("*").alias("_s"))
-    per_v = m.join(size, "g").groupBy("v").agg(F.sum(F.col("_s") - 1).alias("_w"))
+    per_v = m.join(size, "g").groupBy("v").agg(F.sum(F.col("_s") - 1).alias("_w")).transform(cut_lineage)
     counts = per_v.agg(F.count("*").alias("n"),
                        F.sum(F.when(F.col("_w") == 0, 1).otherwise(0)).alias("k")).first()
     n, k = int(counts["n"]), int(counts["k"] or 0)
