@@ -60,3 +60,24 @@ def test_recommendations_equal_the_full_product(spark, monkeypatch, popular, blo
         ranks, items, values = zip(*got.get(f"s{s}", [])) if f"s{s}" in got else ((), (), ())
         assert ranks == tuple(range(1, len(want) + 1)) and len(set(items)) == len(items)
         assert np.allclose(values, want) and np.allclose(values, [scores[s, int(i[1:])] for i in items])
+
+
+def test_recommending_passes_items_and_not_pairs_on(spark, monkeypatch):
+    """200 sets that share 30 items are 40,000 pairs; what tasks get is each item, twice for a part of the sets."""
+    rows, real = spark.sparkContext.accumulator(0), recommend.best_items
+
+    def counted(*sizes):
+        def run(batches):
+            def each():
+                for batch in batches:
+                    rows.add(batch.num_rows)
+                    yield batch
+            return real(*sizes)(each())
+        return run
+
+    monkeypatch.setattr(recommend, "best_items", counted)
+    monkeypatch.setattr(recommend, "MOST_SUMS", 200 * 50)
+    members = [(f"s{s}", f"i{i}") for s in range(200) for i in range(30) if i != s % 30]
+    found = recommend.recommend(spark.createDataFrame(members, "s string, i string"), 10).collect()
+    assert {(r.s, r["rank"], r.i) for r in found} == {(f"s{s}", 1, f"i{s % 30}") for s in range(200)}
+    assert 0 < rows.value <= 2 * 30 * 4

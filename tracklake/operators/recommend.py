@@ -1,21 +1,23 @@
 """Items that a set lacks and that most often share sets with the items it has.
 
 With A as the 0/1 matrix of sets and items, scaled by the items' counts, the
-scores of all sets are the product A (A^T A). It is computed in two parts:
+scores of all sets are the product (A A^T) A: how much a set has in common with each
+other set, then the items of those. Each part of the sets goes through the items twice:
 
-- Rare items link few sets. Their part goes through the sets that share one:
-  first how much two sets have in common, then the items of the other set.
-- Popular items would link nearly all sets. How often each shares sets with other
-  items is counted once, and multiplied as dense blocks of sets and items.
+- The items that the part holds tell what its sets have in common with all sets.
+- Then every item is scored for the whole part at once, and each set keeps its best ones.
 
-Each block keeps the best items of its sets only, so the full product is never stored.
+A part's sums are as large as its sets times all sets, whatever the number of items, and
+items pass by in batches. Neither the product nor pairs of sets or items are ever stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.config import cut_lineage
@@ -23,8 +25,10 @@ from tracklake.operators.lookup import ship_by_value
 
 #: An item is popular if it is in more sets than this, and in more than one set of POPULAR_ONE_IN.
 POPULAR_SETS, POPULAR_ONE_IN = 100, 64
-#: Sets and items of a block.
-BLOCK_SETS, BLOCK_ITEMS = 1024, 4096
+#: Sets of a part, and memberships of items that are added up at once.
+BLOCK_SETS, BLOCK_ITEMS = 512, 8192
+#: Sums that a part holds at most: fewer sets make a part when there are very many.
+MOST_SUMS = 1 << 25
 
 
 def recommend(members: DataFrame, k: int) -> DataFrame:
@@ -35,58 +39,99 @@ def recommend(members: DataFrame, k: int) -> DataFrame:
     that hold an item, or both. Items with score 0 are left out.
     """
     ship_by_value()
-    counts = members.groupBy("i").agg(F.count("*").alias("n"))
-    held = members.join(counts, "i").transform(cut_lineage)
-    size = held.agg(F.count_distinct("s").alias("sets"), F.count_distinct("i").alias("items")).first()
-    popular = F.col("n") > max(POPULAR_SETS, size["sets"] // POPULAR_ONE_IN)
-
-    # Rare items: no more than the limit's square of pairs for each.
-    rare = held.where(~popular)
-    shared = (rare.join(rare.select(F.col("s").alias("other"), "i"), "i").where("s != other")
-              .groupBy("s", "other").agg(F.sum(1 / F.sqrt("n")).alias("w")))
-    others = held.select(F.col("s").alias("other"), "i", "n")
-    scores = shared.join(others, "other").groupBy("s", "i").agg((F.sum("w") / F.sqrt(F.first("n"))).alias("score"))
-    own = members.select("s", "i", F.lit(float("-inf")).alias("score"))
-
-    # Popular items: at most POPULAR_ONE_IN times the mean size of a set.
-    number = F.row_number().over(Window.orderBy("i")) - 1
-    numbered = counts.where(popular).select("i", number.alias("h"), F.col("n").alias("n_h"))
-    chosen = members.join(F.broadcast(numbered), "i").select("s", "h", "n_h")
-    together = (chosen.join(held, "s").groupBy("h", "n_h", "i", "n").agg(F.count("*").alias("both"))
-                .select("h", "i", (F.col("both") / F.sqrt(F.col("n_h") * F.col("n"))).alias("c")))
-    asking = members.select("s").distinct().join(chosen.groupBy("s").agg(F.collect_list("h").alias("hs")), "s", "left")
-
-    parts, blocks = (max(1, -(-size[c] // n)) for c, n in (("sets", BLOCK_SETS), ("items", BLOCK_ITEMS)))
-    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
-    empty = F.array().cast("array<int>")
-    rows = scores.unionByName(own).select(dealt("s", parts).alias("part"), dealt("i", blocks).alias("block"), "s", "i", "score", empty.alias("hs"))
-    rows = rows.unionByName(asking.select(dealt("s", parts).alias("part"), every(blocks).alias("block"), "s", F.lit(None).cast("string").alias("i"),
-                                          F.lit(0.0).alias("score"), F.coalesce("hs", empty).alias("hs")))
-    columns = together.select(every(parts).alias("part"), dealt("i", blocks).alias("block"), "h", "i", "c")
-
-    def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
-        sets, row = np.unique(left["s"].to_numpy(), return_inverse=True)
-        pairs = left["i"].is_valid().to_numpy()
-        named = left["i"].to_numpy()[pairs]
-        items, column = np.unique(np.concatenate([named, right["i"].to_numpy()]).astype(object), return_inverse=True)
-        total = np.zeros((len(sets), len(items)))
-        if len(right):
-            h = right["h"].to_numpy()
-            weights = np.zeros((h.max() + 1, len(items)))
-            weights[h, column[len(named):]] = right["c"].to_numpy()
-            holds = np.zeros((len(sets), len(weights)))
-            for at, hs in zip(row, left["hs"].to_pylist()):
-                holds[at, [x for x in hs if x < len(weights)]] = 1
-            total = holds @ weights
-        # A set's own items fall to minus infinity.
-        np.add.at(total, (row[pairs], column[:len(named)]), left["score"].to_numpy()[pairs])
-        best = np.argsort(-total, axis=1, kind="stable")[:, :k]
-        value = np.take_along_axis(total, best, 1)
-        at, place = np.nonzero(value > 0)
-        return pa.table({"s": pa.array(sets[at], pa.string()), "i": pa.array(items[best[at, place]], pa.string()), "score": value[at, place]})
-
-    found = (rows.groupBy("part", "block").cogroup(columns.groupBy("part", "block"))
-             .applyInArrow(multiply, "s string, i string, score double"))
-    rank = F.row_number().over(Window.partitionBy("s").orderBy(F.desc("score"), "i"))
-    return found.select("s", rank.alias("rank"), "i", "score").where(F.col("rank") <= k)
+    members = members.transform(cut_lineage)
+    sets, items = numbered(members, "s"), numbered(members, "i")
+    held = (members.join(sets, "s").join(items, "i").groupBy("i_no").agg(F.collect_list("s_no").alias("held_by"))
+            .transform(cut_lineage))
+    n_sets = sets.count()
+    block = max(1, min(BLOCK_SETS, MOST_SUMS // max(1, n_sets)))
+    parts = max(1, -(-n_sets // block))
+
+    holding = F.array_distinct(F.transform("held_by", lambda s: F.floor(s / block).cast("int")))
+    rows = (held.select(F.explode(holding).alias("part"), F.lit(False).alias("scored"), "i_no", "held_by")
+            .unionByName(held.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(True).alias("scored"), "i_no", "held_by")))
+    best = (rows.repartitionById(parts, "part").sortWithinPartitions("part", "scored")
+            .mapInArrow(best_items(k, n_sets, block), "s_no int, rank int, i_no int, score double"))
+    return best.join(sets, "s_no").join(items, "i_no").select("s", "rank", "i", "score")
+
+
+def numbered(members: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column``, numbered from 0 in their order as ``<column>_no``."""
+    values = members.select(column).distinct().orderBy(column).rdd.map(lambda r: r[0]).zipWithIndex()
+    return members.sparkSession.createDataFrame(values, f"{column} string, {column}_no int").transform(cut_lineage)
+
+
+def best_items(k: int, n_sets: int, block: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores items for parts of ``block`` sets. For each part, first come the items that it holds, then all items to score."""
+    popular = max(POPULAR_SETS, n_sets // POPULAR_ONE_IN)
+    at_once = BLOCK_ITEMS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = None
+        for batch in batches:
+            keys = 2 * batch["part"].to_numpy() + batch["scored"].to_numpy(zero_copy_only=False)
+            lists, items = batch["held_by"], batch["i_no"].to_numpy()
+            ends, held_by = lists.offsets.to_numpy(), lists.values.to_numpy()
+            sizes = np.diff(ends)
+            cuts = [0, *np.flatnonzero(np.diff(keys)) + 1, len(keys)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start == end:
+                    continue
+                if keys[start] // 2 != part:
+                    if part is not None:
+                        yield ranked(part, found)
+                    part = keys[start] // 2
+                    common, found, floor = np.zeros((n_sets, block)), np.zeros((3, 0)), np.full(block, np.nextafter(0, 1))
+                first = part * block
+                if keys[start] % 2 == 0:
+                    for a, b in zip(ends[start:end], ends[start + 1:end + 1]):
+                        sets = held_by[a:b]
+                        own = sets[(sets >= first) & (sets < first + block)] - first
+                        common[np.ix_(sets, own)] += 1 / np.sqrt(b - a)
+                    continue
+                while start < end:
+                    stop = min(end, max(start + 1, np.searchsorted(ends, ends[start] + at_once, "right") - 1))
+                    scores = score(common, held_by[ends[start]:ends[stop]], sizes[start:stop], first)
+                    row, own = np.nonzero(scores >= floor)
+                    found = np.concatenate([found, [own, items[start:stop][row], scores[row, own]]], axis=1)
+                    if found.shape[1] > 4 * k * block or stop == end:
+                        found = shortened(found)
+                        full = np.flatnonzero(np.bincount(found[0].astype(int), minlength=block) == k)
+                        last = np.searchsorted(found[0], full, "right") - 1
+                        floor[full] = found[2, last]
+                    start = stop
+        if part is not None:
+            yield ranked(part, found)
+
+    def score(common: np.ndarray, held_by: np.ndarray, sizes: np.ndarray, first: int) -> np.ndarray:
+        """One row per item and a column for each set of the part; 0 where the set has the item."""
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        scores = np.zeros((len(sizes), common.shape[1]))
+        often = sizes > popular
+        if often.any():
+            holds = np.zeros((often.sum(), len(common)))
+            chosen = often[row]
+            holds[(np.cumsum(often) - 1)[row[chosen]], held_by[chosen]] = 1
+            scores[often] = holds @ common
+        if not often.all():
+            starts = np.concatenate([[0], np.cumsum(sizes[~often])[:-1]])
+            scores[~often] = np.add.reduceat(common[held_by[~often[row]]], starts, axis=0)
+        scores /= np.sqrt(sizes)[:, None]
+        inside = (held_by >= first) & (held_by < first + common.shape[1])
+        scores[row[inside], held_by[inside] - first] = 0
+        return scores
+
+    def shortened(found: np.ndarray) -> np.ndarray:
+        """The best ``k`` of each set, in order of sets and falling scores."""
+        found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+        return found[:, place(found) < k]
+
+    def place(found: np.ndarray) -> np.ndarray:
+        return np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
+
+    def ranked(part: int, found: np.ndarray) -> pa.RecordBatch:
+        whole = lambda values: pa.array(values.astype(np.int32))
+        return pa.RecordBatch.from_arrays([whole(found[0] + part * block), whole(place(found) + 1), whole(found[1]), pa.array(found[2])],
+                                          ["s_no", "rank", "i_no", "score"])
+
+    return run
