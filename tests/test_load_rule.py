@@ -69,3 +69,16 @@ def test_claims_resolve_like_sequential_application(spark):
     want = _sequential()
     assert got == want
     assert want[("P", "t5")] == "s3" and ("P", "t3") not in want and ("P", "t11") in want
+
+
+def test_whole_documents_store_the_same_items_without_shuffling_them(spark, monkeypatch):
+    """Also with one list of ids for each turn, and with two documents of one time, where the id decides."""
+    ready = spark.createDataFrame([(t,) for t in READY], "track_id string")
+    tied = [(*d[:2], DOCS[3][2], *d[3:]) if d[1] == "s5" else d for d in DOCS]
+    monkeypatch.setattr(fl, "MOST_SENT", 2)
+    rows = lambda chosen: sorted(map(str, chosen.select("playlist_id", "track_id", "key", "seq.fetched_at", "row").collect()))
+    for given in (DOCS, tied):
+        docs = spark.createDataFrame(given, schemas.PLAYLIST_DOCUMENTS)
+        assert rows(ing.choose_from(docs, ready)) == rows(ing.choose(fl.flatten_items(docs, keep=("fetched_at",)), ready))
+    found = ing.choose_from(spark.createDataFrame(DOCS, schemas.PLAYLIST_DOCUMENTS), ready)
+    assert {(r.playlist_id, r.track_id): r.row.snapshot_id for r in found.collect()} == _sequential()

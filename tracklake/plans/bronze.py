@@ -19,8 +19,7 @@ def replay_tracks(lake: Lake, docs: DataFrame, keep: tuple[str, ...] = ()) -> Da
     All playlists and all snapshots are resolved in one pass. For jobs that need
     no audio, or only some of it, this saves reading and storing the rest.
     """
-    items = fl.flatten_items(docs, keep=("fetched_at",))
-    return ing.track_rows(ing.choose(items, lake.ready), keep)
+    return ing.track_rows(ing.choose_from(docs, lake.ready), keep)
 
 
 def load_history(lake: Lake, docs: DataFrame, bronze_path: str) -> DataFrame:

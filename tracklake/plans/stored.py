@@ -66,8 +66,7 @@ def update_lake(lake: Lake, start: datetime.date, end: datetime.date, undoable:
     path = lake.path("bronze")
     stored = read_layer(lake.spark, path, schemas.BRONZE_SCHEMA) if layer_exists(lake.spark, path) else None
     prior = None if stored is None else stored.join(touched, "playlist_id", "left_semi")
-    items = fl.flatten_items(landed(lake.documents), keep=("landed_at",))
-    rows = ing.ingest(items, lake.audio, lake.ready, prior, fl.ARRIVAL_ORDER).transform(cut_lineage)
+    rows = ing.ingest_documents(landed(lake.documents), lake.audio, lake.ready, prior, fl.ARRIVAL_ORDER).transform(cut_lineage)
     write = sinks.create_layer if stored is None else sinks.append_layer
     write(rows, path, lake.buckets)
 
@@ -204,8 +203,7 @@ def repair_lake(lake: Lake) -> DataFrame:
 
 def load_as_landed(lake: Lake) -> None:
     """Create the lake's bronze from all documents in the order they landed."""
-    items = fl.flatten_items(lake.documents, keep=("landed_at",))
-    sinks.create_layer(ing.ingest(items, lake.audio, lake.ready, order=fl.ARRIVAL_ORDER), lake.path("bronze"), lake.buckets)
+    sinks.create_layer(ing.ingest_documents(lake.documents, lake.audio, lake.ready, order=fl.ARRIVAL_ORDER), lake.path("bronze"), lake.buckets)
 
 
 def repair_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
