@@ -6,8 +6,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
+from tracklake import config
 from tracklake.plans import accounts, audio, bronze, control, documents, history, layers, profiles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -44,3 +46,11 @@ def test_plan_stays_in_the_jvm_without_pair_joins(spark, job):
 def test_landed_scans_read_only_named_fields(spark):
     plan = _plan(control.validate_requests(spark, data_dir("sf0.001")))
     assert "items" not in plan and "artists" not in plan
+
+
+def test_checkpoints_merge_small_partitions(spark):
+    """A few rows take one task afterwards, not one for each shuffle partition."""
+    few = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    before = spark.conf.get(config.CACHED_PARTITIONS_CONF)
+    assert config.cut_lineage(few).rdd.getNumPartitions() == 1
+    assert spark.conf.get(config.CACHED_PARTITIONS_CONF) == before

@@ -34,7 +34,7 @@ def find_revisits(pages: DataFrame) -> DataFrame:
     """page_id, digest and refers_to of each page whose payload a page with a larger page_id has too."""
     payload = F.coalesce("html", F.lit(""))
     digests = (pages.select("page_id", F.octet_length(payload).alias("bytes"), F.sha1(payload).alias("digest"))
-               .where(F.col("bytes") >= REVISIT_BYTES).transform(cut_lineage))
+               .where(F.col("bytes") >= REVISIT_BYTES).transform(cut_lineage, merge=False))
     kept = digests.groupBy("digest", "bytes").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     return digests.join(kept, ["digest", "bytes"]).where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
@@ -51,7 +51,7 @@ def write_archive(pages: DataFrame, path: str) -> None:
     Null html is an empty payload and a null url is left out. Of equal payloads of
     REVISIT_BYTES or more, only that of the largest page_id is stored.
     """
-    revisits = small_side(find_revisits(pages).transform(cut_lineage))
+    revisits = small_side(find_revisits(pages).transform(cut_lineage, merge=False))
     rows = pages.select("page_id", F.regexp_replace("url", r"[\x00-\x20\x7f]", "").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1("html")).join(revisits, ["page_id", "digest"], "left").withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("html")).otherwise(""))
     # Cut inside every separator, then at the size of a chunk.
