@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from tracklake import config
+from tracklake.operators.listings import first_uptakes
 from tracklake.plans import accounts, audio, bronze, control, documents, history, layers, profiles
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -54,3 +55,11 @@ def test_checkpoints_merge_small_partitions(spark):
     before = spark.conf.get(config.CACHED_PARTITIONS_CONF)
     assert config.cut_lineage(few).rdd.getNumPartitions() == 1
     assert spark.conf.get(config.CACHED_PARTITIONS_CONF) == before
+
+
+def test_first_uptakes_are_found_without_sorting_every_listed_track(spark):
+    listed = spark.createDataFrame([("p", "s1", 1, "a"), ("p", "s2", 2, "a"), ("p", "s2", 2, "b"), ("p", "s2", 2, "b"), ("p", "s3", 3, "b")],
+                                   "playlist_id string, snapshot_id string, fetched_at long, track_id string")
+    found = first_uptakes(listed, spark.createDataFrame([("p", "s1")], "playlist_id string, snapshot_id string"))
+    assert [tuple(r) for r in found.collect()] == [("p", "b", 2)]
+    assert "SortAggregate" not in _plan(found)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.config import cut_lineage
+from tracklake.operators.flatten import MOST_SENT
 from tracklake.operators.running import running_total
 
 
@@ -36,13 +38,14 @@ def listing_periods(snaps: DataFrame, listed: DataFrame) -> DataFrame:
 def first_uptakes(listed: DataFrame, first_snapshots: DataFrame) -> DataFrame:
     """playlist_id, track_id and taken_at of tracks that a playlist added while it was watched.
 
-    ``listed`` holds playlist_id, snapshot_id, fetched_at and track_id. What a playlist's
-    first snapshot (``first_snapshots``: snapshot_id) lists was added at an unknown time.
+    ``listed`` holds playlist_id, snapshot_id, fetched_at and track_id; rows may repeat. What a
+    playlist's first snapshot (``first_snapshots``: snapshot_id) lists was added at an unknown time.
     """
-    first = F.min(F.struct("fetched_at", "snapshot_id")).alias("first")
-    return (listed.groupBy("playlist_id", "track_id").agg(first).select("playlist_id", "track_id", "first.*")
-            .join(first_snapshots.select("snapshot_id"), "snapshot_id", "left_anti")
-            .select("playlist_id", "track_id", F.col("fetched_at").alias("taken_at")))
+    firsts = first_snapshots.select("snapshot_id", F.lit(True).alias("_first")).transform(cut_lineage)
+    # One id for each playlist goes to every task, so that listed tracks are shuffled once, as times.
+    firsts = F.broadcast(firsts) if firsts.count() <= MOST_SENT else firsts
+    return (listed.join(firsts, "snapshot_id", "left").groupBy("playlist_id", "track_id")
+            .agg(F.min("fetched_at").alias("taken_at"), F.count("_first").alias("_n")).where("_n = 0").drop("_n"))
 
 
 def leads_and_lags(uptakes: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tracklake.config import cut_lineage
 from tracklake.operators import flatten as fl
 from tracklake.operators import listings
 from tracklake.plans.context import Lake
@@ -11,24 +13,23 @@ from tracklake.plans.history import ITEMS_CTE
 
 
 def _listed(lake: Lake) -> DataFrame:
-    """Each snapshot's distinct tracks with their lowest position."""
-    items = fl.item_elements(fl.documents(lake.track_ids)).where("first_pos and item.track.id is not null")
-    return (items.selectExpr("playlist_id", "snapshot_id", "fetched_at", "item.track.id AS track_id", "int(pos) AS pos")
-            .dropDuplicates(["snapshot_id", "track_id"]))
+    """Every place of every track in every landed document; only track ids are read from the items."""
+    return (fl.documents(lake.track_ids).select("playlist_id", "snapshot_id", "fetched_at", F.posexplode("payload.tracks.items.track.id").alias("pos", "track_id"))
+            .where("track_id is not null"))
 
 
 def track_listing_periods(spark: SparkSession, root: str) -> DataFrame:
     """Every stay of a track in a playlist, with its dates and positions."""
     lake = Lake(spark, root)
     snaps = fl.distinct_snapshots(fl.documents(lake.headers).select("playlist_id", "snapshot_id", "fetched_at"))
-    return listings.listing_periods(snaps, _listed(lake).select("snapshot_id", "track_id", "pos"))
+    return listings.listing_periods(snaps, _listed(lake).groupBy("snapshot_id", "track_id").agg(F.min("pos").alias("pos")))
 
 
 def trendsetting_playlists(spark: SparkSession, root: str) -> DataFrame:
     """How often each playlist took up tracks before and after other playlists."""
     lake = Lake(spark, root)
     firsts = fl.latest_per_playlist(lake.headers, latest=False)
-    return listings.leads_and_lags(listings.first_uptakes(_listed(lake), firsts))
+    return listings.leads_and_lags(listings.first_uptakes(_listed(lake), firsts).transform(cut_lineage))
 
 
 LISTING_PERIODS_SQL = f"""
