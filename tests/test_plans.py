@@ -63,3 +63,8 @@ def test_first_uptakes_are_found_without_sorting_every_listed_track(spark):
     found = first_uptakes(listed, spark.createDataFrame([("p", "s1")], "playlist_id string, snapshot_id string"))
     assert [tuple(r) for r in found.collect()] == [("p", "b", 2)]
     assert "SortAggregate" not in _plan(found)
+
+
+def test_artist_reach_reads_no_titles_and_sorts_no_document(spark):
+    plan = _plan(history.artist_playlist_reach(spark, data_dir("sf0.001")))
+    assert "popularity" not in plan and "sort_array" not in plan

@@ -168,8 +168,9 @@ def daily_track_leaderboard(spark: SparkSession, root: str, top: int = DAILY_TOP
 
 def _credits(lake: Lake) -> DataFrame:
     """``playlist_id, track_id, artist_id`` for every artist element with an id."""
-    items = fl.flatten_items(fl.documents(lake.documents))
-    return (items.select("playlist_id", "track_id", F.explode("artist_id").alias("artist_id"))
+    track = F.col("payload.tracks.items.track")
+    items = fl.documents(lake.documents).select("playlist_id", F.inline(F.arrays_zip(track["id"].alias("track_id"), track["artists"].alias("artists"))))
+    return (items.where("track_id is not null").select("playlist_id", "track_id", F.explode("artists.id").alias("artist_id"))
             .where(F.col("artist_id").isNotNull()))
 
 
