@@ -82,3 +82,19 @@ def test_whole_documents_store_the_same_items_without_shuffling_them(spark, monk
         assert rows(ing.choose_from(docs, ready)) == rows(ing.choose(fl.flatten_items(docs, keep=("fetched_at",)), ready))
     found = ing.choose_from(spark.createDataFrame(DOCS, schemas.PLAYLIST_DOCUMENTS), ready)
     assert {(r.playlist_id, r.track_id): r.row.snapshot_id for r in found.collect()} == _sequential()
+
+
+def test_what_is_shuffled_of_each_item_is_short(spark, monkeypatch):
+    """Times and hashes stand for ids and titles, however long those are."""
+    seen, resolve = [], ing.resolve_claims
+    monkeypatch.setattr(ing, "resolve_claims", lambda cl: seen.append(dict(cl.dtypes)) or resolve(cl))
+    ready = spark.createDataFrame([(t,) for t in READY], "track_id string")
+    ing.choose_from(spark.createDataFrame(DOCS, schemas.PLAYLIST_DOCUMENTS), ready).count()
+    assert seen == [{"playlist_id": "string", "track_id": "bigint", "key": "bigint", "seq": "timestamp"}]
+
+
+def test_a_track_listed_twice_has_the_key_of_its_first_place(spark):
+    item = lambda id, name: (None, (id, name, 1, ("al",), [("a", "A")]))
+    docs = spark.createDataFrame([("P", "s", DOCS[0][2], DOCS[0][3], ("n", ([item("t", "one"), item("u", "x"), item("t", "two"), item(None, "z")],)))],
+                                 schemas.PLAYLIST_DOCUMENTS)
+    assert sorted(tuple(r) for r in fl.listed_keys(docs).collect()) == [("P", "t", "A one"), ("P", "u", "A x")]
