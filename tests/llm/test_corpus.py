@@ -412,3 +412,10 @@ def test_payloads_that_end_within_a_record_separator_come_back_whole(spark, tmp_
     warc.write_archive(rows.repartition(3), str(tmp_path / "warc"))
     got = {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.read_archive(spark, str(tmp_path / "warc")).collect()}
     assert got == {i: (len(p or ""), hashlib.sha1((p or "").encode()).hexdigest()) for i, p in enumerate(pages)}
+
+
+def test_spaceless_encoder_keeps_each_word_once():
+    encode = subwords.SpacelessEncoder(spec("word_bpe_49k.json"))
+    assert encode("plain words, plain words") == encode("Plain words , plain words")
+    tables = [t for t in vars(encode).values() if isinstance(t, dict)]
+    assert sorted(word for t in tables for word in t) == [",", "Plain", "plain", "words", "words,"]

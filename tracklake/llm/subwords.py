@@ -127,7 +127,8 @@ class SpacelessEncoder:
     """Encodes texts with a tokenizer that drops white space and case, so that runs between spaces are independent.
 
     Runs of printable ASCII are split here and only their words go to the
-    tokenizer's model; all others take its whole way.
+    tokenizer's model; all others take its whole way. A word is a run of its own,
+    so one table holds both and no word is kept twice.
     """
 
     WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
@@ -138,13 +139,15 @@ class SpacelessEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        model = self.tokenizer.model
-        self.words = _Table(lambda word: pack([t.id for t in model.tokenize(word)]))
+        self.model = self.tokenizer.model
         self.runs = _Table(self._run)
 
     def _run(self, run: str) -> bytes:
         if run.isascii() and run.isprintable() and "<|" not in run:
-            return b"".join(map(self.words.__getitem__, self.WORDS.findall(run.lower())))
+            words = self.WORDS.findall(run.lower())
+            if words == [run]:
+                return pack([t.id for t in self.model.tokenize(run)])
+            return b"".join(map(self.runs.__getitem__, words))
         return pack(self.tokenizer.encode(run, add_special_tokens=False).ids)
 
     def __call__(self, text: str | None) -> bytes:
