@@ -84,6 +84,25 @@ def test_whole_documents_store_the_same_items_without_shuffling_them(spark, monk
     assert {(r.playlist_id, r.track_id): r.row.snapshot_id for r in found.collect()} == _sequential()
 
 
+def test_only_playlists_with_documents_of_one_time_are_shuffled_whole(spark, monkeypatch):
+    seen, choose = [], ing.choose
+    monkeypatch.setattr(ing, "choose", lambda items, *more: seen.extend(r[0] for r in items.select("playlist_id").distinct().collect()) or choose(items, *more))
+    ready = spark.createDataFrame([(t,) for t in READY], "track_id string")
+    tied = [(*d[:2], DOCS[3][2], *d[3:]) if d[1] == "s5" else d for d in DOCS]
+    ing.choose_from(spark.createDataFrame(tied, schemas.PLAYLIST_DOCUMENTS), ready).count()
+    assert seen == ["P"]
+
+
+def test_documents_are_sorted_only_for_tracks_under_several_keys(spark, monkeypatch):
+    seen, listed = [], fl.listed_keys
+    monkeypatch.setattr(fl, "listed_keys", lambda *given: seen.append(1) or listed(*given))
+    claims = lambda docs: {tuple(r) for r in ing.hashed_claims(spark.createDataFrame(docs, schemas.PLAYLIST_DOCUMENTS), "fetched_at").collect()}
+    twice = [_doc("P", "s1", 1, [("t1", "A", "x"), ("t2", "B", "y"), ("t1", "A", "x")])]
+    assert len(claims(twice)) == 2 and not seen
+    # The second title of t1 stands below the first one.
+    assert claims([_doc("P", "s1", 1, [("t1", "A", "x"), ("t2", "B", "y"), ("t1", "A", "z")])]) == claims(twice) and seen
+
+
 def test_what_is_shuffled_of_each_item_is_short(spark, monkeypatch):
     """Times and hashes stand for ids and titles, however long those are."""
     seen, resolve = [], ing.resolve_claims

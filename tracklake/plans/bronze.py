@@ -49,8 +49,8 @@ def history_tracks(lake: Lake) -> DataFrame:
 
 
 def _split_latest(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Documents other than each playlist's latest, and the latest ones."""
-    docs = fl.documents(lake.documents)
+    """Documents other than each playlist's latest, and the latest ones; failed fetches are still among the others."""
+    docs = lake.documents
     latest = fl.latest_per_playlist(lake.headers).transform(cut_lineage)
     return fl.pick_documents(docs, latest, "left_anti"), fl.pick_documents(docs, latest)
 

@@ -57,8 +57,8 @@ def update_lake(lake: Lake, start: datetime.date, end: datetime.date, undoable:
     ``undoable``, what the run replaces is kept for :func:`undo_run`.
     """
     instant = lambda day: F.lit(f"{day} 00:00:00Z").cast("timestamp")
-    landed = lambda table: fl.documents(table).where((F.col("landed_at") >= instant(start)) & (F.col("landed_at") < instant(end)))
-    touched = (landed(lake.headers).groupBy("playlist_id")
+    landed = lambda table: table.where((F.col("landed_at") >= instant(start)) & (F.col("landed_at") < instant(end)))
+    touched = (fl.documents(landed(lake.headers)).groupBy("playlist_id")
                .agg(F.count_distinct("snapshot_id").alias("n_snapshots")).transform(cut_lineage))
 
     if undoable:
